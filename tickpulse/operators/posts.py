@@ -82,3 +82,10 @@ def late_records(records: DataFrame, block_size: int = 1 << 20) -> DataFrame:
     prior = F.greatest("within_max", "earlier_max")
     return (joined.where(F.col("timestamp") < prior)
             .select("partition", "offset"))
+
+
+def late_posts(records: DataFrame) -> DataFrame:
+    """Parsed posts whose record arrived after a later-stamped one."""
+    late = late_records(records)
+    return parse_posts(envelope(records)).join(late, ["partition", "offset"],
+                                               "left_semi")

@@ -37,3 +37,11 @@ def merge_trends(*parts: DataFrame) -> DataFrame:
     return union.groupBy(*ROLLUP_KEY).agg(
         F.sum("count").cast("long").alias("count"),
         F.sum("sentiment").cast("long").alias("sentiment"))
+
+
+def touched_by(trend_table: DataFrame, posts: DataFrame, grains=GRAINS) -> DataFrame:
+    """Trend rows of every bucket holding at least one of ``posts``."""
+    keys = (posts.select("symbol", F.inline(grain_buckets(F.col("recorded_time"),
+                                                           grains)))
+            .distinct())
+    return trend_table.join(keys, list(ROLLUP_KEY), "left_semi")

@@ -1,0 +1,83 @@
+"""Compare a Spark result with reference SQL run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+import pandas as pd
+from pyspark.sql import DataFrame
+
+TABLES = ("trade_records", "post_records", "feed_messages", "watchlist",
+          "api_requests")
+
+
+def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM "
+                    f"read_parquet('{data_dir.rstrip('/')}/{name}.parquet')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        return v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
+    return v
+
+
+def _rows(records, columns):
+    return [tuple(_norm(r[c]) for c in columns) for r in records]
+
+
+def _close(a, b, rel=1e-9):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        return pd.Timestamp(a) == pd.Timestamp(b)
+    return a == b
+
+
+def _key(row):
+    def one(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 6))
+        if isinstance(v, dt.date):
+            return (1, pd.Timestamp(v).value)
+        return (1, v)
+    return tuple(one(v) for v in row)
+
+
+def compare(spark_df: DataFrame, reference: pd.DataFrame, ordered: bool = False):
+    """Return ``None`` when both hold the same rows, else a description."""
+    columns = list(spark_df.columns)
+    missing = [c for c in columns if c not in reference.columns]
+    if missing:
+        return f"reference lacks columns {missing}"
+    got = _rows([r.asDict() for r in spark_df.collect()], columns)
+    want = _rows(reference[columns].to_dict("records"), columns)
+    if len(got) != len(want):
+        return f"row count {len(got)} != {len(want)}"
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    for i, (g, w) in enumerate(zip(got, want)):
+        if not all(_close(a, b) for a, b in zip(g, w)):
+            return f"row {i} differs: {g} != {w}"
+    return None

@@ -37,3 +37,21 @@ def read_candles(spark: SparkSession, table_root: str) -> DataFrame:
     """Stored-form candles merged over every folded batch."""
     parts = read_partials(spark, f"{table_root.rstrip('/')}/batches", STORED_CANDLE)
     return merge_candles(parts)
+
+
+def backfill_candles(spark: SparkSession, archive_root: str, table,
+                     start, cursor: int | None = None, grains=GRAINS):
+    """Fold candles of the day folders from ``start`` on into ``table``.
+
+    Only folders dated ``start`` or later (and, with a ``cursor``, only
+    files stamped after it) are opened; a malformed line fails the run
+    instead of skipping its day.  ``table`` is a ``KeyedTable`` of
+    stored-form candles.  Returns the table's new contents and the next
+    cursor (the largest stamp read).
+    """
+    from tickpulse.sources.archive import (lines_after, lines_since, next_cursor,
+                                           scan_archive)
+    lines = lines_after(lines_since(scan_archive(spark, archive_root), start), cursor)
+    new_cursor = next_cursor(lines, cursor)
+    table.replace(merge_candles(table.read(), candles(lines, grains)))
+    return table.read(), new_cursor
