@@ -21,7 +21,8 @@ def test_every_job_without_sql_is_known():
     jobs = {n for n in dir(queries) if not n.startswith("_")
             and callable(getattr(queries, n))
             and getattr(getattr(queries, n), "__module__", "") == queries.__name__}
-    assert jobs - set(SQL) == {"trade_wire_encode", "approx_top_symbols"}
+    assert jobs - set(SQL) == {"trade_wire_encode", "approx_top_symbols",
+                               "dashboard_request_replay"}
 
 
 def test_encode_round_trip_on_tables(spark, data_root):

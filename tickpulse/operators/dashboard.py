@@ -38,6 +38,19 @@ def symbol_totals(trends: DataFrame) -> DataFrame:
                  F.sum("sentiment").cast("long").alias("total_sentiment")))
 
 
+def post_totals(posts: DataFrame) -> DataFrame:
+    """Per symbol totals straight from parsed posts.
+
+    Equal to ``symbol_totals`` of their minute trends (every grain covers
+    each post once), with one aggregation instead of two.
+    """
+    from tickpulse.operators.posts import score_posts
+    scored = posts if "score" in posts.columns else score_posts(posts)
+    return (scored.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("tweet_count"),
+                 F.sum("score").cast("long").alias("total_sentiment")))
+
+
 def _ranked_order() -> list[Column]:
     return [F.desc("tweet_count"), F.asc("symbol")]
 

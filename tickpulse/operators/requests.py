@@ -32,8 +32,8 @@ def _limit_ok(c):
     return c.isNull() | (c == "") | c.rlike(r"\A[0-9]+\z")
 
 
-def classify_requests(log: DataFrame) -> DataFrame:
-    """Endpoint of each request and whether its arguments are valid."""
+def classified(log: DataFrame) -> DataFrame:
+    """Distinct requests with their ``endpoint`` and ``valid`` flag."""
     route = F.col("route")
     endpoint = (F.when(route == OVERVIEW_ROUTE, F.lit("overview"))
                 .when(route == TRENDING_ROUTE, F.lit("trending_symbols"))
@@ -53,5 +53,11 @@ def classify_requests(log: DataFrame) -> DataFrame:
                    symbol_ok)
              .otherwise(F.lit(False)))
     return distinct_requests(log).select(
-        "request_id", endpoint.alias("endpoint"),
-        F.coalesce(valid, F.lit(False)).alias("valid"))
+        "*", endpoint.alias("endpoint"),
+        F.coalesce(valid, F.lit(False)).alias("valid"),
+        start.alias("start_ts"), end.alias("end_ts"))
+
+
+def classify_requests(log: DataFrame) -> DataFrame:
+    """Endpoint of each request and whether its arguments are valid."""
+    return classified(log).select("request_id", "endpoint", "valid")

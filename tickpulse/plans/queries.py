@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.sentiment import lexicon_score
-from tickpulse.functions.timefn import archive_folder, epoch_ms_to_time, grain_buckets
+from tickpulse.functions.timefn import archive_folder, check_range, grain_buckets
 from tickpulse.operators import candles as candle_ops
 from tickpulse.operators import dashboard, feed, posts, requests, trades
 from tickpulse.operators.audit import grain_totals
@@ -279,10 +279,26 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    minute = inputs.trends(spark, data_dir, ("minute",))
+    lo, hi = check_range(TRENDING_START, TRENDING_END)
+    # Posts whose minute can start inside the range; the time filter reaches
+    # the Parquet scan, and the exact bucket test follows the rollup.
+    margin = dt.timedelta(minutes=1)
+    posts_in = inputs.parsed_posts(spark, data_dir).where(
+        (F.col("recorded_time") >= F.lit(lo - margin))
+        & (F.col("recorded_time") < F.lit(hi + margin)))
+    from tickpulse.operators.trends import trends as rollup
+    minute = rollup(posts_in, ("minute",))
     return dashboard.trending_symbols(minute, TRENDING_START, TRENDING_END)
 
 
+def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed posts that reached their topic partition after a record with a
+    later time: the posts whose old buckets a stream must still update."""
+    use_utc(spark)
+    from tickpulse.operators.posts import late_posts as find_late
+    return find_late(tables.post_records(spark, data_dir))
+
+
 def symbol_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     symbol = inputs.default_symbol(spark, data_dir)
     posts_of = inputs.parsed_posts(spark, data_dir).where(
@@ -316,7 +332,7 @@ def candle_mention_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.symbol_totals(inputs.trends(spark, data_dir, ("minute",)))
+    return dashboard.post_totals(inputs.parsed_posts(spark, data_dir))
 
 
 def symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,3 +357,10 @@ def approx_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rollup_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return grain_totals(inputs.candles(spark, data_dir), inputs.trends(spark, data_dir))
+
+
+def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tickpulse.operators.replay import replay
+    return replay(tables.api_requests(spark, data_dir),
+                  candle_ops.public(inputs.candles(spark, data_dir)),
+                  inputs.trends(spark, data_dir), inputs.recent_posts(spark, data_dir))

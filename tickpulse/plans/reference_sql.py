@@ -361,6 +361,18 @@ SELECT NULL::BLOB AS key, encode(concat_ws(',', symbol, p, q, t)) AS value
 FROM projected WHERE symbol IN (SELECT symbol FROM symbols WHERE position <= 5)"""
 
 
+LATE_CTE = """late AS (
+    SELECT "partition", "offset" FROM (
+        SELECT "partition", "offset", "timestamp",
+               max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+        FROM post_records) WHERE "timestamp" < before)"""
+
+LATE_POSTS = _with(PARSED_POSTS_CTE, LATE_CTE) + """
+SELECT "partition", "offset", symbol, recorded_time, content
+FROM parsed SEMI JOIN late USING ("partition", "offset")"""
+
+
 def _topic(name: str) -> str:
     return f"""
 SELECT value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
@@ -447,4 +459,5 @@ def reference_sql() -> dict[str, str]:
         "post_topic_source": _topic("post_records"),
         "iso_time_parse": ISO_TIME_PARSE,
         "request_argument_check": REQUEST_ARGUMENT_CHECK,
+        "late_posts": LATE_POSTS,
     }
