@@ -100,3 +100,51 @@ def test_day_scan_prunes_folders(spark, scratch, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(year" in plan
     assert [r.price for r in day.collect()] == [1.0]
+
+
+def test_compaction_keeps_results(spark, scratch):
+    from tickpulse.streaming.post_job import compact_post_outputs
+    times = [dt.datetime(2024, 2, 1) + dt.timedelta(minutes=11 * i) for i in range(60)]
+    recs = records(spark, post_values(60), times=times)
+    topic = f"{scratch}/topic"
+    for lo in (0, 20):
+        land(recs.where((F.col("offset") >= lo) & (F.col("offset") < lo + 20)), topic)
+    stream = (spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1)
+              .parquet(topic))
+    root = f"{scratch}/job"
+    query = start_post_job(stream, root)
+    query.awaitTermination()
+    committed = query.lastProgress["batchId"]
+    first = parse_posts(envelope(recs.where(F.col("offset") < 40)))
+    compact_post_outputs(spark, root, committed)
+    assert sorted(read_trends(spark, root).collect()) == sorted(trends(first).collect())
+    land(recs.where(F.col("offset") >= 40), topic)
+    start_post_job(stream, root).awaitTermination()
+    every = parse_posts(envelope(recs))
+    assert sorted(read_trends(spark, root).collect()) == sorted(trends(every).collect())
+    want = latest_per_key(every.select("symbol", "recorded_time", "content"))
+    assert sorted(read_recent_posts(spark, root).collect()) == sorted(want.collect())
+
+
+def test_feed_ingest_counts_dropped_messages(spark, scratch):
+    from tickpulse.sources.topic import Topic, read_back
+    from tickpulse.streaming.feed_ingest import start_feed_ingest
+    # Made-up feed messages: valid trades, a missing price, a control reply.
+    keys = ',"e":"trade","E":1,"t":1,"b":1,"a":1,"m":true,"M":true'
+    payloads = ['{"s":"aaa","p":"1.5","q":"2","T":10' + keys + '}',
+                '{"s":"bbb","p":"1.5","q":"2","T":11' + keys + '}',
+                '{"s":"aaa","P":"1.5","q":"2","T":12' + keys + '}',
+                '{"result":null,"id":1}']
+    feed = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), p) for i, p in enumerate(payloads)],
+                                 "msg_id long, received_at timestamp, payload string")
+    feed.write.parquet(f"{scratch}/feed")
+    stream = spark.readStream.schema(feed.schema).parquet(f"{scratch}/feed")
+    watch = spark.createDataFrame([("AAA",)], "symbol string")
+    topic = Topic("files", f"{scratch}/topic", name="trades")
+    query = start_feed_ingest(stream, watch, topic, f"{scratch}/ck")
+    query.awaitTermination()
+    out = read_back(spark, topic).collect()
+    assert [(r.msg_id, bytes(r.value), r.key) for r in out] == [(0, b"AAA,1.5,2,10", None)]
+    metrics = [p["observedMetrics"]["feed_ingest"] for p in query.recentProgress
+               if p.get("observedMetrics")]
+    assert metrics and metrics[0]["dropped_incomplete"] == 1

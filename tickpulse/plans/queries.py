@@ -24,7 +24,7 @@ from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, ROLLUP_KEY, TOPIC_RECOR
 from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable
-from tickpulse.sources.topic import Topic, read_back
+from tickpulse.sources.topic import Topic, read_back, read_stream
 from tickpulse.sources.watchlist import checked_small, head, normalized_lines
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
@@ -167,11 +167,13 @@ def trade_topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- topic sources ---------------------------------------------------------
 
-def _copy_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Stream a topic table from its earliest record into a Parquet sink."""
+def _copy_topic(spark: SparkSession, data_dir: str, name: str,
+                starting: str = "earliest") -> DataFrame:
+    """Stream a topic from ``starting`` into a Parquet sink, then read it."""
     use_utc(spark)
     work = fresh_folder(spark, f"{name}_source")
-    stream = tables.stream_table(spark, data_dir, name, TOPIC_RECORD)
+    topic = Topic("files", tables.table_path(data_dir, name) + "*", name=name)
+    stream = read_stream(spark, topic, starting=starting)
     query = (stream.writeStream.format("parquet")
              .option("path", f"{work}/out")
              .option("checkpointLocation", f"{work}/checkpoint")

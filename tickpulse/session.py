@@ -33,3 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of ``job``."""
     return f"{shared_folder(spark)}/tickpulse/{job}/{uuid.uuid4().hex}"
+
+
+def scale_settings(input_bytes: int, executor_cores: int,
+                   target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of raw tables.
+
+    Shuffle partitions aim at ``target_partition_bytes`` each (at least two
+    waves of the cluster's cores) so partitions fit executor memory; AQE
+    then coalesces small ones and splits skewed join partitions.
+    """
+    partitions = max(2 * executor_cores, input_bytes // target_partition_bytes)
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(int(partitions)),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    }

@@ -17,6 +17,8 @@ from pyspark.errors import AnalysisException
 _LOG = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
+    # Last input batch folded into the snapshot, for compacted stream output.
+    T.StructField("covered", T.LongType()),
 ])
 
 
@@ -41,13 +43,14 @@ class KeyedTable:
     def _log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def current(self) -> tuple[int, str] | None:
+    def current(self):
+        """Latest logged ``(version, path, covered)``, or None if empty."""
         try:
             log = self.spark.read.schema(_LOG).parquet(self._log_path)
         except AnalysisException:
             return None
         row = log.orderBy(F.desc("version")).limit(1).first()
-        return None if row is None else (row["version"], row["path"])
+        return None if row is None else (row["version"], row["path"], row["covered"])
 
     def read(self) -> DataFrame:
         head = self.current()
@@ -56,7 +59,7 @@ class KeyedTable:
         df = self.spark.read.parquet(head[1])
         return df.select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame) -> int:
+    def replace(self, rows: DataFrame, covered: int | None = None) -> int:
         """Write ``rows`` as the whole new table; returns its version."""
         head = self.current()
         version = 1 if head is None else head[0] + 1
@@ -69,7 +72,7 @@ class KeyedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], _LOG)
+        entry = self.spark.createDataFrame([(version, path, covered)], _LOG)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return version
 

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickpulse.operators.candles import candles, merge_candles
 from tickpulse.schemas import GRAINS, STORED_CANDLE
 from tickpulse.sources.archive import stream_archive
-from tickpulse.streaming.batches import read_partials, write_partial
+from tickpulse.schemas import ROLLUP_KEY
+from tickpulse.streaming.batches import BatchedTable
 
 
 def start_candle_refresh(spark: SparkSession, archive_root: str, table_root: str,
@@ -24,19 +25,23 @@ def start_candle_refresh(spark: SparkSession, archive_root: str, table_root: str
     """Run until the archive is caught up, then stop."""
     table_root = table_root.rstrip("/")
     lines = stream_archive(spark, archive_root, max_files_per_trigger)
+    table = candle_output(spark, table_root)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_partial(candles(batch, grains), f"{table_root}/batches", batch_id)
+        table.write(candles(batch, grains), batch_id)
 
     return (lines.writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint or f"{table_root}/_checkpoint")
             .trigger(availableNow=True).start())
 
 
+def candle_output(spark: SparkSession, table_root: str) -> BatchedTable:
+    return BatchedTable(spark, table_root, STORED_CANDLE, ROLLUP_KEY, merge_candles)
+
+
 def read_candles(spark: SparkSession, table_root: str) -> DataFrame:
-    """Stored-form candles merged over every folded batch."""
-    parts = read_partials(spark, f"{table_root.rstrip('/')}/batches", STORED_CANDLE)
-    return merge_candles(parts)
+    """Stored-form candles: compacted snapshot merged with newer batches."""
+    return candle_output(spark, table_root).read()
 
 
 def backfill_candles(spark: SparkSession, archive_root: str, table,
