@@ -8,7 +8,7 @@ from tickpulse.operators.posts import envelope, parse_posts
 from tickpulse.operators.recent import latest_per_key
 from tickpulse.operators.trades import decode_trades
 from tickpulse.operators.trends import trends
-from tickpulse.schemas import RECENT_POST, ROLLUP_KEY, TOPIC_RECORD, TREND
+from tickpulse.schemas import ROLLUP_KEY, TOPIC_RECORD, TREND
 from tickpulse.sources import archive
 from tickpulse.sources.store import KeyedTable
 from tickpulse.streaming.candle_refresh import read_candles, start_candle_refresh

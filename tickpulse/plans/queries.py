@@ -17,10 +17,12 @@ from tickpulse.functions.sentiment import lexicon_score
 from tickpulse.functions.timefn import archive_folder, check_range, grain_buckets
 from tickpulse.operators import candles as candle_ops
 from tickpulse.operators import dashboard, feed, posts, requests, trades
+from tickpulse.operators import trends as trend_ops
+from tickpulse.operators.replay import replay
 from tickpulse.operators.audit import grain_totals
 from tickpulse.operators.recent import newest_posts
 from tickpulse.plans import inputs
-from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, ROLLUP_KEY, TOPIC_RECORD
+from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, TOPIC_RECORD
 from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable
@@ -258,8 +260,7 @@ def stream_tumbling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tickpulse.operators.trends import trends as rollup
-    return rollup(inputs.recent_posts(spark, data_dir))
+    return trend_ops.trends(inputs.recent_posts(spark, data_dir))
 
 
 # ---- dashboard -------------------------------------------------------------
@@ -288,8 +289,7 @@ def trending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     posts_in = inputs.parsed_posts(spark, data_dir).where(
         (F.col("recorded_time") >= F.lit(lo - margin))
         & (F.col("recorded_time") < F.lit(hi + margin)))
-    from tickpulse.operators.trends import trends as rollup
-    minute = rollup(posts_in, ("minute",))
+    minute = trend_ops.trends(posts_in, ("minute",))
     return dashboard.trending_symbols(minute, TRENDING_START, TRENDING_END)
 
 
@@ -297,25 +297,22 @@ def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed posts that reached their topic partition after a record with a
     later time: the posts whose old buckets a stream must still update."""
     use_utc(spark)
-    from tickpulse.operators.posts import late_posts as find_late
-    return find_late(tables.post_records(spark, data_dir))
+    return posts.late_posts(tables.post_records(spark, data_dir))
 
 
 def symbol_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     symbol = inputs.default_symbol(spark, data_dir)
     posts_of = inputs.parsed_posts(spark, data_dir).where(
         F.col("symbol") == dashboard.check_symbol(symbol))
-    from tickpulse.operators.trends import trends as rollup
-    return dashboard.sentiment_series(rollup(posts_of, ("day",)), symbol, "day")
+    return dashboard.sentiment_series(trend_ops.trends(posts_of, ("day",)), symbol, "day")
 
 
 def _one_symbol(spark, data_dir, grain):
     symbol = dashboard.check_symbol(inputs.default_symbol(spark, data_dir))
-    from tickpulse.operators.trends import trends as rollup
     t = inputs.decoded_trades(spark, data_dir, keep=()).where(
         F.col("symbol") == symbol)
     p = inputs.parsed_posts(spark, data_dir).where(F.col("symbol") == symbol)
-    return symbol, candle_ops.candles(t, (grain,)), rollup(p, (grain,))
+    return symbol, candle_ops.candles(t, (grain,)), trend_ops.trends(p, (grain,))
 
 
 def price_vs_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +359,6 @@ def rollup_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tickpulse.operators.replay import replay
     return replay(tables.api_requests(spark, data_dir),
                   candle_ops.public(inputs.candles(spark, data_dir)),
                   inputs.trends(spark, data_dir), inputs.recent_posts(spark, data_dir))

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.operators.candles import candles, merge_candles
 from tickpulse.schemas import GRAINS, STORED_CANDLE
-from tickpulse.sources.archive import stream_archive
+from tickpulse.sources.archive import (lines_after, lines_since, next_cursor,
+                                       scan_archive, stream_archive)
 from tickpulse.schemas import ROLLUP_KEY
 from tickpulse.streaming.batches import BatchedTable
 
@@ -54,8 +55,6 @@ def backfill_candles(spark: SparkSession, archive_root: str, table,
     stored-form candles.  Returns the table's new contents and the next
     cursor (the largest stamp read).
     """
-    from tickpulse.sources.archive import (lines_after, lines_since, next_cursor,
-                                           scan_archive)
     lines = lines_after(lines_since(scan_archive(spark, archive_root), start), cursor)
     new_cursor = next_cursor(lines, cursor)
     table.replace(merge_candles(table.read(), candles(lines, grains)))
