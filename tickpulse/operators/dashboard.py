@@ -31,6 +31,28 @@ def check_symbol(symbol: str | None) -> str:
     return cleaned
 
 
+def trailing_window(trends: DataFrame, as_of, lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """Minute rows whose bucket starts at or after ``as_of - lookback``.
+
+    There is no upper bound; ``as_of`` is a datetime or a timestamp Column.
+    """
+    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
+    return trends.where((F.col("frequency") == "minute")
+                        & (F.col("recorded_time") >= as_of - F.lit(lookback)))
+
+
+def time_range(trends: DataFrame, start, end) -> DataFrame:
+    """Minute rows whose bucket starts within ``[start, end]``, inclusive."""
+    return trends.where((F.col("frequency") == "minute")
+                        & F.col("recorded_time").between(F.lit(start), F.lit(end)))
+
+
+def symbol_grain(rollup: DataFrame, symbol: str, grain: str) -> DataFrame:
+    """Rows of one symbol at one grain; arguments are checked first."""
+    symbol, grain = check_symbol(symbol), check_grain(grain)
+    return rollup.where((F.col("symbol") == symbol) & (F.col("frequency") == grain))
+
+
 def symbol_totals(trends: DataFrame) -> DataFrame:
     """Per symbol: summed counts and sentiment of minute trend rows."""
     minute = trends.where(F.col("frequency") == "minute")
@@ -79,9 +101,7 @@ def overview(trends: DataFrame, as_of, lookback=DEFAULT_LOOKBACK,
     ``as_of`` is a datetime or a timestamp Column (for example a scalar
     subquery).
     """
-    cutoff = (F.lit(as_of) if not isinstance(as_of, Column) else as_of) \
-        - F.lit(lookback)
-    recent = trends.where(F.col("recorded_time") >= cutoff)
+    recent = trailing_window(trends, as_of, lookback)
     return with_color(top_symbols(symbol_totals(recent), int(symbol_limit)))
 
 
@@ -89,15 +109,12 @@ def trending_symbols(trends: DataFrame, start: str, end: str) -> DataFrame:
     """All symbols ranked by mentions in minute buckets starting within
     ``[start, end]`` (ISO-8601 text, both ends inclusive)."""
     lo, hi = check_range(start, end)
-    window = trends.where(F.col("recorded_time").between(F.lit(lo), F.lit(hi)))
-    return with_color(symbol_totals(window)).orderBy(*_ranked_order())
+    return with_color(symbol_totals(time_range(trends, lo, hi))).orderBy(*_ranked_order())
 
 
 def sentiment_series(trends: DataFrame, symbol: str, grain: str) -> DataFrame:
     """One symbol's count and sentiment per bucket, ascending; no gap filling."""
-    symbol, grain = check_symbol(symbol), check_grain(grain)
-    return (trends.where((F.col("symbol") == symbol)
-                         & (F.col("frequency") == grain))
+    return (symbol_grain(trends, symbol, grain)
             .select("recorded_time", F.col("count").alias("tweet_count"),
                     "sentiment")
             .orderBy("recorded_time"))
@@ -119,9 +136,8 @@ def mention_counts(candles: DataFrame, trends: DataFrame) -> DataFrame:
 def price_vs_mentions(candles: DataFrame, trends: DataFrame, symbol: str,
                       grain: str) -> DataFrame:
     """One symbol's candles at one grain beside its mention counts."""
-    symbol, grain = check_symbol(symbol), check_grain(grain)
-    pick = (F.col("symbol") == symbol) & (F.col("frequency") == grain)
-    joined = mention_counts(candles.where(pick), trends.where(pick))
+    joined = mention_counts(symbol_grain(candles, symbol, grain),
+                            symbol_grain(trends, symbol, grain))
     return (joined.select("recorded_time", "high", "low", "open", "close",
                           "volume", "tweet_count")
             .orderBy("recorded_time"))
@@ -143,10 +159,8 @@ def chart_series(candles: DataFrame, trends: DataFrame, symbol: str,
                  grain: str = "day", factor: float = 2.0) -> DataFrame:
     """Chart-ready series of one symbol: candles, mentions, bar shapes and
     the price domain of the whole series on every row."""
-    symbol, grain = check_symbol(symbol), check_grain(grain)
-    pick = (F.col("symbol") == symbol) & (F.col("frequency") == grain)
-    mine = candles.where(pick)
-    series = mention_counts(mine, trends.where(pick))
+    mine = symbol_grain(candles, symbol, grain)
+    series = mention_counts(mine, symbol_grain(trends, symbol, grain))
     domain = price_domain(mine, factor)
     # ``domain`` has at most one row (one symbol and grain).
     joined = series.join(F.broadcast(domain), ["symbol", "frequency"], "left")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from tickpulse.schemas import RECENT_POST, ROLLUP_KEY, STORED_CANDLE, TREND
+
 _LOG = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -84,3 +86,23 @@ class KeyedTable:
         """
         kept = self.read().join(rows.select(*self.key), self.key, "left_anti")
         return self.replace(kept.unionByName(rows.select(*self.schema.fieldNames())))
+
+
+def create_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
+    """The keyed tables of the application under ``root``.
+
+    Candles and trends are keyed by (symbol, frequency, recorded_time) and
+    laid out by grain; recent posts are keyed by (symbol, recorded_time).
+    Every file is sorted by symbol and newest time first.
+    """
+    root = root.rstrip("/")
+    return {
+        "candles": KeyedTable(spark, f"{root}/candles", ROLLUP_KEY, STORED_CANDLE,
+                              partition_by=("frequency",)),
+        "trends": KeyedTable(spark, f"{root}/trends", ROLLUP_KEY, TREND,
+                             partition_by=("frequency",)),
+        "trend_history": KeyedTable(spark, f"{root}/trend_history", ROLLUP_KEY, TREND,
+                                    partition_by=("frequency",)),
+        "recent_posts": KeyedTable(spark, f"{root}/recent_posts",
+                                   ("symbol", "recorded_time"), RECENT_POST),
+    }

@@ -9,16 +9,37 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster when the input arrives in too few splits.
+
+    A table stored as one large row group (or unsplittable files) scans in
+    a single task, which would then decode and pre-aggregate every record
+    alone.  Below ``min_partitions`` (default: the cluster's parallelism)
+    the rows are redistributed round-robin; inputs that already split
+    widely are left untouched.  Filters and column pruning still reach the
+    scan below the redistribution.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread_rows: bool = False) -> DataFrame:
+    """A raw table; with ``spread_rows``, redistributed when it scans in too
+    few splits (worth it ahead of aggregations, not for plain projections,
+    whose filters Catalyst runs in the scan anyway)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_rows else df
 
 
-def trade_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trade_records")
+def trade_records(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "trade_records", spread_rows)
 
 
-def post_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_records")
+def post_records(spark: SparkSession, data_dir: str, spread_rows: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "post_records", spread_rows)
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
