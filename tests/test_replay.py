@@ -75,3 +75,21 @@ def test_replayed_trending_equals_direct_query(spark):
     ov = got.where("request_id = 2")
     assert ov.where("part = 'symbols'").count() <= 2
     assert ov.where("part = 'posts'").count() <= 10
+
+
+def test_overview_posts_are_the_newest_in_window(spark):
+    as_of = dt.datetime(2024, 7, 1, 12, 0, 30)
+    # Made-up posts: a busy minute and a few older ones inside the window.
+    rows = [("A", as_of - dt.timedelta(seconds=s), f"p{s:03d}") for s in range(0, 300, 2)]
+    rows += [("B", as_of - dt.timedelta(minutes=40), "too old"),
+             ("C", as_of + dt.timedelta(seconds=5), "after the request")]
+    posts = spark.createDataFrame(rows, "symbol string, recorded_time timestamp, content string")
+    log = spark.createDataFrame(
+        [(7, as_of, "/get_overview", None, None, None, None, "", "5")], LOG)
+    empty = spark.createDataFrame([], "symbol string, frequency string, recorded_time timestamp, "
+                                  "open double, high double, low double, close double, "
+                                  "volume double")
+    got = (replay(log, empty, trends(posts), posts).where("part = 'posts'")
+           .orderBy("position").collect())
+    assert [(r.position, r.content) for r in got] == [
+        (1, "p000"), (2, "p002"), (3, "p004"), (4, "p006"), (5, "p008")]

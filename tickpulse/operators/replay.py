@@ -29,6 +29,8 @@ from tickpulse.operators.requests import classified
 
 DEFAULT_LIMIT = 10
 LOOKBACK_MINUTES = 30
+# Salt buckets splitting a busy minute's posts before ranking them.
+POST_SALTS = 16
 
 _PIECE = T.ArrayType(T.StructType([
     T.StructField("frequency", T.StringType()),
@@ -94,6 +96,22 @@ def _ranked(df: DataFrame, by: list[Column], limit: Column | None) -> DataFrame:
     return ranked if limit is None else ranked.where(F.col("position") <= limit)
 
 
+def _salted_top(df: DataFrame, groups: list[str], by: list[Column],
+                limit: Column) -> DataFrame:
+    """Top ``limit`` rows per request in two levels.
+
+    Rows first compete within (groups, salt) buckets, so no task ranks more
+    than one salted slice of a busy minute; the few survivors per request
+    are then ranked together.
+    """
+    salt = F.abs(F.xxhash64(*[c for c in df.columns if c not in groups])) % POST_SALTS
+    salted = df.withColumn("_salt", salt)
+    first = Window.partitionBy(*groups, "_salt").orderBy(*by)
+    survivors = (salted.withColumn("_local", F.row_number().over(first))
+                 .where(F.col("_local") <= limit).drop("_local", "_salt"))
+    return _ranked(survivors, by, limit)
+
+
 def replay(log: DataFrame, candles: DataFrame, trends: DataFrame,
            recent: DataFrame) -> DataFrame:
     """Answers of every valid request in ``log`` (see module docstring)."""
@@ -119,8 +137,9 @@ def replay(log: DataFrame, candles: DataFrame, trends: DataFrame,
                             F.date_trunc("minute", "recorded_time").alias("recorded_time"))
     ov_posts = (ov_min.join(posts_b, "recorded_time")
                 .where(F.col("posted_at") <= F.col("as_of")))
-    ov_posts = _ranked(ov_posts, [F.desc("posted_at"), F.asc("symbol"), F.asc("content")],
-                       F.col("tweet_limit"))
+    ov_posts = _salted_top(ov_posts, ["request_id", "recorded_time"],
+                           [F.desc("posted_at"), F.asc("symbol"), F.asc("content")],
+                           F.col("tweet_limit"))
 
     # Trending: cover the range with stored buckets.
     tr = req.where(F.col("endpoint") == "trending_symbols")
