@@ -25,7 +25,7 @@ from tickpulse.plans import inputs
 from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, TOPIC_RECORD
 from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
-from tickpulse.sources.store import KeyedTable
+from tickpulse.sources.store import KeyedTable, create_tables
 from tickpulse.sources.topic import Topic, read_back, read_stream
 from tickpulse.sources.watchlist import checked_small, head, normalized_lines
 from tickpulse.streaming.feed_ingest import start_feed_ingest
@@ -362,3 +362,29 @@ def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(tables.api_requests(spark, data_dir),
                   candle_ops.public(inputs.candles(spark, data_dir)),
                   inputs.trends(spark, data_dir), inputs.recent_posts(spark, data_dir))
+
+
+def trailing_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute trend rows of the overview window: buckets starting at or after
+    30 minutes before the newest post."""
+    minute = inputs.trends(spark, data_dir, ("minute",))
+    return dashboard.trailing_window(minute, _latest_post_time(spark, data_dir))
+
+
+def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute trend rows whose bucket starts inside the default closed range."""
+    lo, hi = check_range(TRENDING_START, TRENDING_END)
+    return dashboard.time_range(inputs.trends(spark, data_dir, ("minute",)), lo, hi)
+
+
+def symbol_grain_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day trend rows of the first listed symbol."""
+    symbol = inputs.default_symbol(spark, data_dir)
+    return dashboard.symbol_grain(inputs.trends(spark, data_dir, ("day",)), symbol, "day")
+
+
+def rollup_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trends written to the keyed trend table and scanned back."""
+    tables_ = create_tables(spark, fresh_folder(spark, "tables"))
+    tables_["trends"].replace(inputs.trends(spark, data_dir))
+    return tables_["trends"].read()

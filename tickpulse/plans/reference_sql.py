@@ -407,6 +407,19 @@ SELECT request_id, endpoint, coalesce(CASE
 FROM classified"""
 
 
+TRAILING_WINDOW_FILTER = _with(PARSED_POSTS_CTE, TRENDS_CTE) + """
+SELECT * FROM trends WHERE frequency = 'minute'
+  AND recorded_time >= (SELECT max(recorded_time) FROM parsed) - INTERVAL 30 MINUTE"""
+
+TIME_RANGE_FILTER = _with(PARSED_POSTS_CTE, TRENDS_CTE) + """
+SELECT * FROM trends WHERE frequency = 'minute'
+  AND recorded_time BETWEEN TIMESTAMP '2024-12-01 00:00:00' AND TIMESTAMP '2025-01-01 00:00:00'"""
+
+SYMBOL_GRAIN_FILTER = _with(PARSED_POSTS_CTE, TRENDS_CTE, SYMBOLS_CTE) + """
+SELECT * FROM trends WHERE frequency = 'day'
+  AND symbol = (SELECT symbol FROM symbols WHERE position = 1)"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name."""
     return {
@@ -460,4 +473,8 @@ def reference_sql() -> dict[str, str]:
         "iso_time_parse": ISO_TIME_PARSE,
         "request_argument_check": REQUEST_ARGUMENT_CHECK,
         "late_posts": LATE_POSTS,
+        "trailing_window_filter": TRAILING_WINDOW_FILTER,
+        "time_range_filter": TIME_RANGE_FILTER,
+        "symbol_grain_filter": SYMBOL_GRAIN_FILTER,
+        "rollup_table_scan": MENTION_SENTIMENT_ALL_GRAINS,
     }
