@@ -148,3 +148,18 @@ def test_feed_ingest_counts_dropped_messages(spark, scratch):
     metrics = [p["observedMetrics"]["feed_ingest"] for p in query.recentProgress
                if p.get("observedMetrics")]
     assert metrics and metrics[0]["dropped_incomplete"] == 1
+
+
+def test_rerun_batch_replaces_its_earlier_attempt(spark, scratch):
+    from tickpulse.operators.trends import merge_trends
+    from tickpulse.streaming.batches import BatchedTable
+    t = dt.datetime(2024, 1, 1)
+    table = BatchedTable(spark, f"{scratch}/out", TREND, ROLLUP_KEY, merge_trends)
+    rows = spark.createDataFrame([("A", "day", t, 2, 1)], TREND)
+    table.write(rows, 0)
+    table.write(rows, 1)
+    table.write(rows, 1)
+    assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 4)]
+    table.compact(1)
+    table.write(rows, 1)
+    assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 4)]
