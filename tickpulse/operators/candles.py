@@ -7,8 +7,8 @@ candles of the same bucket merge exactly: the open of the earlier first
 trade, the close of the later last trade, max high, min low, summed volume.
 
 Plan shape for several grains: one aggregation of trades into minute
-candles (partial aggregation before the shuffle), then every coarser grain
-is folded from the minute candles in a single fan-out aggregation.  Minute
+candles (partial aggregation before the shuffle), then every grain is
+folded from the minute candles in a single fan-out aggregation.  Minute
 buckets never straddle an hour, day, week, month or year, so the fold is
 exact, and the trade scan and its shuffle run once.
 """
@@ -93,14 +93,14 @@ def candles(trades: DataFrame, grains=GRAINS) -> DataFrame:
     """Stored-form candles of decoded trades at each of ``grains``, stacked.
 
     Buckets of different grains that start together stay separate rows.
+    All grains, minute included, come out of one merge aggregation, so the
+    result is hash-partitioned by the candle key and joins with trends
+    (partitioned the same way) without another shuffle.
     """
     grains = tuple(check_grain(g) for g in grains)
     if len(grains) == 1:
         return trade_candles(trades, grains[0])
-    minute = trade_candles(trades, "minute")
-    coarser = tuple(g for g in grains if g != "minute")
-    folded = regrain_candles(minute, coarser)
-    return minute.unionByName(folded) if "minute" in grains else folded
+    return regrain_candles(trade_candles(trades, "minute"), grains)
 
 
 def public(stored: DataFrame) -> DataFrame:
