@@ -42,27 +42,33 @@ TRENDING_END = "2025-01-01T00:00:00.000Z"
 # ---- wire records and scalar functions -------------------------------------
 
 def trade_wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trades from the trade topic; malformed records dropped."""
     return inputs.decoded_trades(spark, data_dir)
 
 
 def trade_wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades written back as their comma-joined UTF-8 wire line."""
     return trades.encode_trades(inputs.decoded_trades(spark, data_dir))
 
 
 def trade_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade records that do not decode, with their raw bytes."""
     return trades.quarantine_trades(tables.trade_records(spark, data_dir))
 
 
 def trade_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct trade record value: copies and first arrival."""
     return trades.replayed_values(tables.trade_records(spark, data_dir))
 
 
 def epoch_ms_to_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC timestamp of each decoded trade's epoch milliseconds."""
     t = inputs.decoded_trades(spark, data_dir)
     return trades.with_trade_time(t).select("partition", "offset", "trade_time")
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start of the minute, hour, day, week, month and year of each trade."""
     t = trades.with_trade_time(inputs.decoded_trades(spark, data_dir))
     return (t.where(F.col("trade_time").isNotNull())
             .select("partition", "offset",
@@ -70,6 +76,7 @@ def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive folder (unpadded year/month/day) of each trade's UTC date."""
     t = trades.with_trade_time(inputs.decoded_trades(spark, data_dir))
     tt = F.col("trade_time")
     return (t.where(tt.isNotNull())
@@ -79,70 +86,85 @@ def archive_path_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def straggler_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trade date, trades that reached the topic on a later date."""
     t = inputs.decoded_trades(spark, data_dir, keep=("timestamp",))
     return trades.straggler_days(t)
 
 
 def post_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post record bytes as text (invalid UTF-8 replaced) with the post time."""
     use_utc(spark)
     return posts.envelope(tables.post_records(spark, data_dir))
 
 
 def post_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-formed posts split into symbol and content."""
     return inputs.parsed_posts(spark, data_dir)
 
 
 def post_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post records that do not parse, with their raw bytes."""
     return posts.quarantine_posts(tables.post_records(spark, data_dir))
 
 
 def post_symbol_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw symbol text of each post, before the first quoted comma."""
     return post_envelope(spark, data_dir).transform(posts.raw_parts) \
         .select("partition", "offset", "symbol_raw")
 
 
 def post_content_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw content of each post by the fixed offset after the symbol."""
     return post_envelope(spark, data_dir).transform(posts.raw_parts) \
         .select("partition", "offset", "content_raw")
 
 
 def lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon score (+1, -1, 0) of every parsed post."""
     p = inputs.parsed_posts(spark, data_dir)
     return p.select("partition", "offset",
                     lexicon_score(F.col("content")).alias("score"))
 
 
 def iso_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range arguments of logged requests parsed to UTC instants."""
     return requests.parsed_ranges(tables.api_requests(spark, data_dir))
 
 
 def request_argument_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Endpoint of every logged request and whether its arguments are valid."""
     return requests.classify_requests(tables.api_requests(spark, data_dir))
 
 
 # ---- feed and watchlist ----------------------------------------------------
 
 def trade_message_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages that are JSON objects with exactly eleven keys."""
     return feed.trade_messages(tables.feed_messages(spark, data_dir)).select("msg_id")
 
 
 def trade_message_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbol, price, quantity and time of usable feed trade messages."""
     return feed.feed_trades(tables.feed_messages(spark, data_dir))
 
 
 def symbol_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered symbol list without blank lines."""
     return inputs.symbols(spark, data_dir)
 
 
 def watchlist_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five listed symbols, the producer's watch set."""
     return head(inputs.symbols(spark, data_dir), WATCH_SET_SIZE)
 
 
 def symbol_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display (upper) and lookup (lower) form of each listed symbol."""
     return normalized_lines(tables.watchlist(spark, data_dir))
 
 
 def watchlist_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades of listed symbols only."""
     listed = checked_small(inputs.symbols(spark, data_dir))
     return trades.on_watchlist(inputs.decoded_trades(spark, data_dir), listed)
 
@@ -160,10 +182,12 @@ def _publish_feed(spark: SparkSession, data_dir: str) -> Topic:
 
 
 def trade_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producer job: watched feed trades published as keyless wire records."""
     return read_back(spark, _publish_feed(spark, data_dir)).select("msg_id", "value")
 
 
 def trade_topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The producer's records written to a topic and read back."""
     return read_back(spark, _publish_feed(spark, data_dir)).select("key", "value")
 
 
@@ -185,32 +209,39 @@ def _copy_topic(spark: SparkSession, data_dir: str, name: str,
 
 
 def trade_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trade topic read as a stream from the earliest offset."""
     return _copy_topic(spark, data_dir, "trade_records")
 
 
 def post_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post topic read as a stream from a chosen starting position."""
     return _copy_topic(spark, data_dir, "post_records")
 
 
 # ---- candles ---------------------------------------------------------------
 
 def ohlcv_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily open, high, low, close and volume per symbol."""
     return candle_ops.public(inputs.candles(spark, data_dir, ("day",)))
 
 
 def ohlcv_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles at all six grains, stacked."""
     return candle_ops.public(inputs.candles(spark, data_dir))
 
 
 def price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart price range per candle series: twice its lowest low and highest high."""
     return candle_ops.price_domain(inputs.candles(spark, data_dir))
 
 
 def candle_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body and wick values of every hourly candle."""
     return dashboard.hourly_geometry(inputs.candles(spark, data_dir, ("hour",)))
 
 
 def trade_archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded trades written as headed CSV in trade-date folders, read back."""
     root = fresh_folder(spark, "trade_archive") + "/archive"
     t = inputs.decoded_trades(spark, data_dir, keep=("timestamp",))
     archive.write_archive(archive.archive_rows(t), root)
@@ -218,6 +249,7 @@ def trade_archive_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resumable stream copy of the trade topic into the CSV archive, read back."""
     use_utc(spark)
     work = fresh_folder(spark, "stream_trade_archive")
     records = tables.stream_table(spark, data_dir, "trade_records", TOPIC_RECORD)
@@ -229,14 +261,17 @@ def stream_trade_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- trends and posts ------------------------------------------------------
 
 def mention_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mention count and net sentiment per symbol."""
     return inputs.trends(spark, data_dir, ("day",))
 
 
 def mention_sentiment_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mention counts and sentiment at all six grains, stacked."""
     return inputs.trends(spark, data_dir)
 
 
 def recent_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent-post table (one post per symbol and time), written and read back."""
     table = KeyedTable(spark, fresh_folder(spark, "recent_posts"),
                        ("symbol", "recorded_time"), RECENT_POST)
     table.upsert(inputs.recent_posts(spark, data_dir))
@@ -252,14 +287,17 @@ def _run_post_job(spark: SparkSession, data_dir: str) -> str:
 
 
 def stream_post_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post job over the topic stream; returns the recent-post table."""
     return read_recent_posts(spark, _run_post_job(spark, data_dir))
 
 
 def stream_tumbling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post job over the topic stream; returns the accumulated trend table."""
     return read_trends(spark, _run_post_job(spark, data_dir))
 
 
 def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trends at six grains rebuilt in batch from the recent-post table."""
     return trend_ops.trends(inputs.recent_posts(spark, data_dir))
 
 
@@ -272,16 +310,19 @@ def _latest_post_time(spark: SparkSession, data_dir: str):
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most mentioned symbols of the last 30 minutes, with sentiment colour."""
     minute = inputs.trends(spark, data_dir, ("minute",))
     return dashboard.overview(minute, _latest_post_time(spark, data_dir),
                               symbol_limit=TOP_LIMIT)
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest stored posts."""
     return newest_posts(inputs.recent_posts(spark, data_dir), TOP_LIMIT)
 
 
 def trending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All symbols ranked by mentions in the default closed time range."""
     lo, hi = check_range(TRENDING_START, TRENDING_END)
     # Posts whose minute can start inside the range; the time filter reaches
     # the Parquet scan, and the exact bucket test follows the rollup.
@@ -301,6 +342,7 @@ def late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mentions and sentiment of the first listed symbol."""
     symbol = inputs.default_symbol(spark, data_dir)
     posts_of = inputs.parsed_posts(spark, data_dir).where(
         F.col("symbol") == dashboard.check_symbol(symbol))
@@ -316,16 +358,19 @@ def _one_symbol(spark, data_dir, grain):
 
 
 def price_vs_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles of the first listed symbol beside its mention counts."""
     symbol, c, t = _one_symbol(spark, data_dir, "hour")
     return dashboard.price_vs_mentions(c, t, symbol, "hour")
 
 
 def candle_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart-ready daily series of the first listed symbol."""
     symbol, c, t = _one_symbol(spark, data_dir, "day")
     return dashboard.chart_series(c, t, symbol, "day")
 
 
 def candle_mention_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candle with the mention count of its bucket (zero if none)."""
     return dashboard.mention_counts(candle_ops.public(inputs.candles(spark, data_dir)),
                                     inputs.trends(spark, data_dir))
 
@@ -335,30 +380,37 @@ def _post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symbol_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions and net sentiment per symbol over all posts."""
     return _post_totals(spark, data_dir)
 
 
 def top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most mentioned symbols."""
     return dashboard.top_symbols(_post_totals(spark, data_dir), TOP_LIMIT)
 
 
 def rank_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol with its rank by mentions."""
     return dashboard.rank_symbols(_post_totals(spark, data_dir))
 
 
 def sentiment_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Colour of every daily sentiment total."""
     return dashboard.daily_colors(inputs.trends(spark, data_dir, ("day",)))
 
 
 def approx_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate ten most mentioned symbols from a mergeable sketch."""
     return dashboard.approx_top_symbols(inputs.parsed_posts(spark, data_dir), TOP_LIMIT)
 
 
 def rollup_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit: per symbol and grain, total volume, mentions and sentiment."""
     return grain_totals(inputs.candles(spark, data_dir), inputs.trends(spark, data_dir))
 
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every valid logged dashboard request, as of its arrival."""
     return replay(tables.api_requests(spark, data_dir),
                   candle_ops.public(inputs.candles(spark, data_dir)),
                   inputs.trends(spark, data_dir), inputs.recent_posts(spark, data_dir))
