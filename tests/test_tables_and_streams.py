@@ -163,3 +163,19 @@ def test_rerun_batch_replaces_its_earlier_attempt(spark, scratch):
     table.compact(1)
     table.write(rows, 1)
     assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 4)]
+
+
+def test_dashboard_reads_stored_tables(spark, data_root, scratch, capsys):
+    from tickpulse.operators import dashboard
+    from tickpulse.operators.candles import public
+    from tickpulse.plans import queries
+    from tickpulse.plans.refresh import refresh_tables
+    data_dir = f"{data_root}/sf0.001"
+    stored = refresh_tables(spark, data_dir, f"{scratch}/tables")
+    symbol = queries.inputs.default_symbol(spark, data_dir)
+    got = dashboard.price_vs_mentions(public(stored["candles"].read()),
+                                      stored["trends"].read(), symbol, "hour")
+    assert got.collect() == queries.price_vs_mentions(spark, data_dir).collect()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(frequency" in plan

@@ -440,3 +440,4 @@ def rollup_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     tables_ = create_tables(spark, fresh_folder(spark, "tables"))
     tables_["trends"].replace(inputs.trends(spark, data_dir))
     return tables_["trends"].read()
+
