@@ -13,6 +13,13 @@ DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A signed whole number.
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
+_DECIMAL_FIELD = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A whole trade wire line: a symbol with at least one character that is
+# neither a comma nor white space, two decimal numbers and a whole number,
+# joined by exactly three commas.
+TRADE_LINE = (r"\A[^,]*[^,\s][^,]*," + _DECIMAL_FIELD + "," + _DECIMAL_FIELD
+              + r",[+-]?[0-9]+\z")
+
 # Separator between the quoted symbol and the quoted content of a post.
 POST_SEPARATOR = '","'
 

@@ -11,36 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickpulse.functions.text import (display_symbol, is_decimal_text,
-                                      is_integer_text)
+from tickpulse.functions.text import TRADE_LINE, display_symbol
 from tickpulse.functions.timefn import epoch_ms_to_time
 
 TRADE_FIELDS = ("symbol", "price", "quantity", "trade_time_ms")
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Records with the decoded fields and a ``decodable`` flag."""
+    """Records with the decoded fields and a ``decodable`` flag.
+
+    One anchored pattern checks the whole line (field count, number forms,
+    a non-blank symbol); the line is split only for the typed fields and the
+    range check of the time.
+    """
     text = F.col("value").cast("string")
     fields = F.split(text, ",", -1)
     symbol = display_symbol(fields[0])
-    price_text, qty_text, ms_text = fields[1], fields[2], fields[3]
-    trade_time_ms = ms_text.try_cast("long")
+    trade_time_ms = fields[3].try_cast("long")
     decodable = (
         F.col("value").isNotNull()
         & F.is_valid_utf8(text)
-        & (F.size(fields) == 4)
-        & (symbol != "")
-        & is_decimal_text(price_text)
-        & is_decimal_text(qty_text)
-        & is_integer_text(ms_text)
+        & text.rlike(TRADE_LINE)
         & trade_time_ms.isNotNull()
     )
     return records.select(
         "*",
         F.coalesce(decodable, F.lit(False)).alias("_decodable"),
         symbol.alias("symbol"),
-        price_text.try_cast("double").alias("price"),
-        qty_text.try_cast("double").alias("quantity"),
+        fields[1].try_cast("double").alias("price"),
+        fields[2].try_cast("double").alias("quantity"),
         trade_time_ms.alias("trade_time_ms"),
     )
 
