@@ -278,11 +278,11 @@ def recent_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _run_post_job(spark: SparkSession, data_dir: str) -> str:
+def _run_post_job(spark: SparkSession, data_dir: str, keep_posts: bool = True) -> str:
     use_utc(spark)
     root = fresh_folder(spark, "post_job")
     records = tables.stream_table(spark, data_dir, "post_records", TOPIC_RECORD)
-    start_post_job(records, root).awaitTermination()
+    start_post_job(records, root, keep_posts=keep_posts).awaitTermination()
     return root
 
 
@@ -293,7 +293,7 @@ def stream_post_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_tumbling_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post job over the topic stream; returns the accumulated trend table."""
-    return read_trends(spark, _run_post_job(spark, data_dir))
+    return read_trends(spark, _run_post_job(spark, data_dir, keep_posts=False))
 
 
 def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
