@@ -67,24 +67,21 @@ def post_content_raw(value: Column) -> Column:
     return value.substr(sym_len + 5, F.char_length(value) - sym_len - 5)
 
 
+# A whole post: a quoted symbol part without quotes, the separator, and a
+# quoted content part of any characters (newlines included).
+POST_FORM = r'(?s)\A"[^"]*",".*"\z'
+
+
 def post_form(value: Column) -> tuple[Column, Column, Column]:
     """Split a post of the form ``"symbol","content"``.
 
-    The symbol part holds no double quote, so the first quote after the
-    opening one must start the '","' separator; the value must end with the
-    closing quote after it.  Returns ``(well_formed, symbol_part,
-    content_part)``; the parts are only meaningful where well formed.
-    Equivalent to matching ``(?s)\\A"([^"]*)","(.*)"\\z``.
+    One anchored pattern checks the form.  The symbol part holds no double
+    quote, so the first '","' ends it; the content runs from there to the
+    closing quote.  Returns ``(well_formed, symbol_part, content_part)``;
+    the parts are only meaningful where well formed.
     """
-    n = F.char_length(value)
-    sep = F.locate('"', value, 2)
-    well_formed = (
-        value.startswith('"')
-        & value.endswith('"')
-        & (sep > 1)
-        & (value.substr(sep, F.lit(3)) == POST_SEPARATOR)
-        & (n - sep - 3 >= 0)
-    )
+    sep = F.locate(POST_SEPARATOR, value)
+    well_formed = value.rlike(POST_FORM)
     symbol_part = value.substr(F.lit(2), sep - 2)
-    content_part = value.substr(sep + 3, n - sep - 3)
+    content_part = value.substr(sep + 3, F.char_length(value) - sep - 3)
     return well_formed, symbol_part, content_part
