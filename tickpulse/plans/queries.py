@@ -310,10 +310,15 @@ def _latest_post_time(spark: SparkSession, data_dir: str):
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most mentioned symbols of the last 30 minutes, with sentiment colour."""
-    minute = inputs.trends(spark, data_dir, ("minute",))
-    return dashboard.overview(minute, _latest_post_time(spark, data_dir),
-                              symbol_limit=TOP_LIMIT)
+    """Ten most mentioned symbols of the last 30 minutes, with sentiment colour.
+
+    "Now" is the newest post, read from the same minute rollup (each bucket
+    keeps its newest post time), so posts are scanned and shuffled once.
+    """
+    posts_ = inputs.parsed_posts(spark, data_dir, spread_rows=True)
+    minute = trend_ops.trends(posts_, ("minute",), latest=True)
+    as_of = minute.select(F.max("latest")).scalar()
+    return dashboard.overview(minute, as_of, symbol_limit=TOP_LIMIT)
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
