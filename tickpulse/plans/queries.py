@@ -303,12 +303,6 @@ def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dashboard -------------------------------------------------------------
 
-def _latest_post_time(spark: SparkSession, data_dir: str):
-    """Time of the newest parsed post, as a scalar subquery."""
-    return inputs.parsed_posts(spark, data_dir).select(
-        F.max("recorded_time")).scalar()
-
-
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten most mentioned symbols of the last 30 minutes, with sentiment colour.
 
@@ -424,8 +418,10 @@ def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute trend rows of the overview window: buckets starting at or after
     30 minutes before the newest post."""
-    minute = inputs.trends(spark, data_dir, ("minute",))
-    return dashboard.trailing_window(minute, _latest_post_time(spark, data_dir))
+    posts_ = inputs.parsed_posts(spark, data_dir, spread_rows=True)
+    minute = trend_ops.trends(posts_, ("minute",), latest=True)
+    as_of = minute.select(F.max("latest")).scalar()
+    return dashboard.trailing_window(minute, as_of).drop("latest")
 
 
 def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
