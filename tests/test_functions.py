@@ -13,6 +13,7 @@ from tickpulse.operators.trades import decode_trades, encode_trades, quarantine_
 
 
 def test_decode_keeps_good_lines_and_quarantines_the_rest(spark):
+    # Made-up wire lines, several deliberately malformed or corrupted.
     values = [
         "BTCUSDT,100.5,0.25,1704067200000",
         " btcusdt ,1e2,+0.5,-12",
@@ -49,12 +50,14 @@ def test_encode_then_decode_gives_the_same_trade(spark):
 
 
 def test_envelope_replaces_invalid_bytes(spark):
+    # Deliberately corrupted bytes, made up for the test.
     env = envelope(records(spark, [b"a\xffb", None])).orderBy("offset").collect()
     assert env[0].value == "a�b"
     assert env[1].value is None
 
 
 def test_post_parse_rules(spark):
+    # Made-up post values, including malformed ones.
     values = ['"a","x","y"', '"a",""', '"b","line\nnext"', "junk", None, '"c"',
               "'d','single'", '" e ","ok"', '"f","unterminated']
     recs = records(spark, values)
