@@ -1,7 +1,8 @@
 """Run one job over a data folder and write its result.
 
-    spark-submit -m tickpulse JOB DATA_DIR OUTPUT [--format parquet]
+    python -m tickpulse JOB DATA_DIR OUTPUT [--format parquet]
     python -m tickpulse --list
+    spark-submit --py-files tickpulse.zip tickpulse/__main__.py JOB DATA_DIR OUTPUT
 
 The session comes from ``spark-submit`` (or local defaults); the time zone
 is pinned to UTC and ``spark.checkpoint.dir`` must name a shared folder.
