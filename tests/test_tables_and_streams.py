@@ -179,3 +179,14 @@ def test_dashboard_reads_stored_tables(spark, data_root, scratch, capsys):
     got.explain()
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(frequency" in plan
+
+
+def test_cursor_reads_only_later_stamps(spark):
+    lines = spark.createDataFrame([("A", 1.0, 1.0, 1, s) for s in (99, 100, 101)],
+                                  "symbol string, price double, quantity double, "
+                                  "trade_time_ms long, stamp long")
+    after = archive.lines_after(lines, 100)
+    assert [r.stamp for r in after.collect()] == [101]
+    assert archive.next_cursor(after, 100) == 101
+    assert archive.next_cursor(archive.lines_after(lines, 101), 101) == 101
+    assert archive.lines_after(lines, None).count() == 3
