@@ -1,5 +1,3 @@
-import pytest
-
 from tickpulse.session import fresh_folder, scale_settings, shared_folder
 from tickpulse.sources.tables import spread
 
