@@ -350,8 +350,11 @@ def symbol_sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _one_symbol(spark, data_dir, grain):
     symbol = dashboard.check_symbol(inputs.default_symbol(spark, data_dir))
-    t = inputs.decoded_trades(spark, data_dir, keep=()).where(
-        F.col("symbol") == symbol)
+    # Records whose text cannot hold the symbol are skipped before decoding;
+    # the exact symbol test follows the decode.
+    raw = tables.trade_records(spark, data_dir).where(
+        F.upper(F.col("value").cast("string")).contains(symbol))
+    t = trades.decode_trades(raw, keep=()).where(F.col("symbol") == symbol)
     p = inputs.parsed_posts(spark, data_dir).where(F.col("symbol") == symbol)
     return symbol, candle_ops.candles(t, (grain,)), trend_ops.trends(p, (grain,))
 
