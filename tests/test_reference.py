@@ -3,7 +3,7 @@
 import pytest
 
 from tickpulse.plans import queries
-from tickpulse.plans.compare import compare, duckdb_result
+from tests.compare import compare, duckdb_result
 from tickpulse.plans.reference_sql import reference_sql
 
 SQL = reference_sql()

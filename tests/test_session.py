@@ -1,14 +1,4 @@
 from tickpulse.session import fresh_folder, scale_settings, shared_folder
-from tickpulse.sources.tables import spread
-
-
-def test_spread_only_when_splits_are_few(spark):
-    parallel = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    assert spread(one).rdd.getNumPartitions() == parallel
-    many = spark.range(1000).repartition(parallel * 2)
-    assert spread(many).rdd.getNumPartitions() == parallel * 2
-    assert sorted(r.id for r in spread(one).collect()) == list(range(1000))
 
 
 def test_scale_settings_size_shuffles_from_input():

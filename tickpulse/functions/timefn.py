@@ -20,7 +20,7 @@ ISO_TIME_BODY = (r"([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
                  r"\.[0-9]{1,6})(Z|[+-][0-9]{2}:?[0-9]{2})")
 # The same pattern anchored for Spark's (Java) regular expressions.
 ISO_TIME = r"\A" + ISO_TIME_BODY + r"\z"
-ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"
 
 
 def check_grain(grain: str) -> str:
@@ -54,16 +54,14 @@ def grain_buckets(ts: Column, grains=GRAINS) -> Column:
 def iso_time(text: Column) -> Column:
     """Parse an ISO-8601 argument to a UTC instant; null if malformed.
 
-    The offset may be written without a colon; it is normalised to
-    ``+HH:MM`` before parsing.  Invalid dates such as month 13 give null.
+    The local time is read as UTC and the offset, up to 99:59 with or without
+    a colon, is taken off.  Invalid dates such as month 13 give null.
     """
-    head = F.regexp_extract(text, ISO_TIME, 1)
-    zone = F.regexp_extract(text, ISO_TIME, 2)
-    zone = F.when(zone == "Z", F.lit("Z")).otherwise(
-        F.concat(zone.substr(1, 3), F.lit(":"), F.substring(zone, -2, 2)))
-    return F.when(
-        text.rlike(ISO_TIME),
-        F.try_to_timestamp(F.concat(head, zone), F.lit(ISO_TIME_FORMAT)))
+    local = F.try_to_timestamp(F.concat(F.regexp_extract(text, ISO_TIME, 1), F.lit("Z")), F.lit(ISO_TIME_FORMAT))
+    zone = F.regexp_replace(F.regexp_extract(text, ISO_TIME, 2), ":", "")
+    minutes = F.coalesce(zone.substr(2, 2).try_cast("int") * 60 + zone.substr(4, 2).try_cast("int"), F.lit(0))
+    ahead = F.when(zone.startswith("-"), -minutes).otherwise(minutes)
+    return F.when(text.rlike(ISO_TIME), local - F.make_dt_interval(mins=ahead))
 
 
 def parse_iso_argument(text: str | None) -> dt.datetime:
@@ -76,13 +74,13 @@ def parse_iso_argument(text: str | None) -> dt.datetime:
     if match is None:
         raise ValueError(f"malformed time argument {text!r}")
     head, zone = match.groups()
-    date_part, frac = head.split(".")
-    frac = frac.ljust(6, "0")
-    if zone != "Z" and ":" not in zone:
-        zone = zone[:3] + ":" + zone[3:]
-    zone = "+00:00" if zone == "Z" else zone
-    value = dt.datetime.fromisoformat(f"{date_part}.{frac}{zone}")
-    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    local = dt.datetime.fromisoformat(head.split(".")[0]) + dt.timedelta(
+        microseconds=int(head.split(".")[1].ljust(6, "0")))
+    digits = zone[1:].replace(":", "")
+    if not digits:
+        return local
+    offset = dt.timedelta(hours=int(digits[:2]), minutes=int(digits[2:]))
+    return local + offset if zone[0] == "-" else local - offset
 
 
 def check_range(start: str | None, end: str | None):
@@ -98,10 +96,3 @@ def check_range(start: str | None, end: str | None):
 def archive_folder(ts: Column) -> Column:
     """Unpadded ``year/month/day`` folder of the UTC date of ``ts``."""
     return F.concat_ws("/", F.year(ts), F.month(ts), F.dayofmonth(ts))
-
-
-def folder_date(folder: Column) -> Column:
-    """Date named by a ``year/month/day`` folder."""
-    parts = F.split(folder, "/")
-    return F.make_date(parts[0].cast("int"), parts[1].cast("int"),
-                       parts[2].cast("int"))

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickpulse.functions.timefn import bucket_start, check_grain, epoch_ms_to_time
-from tickpulse.schemas import (CANDLE_COLUMNS, GRAINS, ROLLUP_KEY,
-                               STORED_CANDLE_COLUMNS)
+from tickpulse.schemas import (CANDLE_COLUMNS, GRAINS, ROLLUP_KEY)
 
 
 def _ohlcv(grouped_first, grouped_last, high, low, volume):
@@ -108,10 +107,6 @@ def public(stored: DataFrame) -> DataFrame:
     return stored.select(*CANDLE_COLUMNS)
 
 
-def stored_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STORED_CANDLE_COLUMNS)
-
-
 def price_domain(candles_df: DataFrame, factor: float = 2.0) -> DataFrame:
     """Chart price range per series: factor times lowest low and highest high."""
     return (candles_df.groupBy("symbol", "frequency")

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickpulse.functions.chart import candle_geometry, sentiment_color
 from tickpulse.functions.text import WHITE_SPACE
 from tickpulse.functions.timefn import check_grain, check_range
-from tickpulse.operators.candles import price_domain
 from tickpulse.operators.posts import score_posts
 from tickpulse.operators.ranking import global_rank, top_n
 from tickpulse.schemas import CANDLE_COLUMNS, ROLLUP_KEY
@@ -161,10 +160,10 @@ def chart_series(candles: DataFrame, trends: DataFrame, symbol: str,
     the price domain of the whole series on every row."""
     mine = symbol_grain(candles, symbol, grain)
     series = mention_counts(mine, symbol_grain(trends, symbol, grain))
-    domain = price_domain(mine, factor)
-    # ``domain`` has at most one row (one symbol and grain).
-    joined = series.join(F.broadcast(domain), ["symbol", "frequency"], "left")
-    return (joined.select(
+    whole = Window.partitionBy("symbol", "frequency")  # one series
+    ranged = (series.withColumn("domain_min", factor * F.min("low").over(whole))
+              .withColumn("domain_max", factor * F.max("high").over(whole)))
+    return (ranged.select(
         "recorded_time", "open", "high", "low", "close", "volume",
         "tweet_count",
         *candle_geometry(F.col("open"), F.col("high"), F.col("low"),
@@ -173,16 +172,21 @@ def chart_series(candles: DataFrame, trends: DataFrame, symbol: str,
         .orderBy("recorded_time"))
 
 
-def approx_top_symbols(posts: DataFrame, n: int = 10,
-                       tracked: int = 10000) -> DataFrame:
-    """Approximate ``n`` most mentioned symbols with approximate counts.
+def approx_top_symbols(posts: DataFrame, n: int = 10, cells: int = 1 << 16) -> DataFrame:
+    """The ``n`` most mentioned symbols with their counts, without a table of all symbols.
 
-    Each task summarises its posts in a frequent-items sketch holding at
-    most ``tracked`` symbols, and the sketches merge: memory stays bounded
-    however many posts or distinct symbols arrive.
+    A count sketch of ``cells`` hash cells bounds every symbol from above by its
+    cell.  The symbols of the fullest cells give the least count that matters;
+    only symbols in cells that reach it are counted, however many others exist.
     """
-    top = posts.agg(F.call_function("approx_top_k", F.col("symbol"),
-                                    F.lit(n), F.lit(tracked)).alias("top"))
-    return (top.select(F.inline("top"))
-            .select(F.col("item").alias("symbol"),
-                    F.col("count").cast("double").alias("approx_count")))
+    cell = F.pmod(F.xxhash64("symbol"), F.lit(cells))
+    sketch = {row["cell"]: row["count"] for row in posts.groupBy(cell.alias("cell")).count().collect()}
+
+    def counted(chosen: list[int]) -> DataFrame:
+        return top_n(posts.where(cell.isin(chosen)).groupBy("symbol").count(), n, F.desc("count"), F.asc("symbol"))
+
+    fullest = sorted(sketch, key=sketch.get, reverse=True)[:n]
+    least = counted(fullest).agg(F.min("count"), F.count("*")).first()
+    enough = least[0] if least[1] == n else 0
+    top = counted([cell for cell, total in sketch.items() if total >= enough])
+    return top.select("symbol", F.col("count").cast("double").alias("approx_count"))

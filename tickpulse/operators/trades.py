@@ -99,7 +99,7 @@ def replayed_values(records: DataFrame) -> DataFrame:
 def on_watchlist(trades: DataFrame, symbols: DataFrame) -> DataFrame:
     """Trades whose symbol is listed; listing a symbol twice changes nothing.
 
-    ``symbols`` is the symbol list (a small, size-checked side).
+    Spark checks the list's size and broadcasts it only if it is small.
     """
     listed = symbols.select("symbol").distinct()
     return trades.join(listed, "symbol", "left_semi").select(*trades.columns)

@@ -17,20 +17,15 @@ from tickpulse.operators.posts import score_posts
 from tickpulse.schemas import GRAINS, ROLLUP_KEY
 
 
-def trends(posts: DataFrame, grains=GRAINS, latest: bool = False) -> DataFrame:
-    """Count and net sentiment of parsed posts at each of ``grains``.
-
-    With ``latest``, each row also carries the time of its newest post.
-    """
+def trends(posts: DataFrame, grains=GRAINS) -> DataFrame:
+    """Count and net sentiment of parsed posts at each of ``grains``."""
     grains = tuple(check_grain(g) for g in grains)
     scored = posts if "score" in posts.columns else score_posts(posts)
     fanned = scored.select(
-        "symbol", "score", F.col("recorded_time").alias("_posted"),
-        F.inline(grain_buckets(F.col("recorded_time"), grains)))
-    extra = [F.max("_posted").alias("latest")] if latest else []
+        "symbol", "score", F.inline(grain_buckets(F.col("recorded_time"), grains)))
     return fanned.groupBy(*ROLLUP_KEY).agg(
         F.count(F.lit(1)).alias("count"),
-        F.sum("score").cast("long").alias("sentiment"), *extra)
+        F.sum("score").cast("long").alias("sentiment"))
 
 
 def merge_trends(*parts: DataFrame) -> DataFrame:

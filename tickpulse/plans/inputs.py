@@ -16,15 +16,14 @@ from tickpulse.sources.watchlist import first_symbol, symbol_list
 
 
 def decoded_trades(spark: SparkSession, data_dir: str,
-                   keep=("partition", "offset"), spread_rows: bool = False) -> DataFrame:
+                   keep=("partition", "offset")) -> DataFrame:
     use_utc(spark)
-    return decode_trades(tables.trade_records(spark, data_dir, spread_rows), keep)
+    return decode_trades(tables.trade_records(spark, data_dir), keep)
 
 
-def parsed_posts(spark: SparkSession, data_dir: str,
-                 spread_rows: bool = False) -> DataFrame:
+def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return parse_posts(envelope(tables.post_records(spark, data_dir, spread_rows)))
+    return parse_posts(envelope(tables.post_records(spark, data_dir)))
 
 
 def symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,14 +36,14 @@ def default_symbol(spark: SparkSession, data_dir: str) -> str:
 
 def candles(spark: SparkSession, data_dir: str, grains=GRAINS) -> DataFrame:
     """Candles of all decoded trades, stored form (with merge keys)."""
-    return candle_ops.candles(decoded_trades(spark, data_dir, keep=(), spread_rows=True),
+    return candle_ops.candles(decoded_trades(spark, data_dir, keep=()),
                               grains)
 
 
 def trends(spark: SparkSession, data_dir: str, grains=GRAINS) -> DataFrame:
-    return trend_ops.trends(parsed_posts(spark, data_dir, spread_rows=True), grains)
+    return trend_ops.trends(parsed_posts(spark, data_dir), grains)
 
 
 def recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_per_key(parsed_posts(spark, data_dir, spread_rows=True)
+    return latest_per_key(parsed_posts(spark, data_dir)
                           .select("symbol", "recorded_time", "content"))

@@ -20,14 +20,14 @@ from tickpulse.operators import dashboard, feed, posts, requests, trades
 from tickpulse.operators import trends as trend_ops
 from tickpulse.operators.replay import replay
 from tickpulse.operators.audit import grain_totals
-from tickpulse.operators.recent import newest_posts
+from tickpulse.operators.recent import latest_per_key, newest_posts
 from tickpulse.plans import inputs
 from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, TOPIC_RECORD
 from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable, create_tables
 from tickpulse.sources.topic import Topic, read_back, read_stream
-from tickpulse.sources.watchlist import checked_small, head, normalized_lines
+from tickpulse.sources.watchlist import head, normalized_lines
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
 from tickpulse.streaming.trade_archive import start_trade_archive
@@ -165,8 +165,7 @@ def symbol_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded trades of listed symbols only."""
-    listed = checked_small(inputs.symbols(spark, data_dir))
-    return trades.on_watchlist(inputs.decoded_trades(spark, data_dir), listed)
+    return trades.on_watchlist(inputs.decoded_trades(spark, data_dir), inputs.symbols(spark, data_dir))
 
 
 def _publish_feed(spark: SparkSession, data_dir: str) -> Topic:
@@ -175,7 +174,7 @@ def _publish_feed(spark: SparkSession, data_dir: str) -> Topic:
     work = fresh_folder(spark, "trade_feed_ingest")
     topic = Topic("files", f"{work}/topic", name="trade-ticks")
     source = tables.stream_table(spark, data_dir, "feed_messages", FEED_MESSAGE)
-    watch = checked_small(head(inputs.symbols(spark, data_dir), WATCH_SET_SIZE))
+    watch = head(inputs.symbols(spark, data_dir), WATCH_SET_SIZE)
     query = start_feed_ingest(source, watch, topic, f"{work}/checkpoint")
     query.awaitTermination()
     return topic
@@ -303,33 +302,49 @@ def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- dashboard -------------------------------------------------------------
 
-def overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten most mentioned symbols of the last 30 minutes, with sentiment colour.
+def _minutes_between(spark: SparkSession, data_dir: str, start, end=None) -> DataFrame:
+    """Minute trends of the posts from ``start`` to the end of the minute of ``end``.
 
-    "Now" is the newest post, read from the same minute rollup (each bucket
-    keeps its newest post time), so posts are scanned and shuffled once.
+    The time filter reaches the Parquet scan, so older posts are not read.
     """
-    posts_ = inputs.parsed_posts(spark, data_dir, spread_rows=True)
-    minute = trend_ops.trends(posts_, ("minute",), latest=True)
-    as_of = minute.select(F.max("latest")).scalar()
-    return dashboard.overview(minute, as_of, symbol_limit=TOP_LIMIT)
+    first = start.replace(second=0, microsecond=0)
+    wanted = F.col("recorded_time") >= F.lit(first)
+    if end is not None:
+        wanted &= F.col("recorded_time") < F.lit(end + dt.timedelta(minutes=1))
+    return trend_ops.trends(inputs.parsed_posts(spark, data_dir).where(wanted), ("minute",))
+
+
+def _trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute trends from half an hour before the newest post on."""
+    as_of = inputs.parsed_posts(spark, data_dir).agg(F.max("recorded_time")).first()[0]
+    as_of = as_of or dt.datetime(1970, 1, 1)
+    return dashboard.trailing_window(
+        _minutes_between(spark, data_dir, as_of - dashboard.DEFAULT_LOOKBACK), as_of)
+
+
+def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten most mentioned symbols of the last 30 minutes, with sentiment colour."""
+    totals = dashboard.symbol_totals(_trailing_window(spark, data_dir))
+    return dashboard.with_color(dashboard.top_symbols(totals, TOP_LIMIT))
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest stored posts."""
-    return newest_posts(inputs.recent_posts(spark, data_dir), TOP_LIMIT)
+    """The ten newest stored posts.
+
+    The ten newest keys are found without any text; only posts from the oldest
+    of them on are then read in full.
+    """
+    posts_ = inputs.parsed_posts(spark, data_dir)
+    newest = (posts_.select("symbol", "recorded_time").distinct()
+              .orderBy(F.desc("recorded_time")).limit(TOP_LIMIT))
+    since = newest.agg(F.min("recorded_time")).first()[0]
+    recent = latest_per_key(posts_.where(F.col("recorded_time") >= F.lit(since)))
+    return newest_posts(recent, TOP_LIMIT)
 
 
 def trending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbols ranked by mentions in the default closed time range."""
-    lo, hi = check_range(TRENDING_START, TRENDING_END)
-    # Posts whose minute can start inside the range; the time filter reaches
-    # the Parquet scan, and the exact bucket test follows the rollup.
-    margin = dt.timedelta(minutes=1)
-    posts_in = inputs.parsed_posts(spark, data_dir).where(
-        (F.col("recorded_time") >= F.lit(lo - margin))
-        & (F.col("recorded_time") < F.lit(hi + margin)))
-    minute = trend_ops.trends(posts_in, ("minute",))
+    minute = _minutes_between(spark, data_dir, *check_range(TRENDING_START, TRENDING_END))
     return dashboard.trending_symbols(minute, TRENDING_START, TRENDING_END)
 
 
@@ -421,16 +436,13 @@ def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute trend rows of the overview window: buckets starting at or after
     30 minutes before the newest post."""
-    posts_ = inputs.parsed_posts(spark, data_dir, spread_rows=True)
-    minute = trend_ops.trends(posts_, ("minute",), latest=True)
-    as_of = minute.select(F.max("latest")).scalar()
-    return dashboard.trailing_window(minute, as_of).drop("latest")
+    return _trailing_window(spark, data_dir)
 
 
 def time_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute trend rows whose bucket starts inside the default closed range."""
     lo, hi = check_range(TRENDING_START, TRENDING_END)
-    return dashboard.time_range(inputs.trends(spark, data_dir, ("minute",)), lo, hi)
+    return dashboard.time_range(_minutes_between(spark, data_dir, lo, hi), lo, hi)
 
 
 def symbol_grain_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,6 @@ FEED_MESSAGE = T.StructType([
 ])
 
 # Archive CSV layout: header names as written, then the typed names we use.
-ARCHIVE_HEADER = ("Symbol", "Price", "Quantity", "Trade time")
 ARCHIVE_CSV = T.StructType([
     T.StructField("Symbol", T.StringType()),
     T.StructField("Price", T.DoubleType()),
@@ -41,12 +40,9 @@ ARCHIVE_PARTITIONS = T.StructType([
 
 CANDLE_COLUMNS = ("symbol", "frequency", "recorded_time",
                   "open", "high", "low", "close", "volume")
+
 # Stored candles also keep the trade time of their first and last trade so
 # that partial candles can be merged exactly.
-STORED_CANDLE_COLUMNS = CANDLE_COLUMNS + ("open_ms", "close_ms")
-
-TREND_COLUMNS = ("symbol", "frequency", "recorded_time", "count", "sentiment")
-
 STORED_CANDLE = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("frequency", T.StringType()),

@@ -20,7 +20,7 @@ from tickpulse.sources.topic import Topic, write_records
 def published_records(feed: DataFrame, watch: DataFrame) -> DataFrame:
     """Records to publish: null key, wire-line value, and the message id.
 
-    ``watch`` is the (size-checked) watch set with a ``symbol`` column.
+    ``watch`` is the watch set with a ``symbol`` column.
     """
     projected = project_trades(trade_messages(feed)).observe(
         "feed_ingest",
