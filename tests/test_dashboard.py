@@ -96,3 +96,10 @@ def test_request_classification(spark):
                    3: ("trending_symbols", True), 4: ("trending_symbols", False),
                    5: ("symbol_sentiment_series", False), 6: ("price_vs_mentions", True),
                    7: ("price_vs_mentions", False), 8: (None, False)}
+
+
+def test_ranks_of_many_symbols_hold_after_column_pruning(spark):
+    many = spark.range(1_000_000).selectExpr("concat('s', id) as symbol", "id % 977 as tweet_count", "uuid() as other")
+    ranked = global_rank(many, "rank", F.desc("tweet_count"), F.asc("symbol")).select("rank", "tweet_count")
+    found = ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank"), F.corr("rank", "tweet_count")).first()
+    assert tuple(found)[:3] == (1, 1_000_000, 1_000_000) and found[3] < -0.999

@@ -141,3 +141,24 @@ def test_colors_and_geometry(spark):
     c = spark.createDataFrame([(10.0, 12.0, 9.0, 11.0)], "o double, h double, l double, c double")
     row = c.select(*candle_geometry(F.col("o"), F.col("h"), F.col("l"), F.col("c"))).first()
     assert (row.body_top, row.body_bottom, row.wick_low, row.wick_high) == (11.0, 10.0, 1.0, 2.0)
+
+
+def test_feed_messages_are_one_object_with_a_text_symbol(spark):
+    from tickpulse.operators.feed import feed_wire_value, project_trades, trade_messages
+    # Made-up feed messages.
+    rest = ',"e":"trade","E":1,"t":1,"b":1,"a":1,"m":true,"M":true}'
+    good = '{"s":"aaa","p":1.50,"q":1e-7,"T":10' + rest
+    bad_symbols = ['{"s":' + s + ',"p":"1","q":"2","T":10' + rest for s in ("123", "true", '{"x":1}', "null")]
+    payloads = [good, good + " junk", good + good, good + "," + good, "[" + good + "]", *bad_symbols]
+    feed = spark.createDataFrame(list(enumerate(payloads)), "msg_id long, payload string")
+    assert sorted(r.msg_id for r in trade_messages(feed).collect()) == [0, 5, 6, 7, 8]
+    usable = feed_wire_value(project_trades(trade_messages(feed)).where("usable")).collect()
+    assert [(r.msg_id, bytes(r.value)) for r in usable] == [(0, b"AAA,1.50,1e-7,10")]
+
+
+def test_time_arguments_take_any_offset(spark):
+    from tickpulse.functions.timefn import iso_time, parse_iso_argument
+    texts = ["2024-01-10T12:00:00.5+18:30", "2024-01-10T12:00:00.5-1945", "2024-01-10T12:00:00.123456Z"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(iso_time(F.col("t"))).collect()]
+    assert got == [parse_iso_argument(t) for t in texts]
+    assert [t.isoformat() for t in got[:2]] == ["2024-01-09T17:30:00.500000", "2024-01-11T07:45:00.500000"]

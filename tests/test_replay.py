@@ -25,7 +25,7 @@ def test_cover_tiles_the_minutes_exactly(spark):
         minutes = []
         for piece in r.c:
             t, end = piece.recorded_time, piece.recorded_time + STEP[piece.frequency]
-            assert t == dashboard_start(t, piece.frequency)
+            assert t == bucket(t, piece.frequency)
             while t < end:
                 minutes.append(t)
                 t += STEP["minute"]
@@ -37,7 +37,7 @@ def test_cover_tiles_the_minutes_exactly(spark):
         assert sorted(minutes) == want
 
 
-def dashboard_start(t, grain):
+def bucket(t, grain):
     if grain == "day":
         return t.replace(hour=0, minute=0)
     if grain == "hour":
@@ -48,48 +48,48 @@ def dashboard_start(t, grain):
 LOG = ("request_id long, received_at timestamp, route string, path_symbol string, "
        "frequency string, start_time string, end_time string, symbol_limit string, "
        "tweet_limit string")
+POST = "symbol string, recorded_time timestamp, content string"
+CANDLE = ("symbol string, frequency string, recorded_time timestamp, open double, "
+          "high double, low double, close double, volume double")
 
 
-def test_replayed_trending_equals_direct_query(spark):
+def answers(spark, log, posts):
+    """Request id to the answer rows of its question."""
+    posts = spark.createDataFrame(posts, POST)
+    rows = replay(spark.createDataFrame(log, LOG), spark.createDataFrame([], CANDLE),
+                  trends(posts), posts).collect()
+    asked = {r.request_id: r.question for r in rows if r.part == "request"}
+    return {i: sorted((r for r in rows if r.question == q and r.part != "request"),
+                      key=lambda r: (r.part, r.position or 0)) for i, q in asked.items()}
+
+
+def overview(request_id, as_of, symbol_limit=None, tweet_limit=None):
+    return (request_id, as_of, "/get_overview", None, None, None, None, symbol_limit, tweet_limit)
+
+
+def test_trending_equals_direct_query(spark):
     t0 = dt.datetime(2024, 5, 30, 22, 0)
-    posts = spark.createDataFrame(
-        [(["A", "B", "C"][i % 3], t0 + dt.timedelta(minutes=13 * i), ["buy", "sell", "x"][i % 4 % 3])
-         for i in range(900)], "symbol string, recorded_time timestamp, content string")
-    t = trends(posts)
+    posts = [(["A", "B", "C"][i % 3], t0 + dt.timedelta(minutes=13 * i), ["buy", "sell", "x"][i % 4 % 3])
+             for i in range(900)]
     start, end = "2024-05-31T03:07:30.000Z", "2024-06-04T17:00:00.000+02:00"
-    log = spark.createDataFrame(
-        [(1, t0, "/get_trending_symbols", None, None, start, end, None, None),
-         (2, t0 + dt.timedelta(days=3), "/get_overview", None, None, None, None, "2", "")],
-        LOG)
-    empty = spark.createDataFrame([], "symbol string, frequency string, recorded_time timestamp, "
-                                  "open double, high double, low double, close double, "
-                                  "volume double")
-    recent = posts
-    got = replay(log, empty, t, recent)
-    trending = {r.symbol: (r.tweet_count, r.color) for r in
-                got.where("request_id = 1").collect()}
-    want = {r.symbol: (r.tweet_count, r.color) for r in
-            dashboard.trending_symbols(t.where(F.col("frequency") == "minute"), start, end)
-            .collect()}
-    assert trending == want
-    ov = got.where("request_id = 2")
-    assert ov.where("part = 'symbols'").count() <= 2
-    assert ov.where("part = 'posts'").count() <= 10
-
-
-def test_overview_posts_are_the_newest_in_window(spark):
+    got = answers(spark, [(i, t0, "/get_trending_symbols", None, None, start, end, None, None) for i in (1, 2)], posts)
+    minute = trends(spark.createDataFrame(posts, POST), ("minute",))
+    want = [(i + 1, r.symbol, r.tweet_count, r.color) for i, r in
+            enumerate(dashboard.trending_symbols(minute, start, end).collect())]
+    assert [(r.position, r.symbol, r.tweet_count, r.color) for r in got[1]] == want
+    assert got[1] == got[2]
+
+
+def test_overview_posts_are_the_newest_however_old(spark):
     as_of = dt.datetime(2024, 7, 1, 12, 0, 30)
-    # Made-up posts: a busy minute and a few older ones inside the window.
-    rows = [("A", as_of - dt.timedelta(seconds=s), f"p{s:03d}") for s in range(0, 300, 2)]
-    rows += [("B", as_of - dt.timedelta(minutes=40), "too old"),
-             ("C", as_of + dt.timedelta(seconds=5), "after the request")]
-    posts = spark.createDataFrame(rows, "symbol string, recorded_time timestamp, content string")
-    log = spark.createDataFrame(
-        [(7, as_of, "/get_overview", None, None, None, None, "", "5")], LOG)
-    empty = spark.createDataFrame([], "symbol string, frequency string, recorded_time timestamp, "
-                                  "open double, high double, low double, close double, "
-                                  "volume double")
-    got = (replay(log, empty, trends(posts), posts).where("part = 'posts'")
-           .orderBy("position").collect())
-    assert [(r.position, r.content) for r in got] == [
-        (1, "p000"), (2, "p002"), (3, "p004"), (4, "p006"), (5, "p008")]
+    # Made-up posts: two in the last half hour, three long before, one after the request.
+    posts = [("A", as_of, "now"), ("B", as_of - dt.timedelta(minutes=3), "recent"),
+             ("B", as_of - dt.timedelta(days=40), "old"), ("A", as_of - dt.timedelta(days=40), "old"),
+             ("C", as_of - dt.timedelta(days=90), "oldest"), ("C", as_of + dt.timedelta(seconds=5), "later")]
+    got = answers(spark, [overview(1, as_of, "1", "5"), overview(2, as_of, "", "3"), overview(3, as_of, "9" * 30, "9" * 30),
+                          overview(4, dt.datetime(2020, 1, 1)), overview(5, as_of, "0", "0")], posts)
+    newest = [("A", "now"), ("B", "recent"), ("A", "old"), ("B", "old"), ("C", "oldest")]
+    said = {i: [(r.symbol, r.content) for r in rows if r.part == "posts"] for i, rows in got.items()}
+    assert said == {1: newest, 2: newest[:3], 3: newest, 4: [], 5: []}
+    ranked = {i: [r.symbol for r in rows if r.part == "symbols"] for i, rows in got.items()}
+    assert ranked == {1: ["A"], 2: ["A", "B", "C"], 3: ["A", "B", "C"], 4: [], 5: []}

@@ -1,5 +1,7 @@
 import datetime as dt
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import ms, records
@@ -190,3 +192,71 @@ def test_cursor_reads_only_later_stamps(spark):
     assert archive.next_cursor(after, 100) == 101
     assert archive.next_cursor(archive.lines_after(lines, 101), 101) == 101
     assert archive.lines_after(lines, None).count() == 3
+
+
+def test_archive_keeps_undatable_trades_and_line_breaks(spark, scratch):
+    # Made-up records: a line break inside a symbol and a time beyond the calendar.
+    recs = records(spark, ["A\nB,1,2,1710460800000", "C,3,4,900000000000000000", "D,5,6,1710460800000"])
+    decoded = decode_trades(recs, keep=())
+    archive.write_archive(archive.archive_rows(decoded), f"{scratch}/batch")
+    land(recs, f"{scratch}/topic")
+    stream = spark.readStream.schema(TOPIC_RECORD).parquet(f"{scratch}/topic")
+    start_trade_archive(stream, f"{scratch}/stream", f"{scratch}/ck").awaitTermination()
+    for root in ("batch", "stream"):
+        lines = archive.scan_archive(spark, f"{scratch}/{root}")
+        assert sorted(lines.select(*decoded.columns).collect()) == sorted(decoded.collect())
+        assert [r.year for r in lines.where("symbol = 'C'").collect()] == [None]
+
+
+def test_backfills_of_one_day_count_every_trade_once(spark, scratch):
+    from tickpulse.schemas import STORED_CANDLE
+    from tickpulse.streaming.candle_refresh import backfill_candles
+    table = KeyedTable(spark, f"{scratch}/t", ROLLUP_KEY, STORED_CANDLE, partition_by=("frequency",))
+    total = 0
+    for quantity in (1, 5):
+        recs = records(spark, [f"A,1,{quantity},1710460800000"])
+        archive.write_archive(archive.archive_rows(decode_trades(recs, keep=())), f"{scratch}/a")
+        total += quantity
+        time.sleep(1.1)
+        for _ in range(2):  # the second run finds nothing new
+            result, cursor = backfill_candles(spark, f"{scratch}/a", table, dt.date(2024, 1, 1))
+            assert {r.volume for r in result.collect()} == {total} and cursor == table.current()[2]
+
+
+def test_a_write_that_died_before_its_log_row_can_be_repeated(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, f"{scratch}/t", ROLLUP_KEY, TREND)
+    rows = spark.createDataFrame([("A", "day", dt.datetime(2024, 1, 1), 1, 1)], TREND)
+    with monkeypatch.context() as broken:
+        broken.setattr(KeyedTable, "_log_path", property(lambda self: "nowhere://log"))
+        broken.setattr(KeyedTable, "current", lambda self: None)
+        with pytest.raises(Exception):
+            table.replace(rows)
+    table.replace(rows)
+    assert table.read().collect() == rows.collect()
+
+
+def test_a_lesser_post_never_replaces_a_greater_one(spark, scratch):
+    from tickpulse.schemas import RECENT_POST
+    table = KeyedTable(spark, f"{scratch}/t", ("symbol", "recorded_time"), RECENT_POST)
+    for content in ("m", "z", "a"):
+        table.upsert(spark.createDataFrame([("A", dt.datetime(2024, 1, 1), content)], RECENT_POST), merge=latest_per_key)
+    assert [r.content for r in table.read().collect()] == ["z"]
+
+
+def test_latest_position_reads_late_posts_appended_after_it(spark, scratch):
+    from tickpulse.sources.topic import Topic, last_offsets, read_stream
+    topic = Topic("files", f"{scratch}/topic")
+    recs = records(spark, post_values(4), times=[dt.datetime(2024, 1, day) for day in (5, 6, 1, 7)])
+    land(recs.where("offset < 2"), topic.location)
+    positions = last_offsets(spark, topic)
+
+    def copied():
+        stream = read_stream(spark, topic, starting="latest", positions=positions)
+        (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination())
+        return sorted(r.offset for r in spark.read.schema(TOPIC_RECORD).parquet(f"{scratch}/out").collect())
+
+    land(recs.where("offset = 2"), topic.location)
+    assert copied() == [2]
+    land(recs.where("offset = 3"), topic.location)
+    assert copied() == [2, 3]

@@ -1,36 +1,40 @@
 """Answer every valid logged dashboard request in one batch.
 
-Each request is answered as of its own arrival time from the stored
-candle, trend and recent-post tables.  The result is long: one row per
-answer row, tagged with the request and the part of the answer it belongs
-to (``symbols``, ``posts``, ``series`` or ``candles``); columns a part does
-not use are null.
-
-Per-request work is turned into equi-joins on stored keys:
-
-- an overview expands into the (at most 31) minute buckets of its 30-minute
-  window and joins minute trends and recent posts on the bucket;
-- a trending range is covered by the fewest stored buckets (whole days,
-  then whole hours, then minutes at the edges) and joins trends on
-  ``(frequency, recorded_time)``; each covering bucket's totals equal the
-  sum of its minutes, so the answer is exact;
+Many requests ask the same thing, so each distinct question is answered once.
+The result is long and has two kinds of rows: part ``request`` names the
+question of every valid request, also where the answer is empty; parts
+``symbols``, ``posts``, ``series`` and ``candles`` hold the answers, one row per
+answer row.  Columns that a part does not use are null.
+
+An overview is answered as of its arrival time: the most mentioned symbols of
+the 30 minutes before, and the newest posts up to then, however old.  The other
+questions name their own range and are answered from all stored rows.
+
+Work on a question is turned into equi-joins on stored keys:
+
+- an overview expands into the (at most 31) minute buckets of its window;
+- its posts are found by position: posts are numbered by age once, and a request
+  needs the numbers right below its own place in that order;
+- a trending range is covered by the fewest stored buckets (whole days, then
+  whole hours, then minutes at the edges); each covering bucket's totals equal
+  the sum of its minutes, so the answer is exact;
 - series and correlation requests join their symbol and grain.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickpulse.functions.chart import sentiment_color
 from tickpulse.functions.text import display_symbol
+from tickpulse.operators.ranking import global_rank, running_total
 from tickpulse.operators.requests import classified
 
 DEFAULT_LIMIT = 10
 LOOKBACK_MINUTES = 30
-# Salt buckets splitting a busy minute's posts before ranking them.
-POST_SALTS = 16
+NO_LIMIT = 2 ** 63 - 1
 
 _PIECE = T.ArrayType(T.StructType([
     T.StructField("frequency", T.StringType()),
@@ -38,13 +42,15 @@ _PIECE = T.ArrayType(T.StructType([
 ]))
 
 ANSWER_COLUMNS = (
-    ("request_id", "bigint"), ("endpoint", "string"), ("part", "string"),
-    ("position", "int"), ("symbol", "string"), ("recorded_time", "timestamp"),
-    ("tweet_count", "bigint"), ("sentiment", "bigint"), ("color", "string"),
-    ("content", "string"), ("open", "double"), ("high", "double"),
-    ("low", "double"), ("close", "double"), ("volume", "double"),
+    ("question", "string"), ("endpoint", "string"), ("part", "string"),
+    ("request_id", "bigint"), ("position", "bigint"), ("symbol", "string"),
+    ("recorded_time", "timestamp"), ("tweet_count", "bigint"),
+    ("sentiment", "bigint"), ("color", "string"), ("content", "string"),
+    ("open", "double"), ("high", "double"), ("low", "double"),
+    ("close", "double"), ("volume", "double"),
 )
 
+
 def _step(unit: str) -> Column:
     return F.expr(f"INTERVAL 1 {unit.upper()}")
 
@@ -80,8 +86,9 @@ def cover(lo: Column, hi: Column) -> Column:
 
 
 def _limit(c: Column) -> Column:
+    """A limit argument as a number; more digits than a long holds mean no limit."""
     return F.when(F.coalesce(c, F.lit("")) == "", F.lit(DEFAULT_LIMIT)) \
-        .otherwise(c.try_cast("int"))
+        .otherwise(F.coalesce(c.try_cast("long"), F.lit(NO_LIMIT)))
 
 
 def _answer(df: DataFrame, **cols: Column) -> DataFrame:
@@ -90,88 +97,72 @@ def _answer(df: DataFrame, **cols: Column) -> DataFrame:
                        for name, kind in ANSWER_COLUMNS])
 
 
-def _ranked(df: DataFrame, by: list[Column], limit: Column | None) -> DataFrame:
-    order = Window.partitionBy("request_id").orderBy(*by)
-    ranked = df.withColumn("position", F.row_number().over(order))
-    return ranked if limit is None else ranked.where(F.col("position") <= limit)
-
-
-def _salted_top(df: DataFrame, groups: list[str], by: list[Column],
-                limit: Column) -> DataFrame:
-    """Top ``limit`` rows per request in two levels.
+def _ranked_symbols(pieces: DataFrame, trends: DataFrame) -> DataFrame:
+    """Symbols of each question by mentions, with their position.
 
-    Rows first compete within (groups, salt) buckets, so no task ranks more
-    than one salted slice of a busy minute; the few survivors per request
-    are then ranked together.
+    All questions are ranked in one distributed order; a position counts from
+    its question's first rank, so no task holds all symbols of a question.
     """
-    salt = F.abs(F.xxhash64(*[c for c in df.columns if c not in groups])) % POST_SALTS
-    salted = df.withColumn("_salt", salt)
-    first = Window.partitionBy(*groups, "_salt").orderBy(*by)
-    survivors = (salted.withColumn("_local", F.row_number().over(first))
-                 .where(F.col("_local") <= limit).drop("_local", "_salt"))
-    return _ranked(survivors, by, limit)
+    totals = (pieces.join(trends, ["frequency", "recorded_time"])
+              .groupBy("question", "endpoint", "limit", "symbol")
+              .agg(F.sum("count").alias("tweet_count"), F.sum("sentiment").alias("sentiment")))
+    ranked = running_total(totals, "place", F.lit(1), F.asc("question"), F.desc("tweet_count"), F.asc("symbol"))
+    first = ranked.groupBy("question").agg(F.min("place").alias("first"))
+    return (ranked.join(first, "question")
+            .withColumn("position", F.col("place") - F.col("first") + 1)
+            .where(F.col("position") <= F.col("limit")))
+
+
+def _newest_posts(overviews: DataFrame, recent: DataFrame) -> DataFrame:
+    """The newest posts up to each overview's time, newest first."""
+    posts = global_rank(recent.select("symbol", "recorded_time", "content"), "number",
+                        F.asc("recorded_time"), F.desc("symbol"), F.desc("content"))
+    # How many posts stand before each request: both in one order, posts first at equal times.
+    times = recent.select("recorded_time", F.lit(None).cast("string").alias("question"),
+                          F.lit(0).cast("long").alias("tweet_limit"), F.lit(1).alias("post"))
+    asked = overviews.select(F.col("as_of").alias("recorded_time"), "question", "tweet_limit", F.lit(0).alias("post"))
+    placed = running_total(times.unionByName(asked), "before", F.col("post"),
+                           F.asc("recorded_time"), F.desc("post"), F.asc("question")).where("post = 0")
+    taken = F.least("tweet_limit", "before")
+    wanted = placed.where(taken > 0).select(
+        "question", F.posexplode(F.sequence(F.col("before"), F.col("before") - taken + 1, F.lit(-1))))
+    return (wanted.select("question", (F.col("pos") + 1).alias("position"), F.col("col").alias("number"))
+            .join(posts, "number").withColumn("endpoint", F.lit("overview")))
 
 
 def replay(log: DataFrame, candles: DataFrame, trends: DataFrame,
            recent: DataFrame) -> DataFrame:
     """Answers of every valid request in ``log`` (see module docstring)."""
-    req = classified(log).where("valid")
-    minute = trends.where(F.col("frequency") == "minute")
-
-    # Overview: the minute buckets of each request's window.
-    ov = req.where(F.col("endpoint") == "overview").select(
-        "request_id", "endpoint", F.col("received_at").alias("as_of"),
-        _limit(F.col("symbol_limit")).alias("symbol_limit"),
-        _limit(F.col("tweet_limit")).alias("tweet_limit"))
+    asked = classified(log).where("valid").select(
+        "request_id", "endpoint", F.col("received_at"), "start_ts", "end_ts", "frequency",
+        display_symbol(F.col("path_symbol")).alias("symbol"),
+        _limit(F.col("symbol_limit")).alias("limit"), _limit(F.col("tweet_limit")).alias("tweet_limit"))
+    kind = F.col("endpoint")
+    asked = asked.withColumn("question", F.concat_ws(
+        "|", kind, F.when(kind == "overview", F.concat_ws("|", "received_at", "limit", "tweet_limit"))
+        .when(kind == "trending_symbols", F.concat_ws("|", "start_ts", "end_ts"))
+        .otherwise(F.concat_ws("|", "frequency", "symbol"))))
+    questions = asked.drop("request_id").dropDuplicates(["question"])
+
+    overviews = questions.where(kind == "overview").withColumn("as_of", F.col("received_at"))
     lo = _ceil(F.col("as_of") - F.expr(f"INTERVAL {LOOKBACK_MINUTES} MINUTES"), "minute")
     hi = F.date_trunc("minute", F.col("as_of")) + _step("minute")
-    ov_min = ov.select("*", F.inline(_buckets("minute", lo, hi)))
-    ov_trends = ov_min.join(minute, ["frequency", "recorded_time"])
-    ov_syms = (ov_trends.groupBy("request_id", "endpoint", "symbol_limit", "symbol")
-               .agg(F.sum("count").alias("tweet_count"),
-                    F.sum("sentiment").alias("sentiment")))
-    ov_syms = _ranked(ov_syms, [F.desc("tweet_count"), F.asc("symbol")],
-                      F.col("symbol_limit"))
-    posts_b = recent.select("symbol", "content",
-                            F.col("recorded_time").alias("posted_at"),
-                            F.date_trunc("minute", "recorded_time").alias("recorded_time"))
-    ov_posts = (ov_min.join(posts_b, "recorded_time")
-                .where(F.col("posted_at") <= F.col("as_of")))
-    ov_posts = _salted_top(ov_posts, ["request_id", "recorded_time"],
-                           [F.desc("posted_at"), F.asc("symbol"), F.asc("content")],
-                           F.col("tweet_limit"))
-
-    # Trending: cover the range with stored buckets.
-    tr = req.where(F.col("endpoint") == "trending_symbols")
-    t_lo = _ceil(F.col("start_ts"), "minute")
-    t_hi = F.date_trunc("minute", F.col("end_ts")) + _step("minute")
-    tr_pieces = tr.select("request_id", "endpoint", F.inline(cover(t_lo, t_hi)))
-    tr_syms = (tr_pieces.join(trends, ["frequency", "recorded_time"])
-               .groupBy("request_id", "endpoint", "symbol")
-               .agg(F.sum("count").alias("tweet_count"),
-                    F.sum("sentiment").alias("sentiment")))
-    tr_syms = _ranked(tr_syms, [F.desc("tweet_count"), F.asc("symbol")], None)
-
-    # One symbol at one grain.
-    one = req.where(F.col("endpoint").isin("symbol_sentiment_series",
-                                           "price_vs_mentions")).select(
-        "request_id", "endpoint", display_symbol(F.col("path_symbol")).alias("symbol"),
-        "frequency")
-    series = (one.where(F.col("endpoint") == "symbol_sentiment_series")
-              .join(trends, ["symbol", "frequency"]))
-    counts = trends.select("symbol", "frequency", "recorded_time",
-                           F.col("count").alias("tweet_count"))
-    with_counts = candles.join(counts, ["symbol", "frequency", "recorded_time"], "left")
-    corr = (one.where(F.col("endpoint") == "price_vs_mentions")
-            .join(with_counts, ["symbol", "frequency"]))
-
-    return (_answer(ov_syms, part=F.lit("symbols"),
-                    color=sentiment_color(F.col("sentiment")))
-            .unionByName(_answer(ov_posts, part=F.lit("posts"),
-                                 recorded_time=F.col("posted_at")))
-            .unionByName(_answer(tr_syms, part=F.lit("symbols"),
-                                 color=sentiment_color(F.col("sentiment"))))
-            .unionByName(_answer(series, part=F.lit("series"),
-                                 tweet_count=F.col("count")))
-            .unionByName(_answer(corr, part=F.lit("candles"),
-                                 tweet_count=F.coalesce("tweet_count", F.lit(0)))))
+    windows = overviews.select("question", "endpoint", "limit", F.inline(_buckets("minute", lo, hi)))
+
+    lo, hi = _ceil(F.col("start_ts"), "minute"), F.date_trunc("minute", F.col("end_ts")) + _step("minute")
+    ranges = questions.where(kind == "trending_symbols").select(
+        "question", "endpoint", F.lit(NO_LIMIT).alias("limit"), F.inline(cover(lo, hi)))
+    symbols = _ranked_symbols(windows.unionByName(ranges), trends)
+
+    one = questions.select("question", "endpoint", "symbol", "frequency")
+    series = one.where(kind == "symbol_sentiment_series").join(trends, ["symbol", "frequency"])
+    counts = trends.select("symbol", "frequency", "recorded_time", F.col("count").alias("tweet_count"))
+    beside = candles.join(counts, ["symbol", "frequency", "recorded_time"], "left")
+    prices = one.where(kind == "price_vs_mentions").join(beside, ["symbol", "frequency"])
+
+    none = F.lit(None)
+    return (_answer(asked, part=F.lit("request"), symbol=none)
+            .unionByName(_answer(symbols, part=F.lit("symbols"), color=sentiment_color(F.col("sentiment"))))
+            .unionByName(_answer(_newest_posts(overviews, recent), part=F.lit("posts")))
+            .unionByName(_answer(series, part=F.lit("series"), tweet_count=F.col("count")))
+            .unionByName(_answer(prices, part=F.lit("candles"), tweet_count=F.coalesce("tweet_count", F.lit(0)))))

@@ -22,11 +22,12 @@ from tickpulse.operators.replay import replay
 from tickpulse.operators.audit import grain_totals
 from tickpulse.operators.recent import latest_per_key, newest_posts
 from tickpulse.plans import inputs
+from tickpulse.plans.refresh import refresh_tables
 from tickpulse.schemas import FEED_MESSAGE, RECENT_POST, TOPIC_RECORD
 from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable, create_tables
-from tickpulse.sources.topic import Topic, read_back, read_stream
+from tickpulse.sources.topic import Topic, last_offsets, read_back, read_stream
 from tickpulse.sources.watchlist import head, normalized_lines
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
@@ -198,7 +199,8 @@ def _copy_topic(spark: SparkSession, data_dir: str, name: str,
     use_utc(spark)
     work = fresh_folder(spark, f"{name}_source")
     topic = Topic("files", tables.table_path(data_dir, name) + "*", name=name)
-    stream = read_stream(spark, topic, starting=starting)
+    positions = last_offsets(spark, topic) if starting == "latest" else None
+    stream = read_stream(spark, topic, starting=starting, positions=positions)
     query = (stream.writeStream.format("parquet")
              .option("path", f"{work}/out")
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -212,9 +214,9 @@ def trade_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _copy_topic(spark, data_dir, "trade_records")
 
 
-def post_topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_topic_source(spark: SparkSession, data_dir: str, starting: str = "earliest") -> DataFrame:
     """The post topic read as a stream from a chosen starting position."""
-    return _copy_topic(spark, data_dir, "post_records")
+    return _copy_topic(spark, data_dir, "post_records", starting)
 
 
 # ---- candles ---------------------------------------------------------------
@@ -273,7 +275,7 @@ def recent_post_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent-post table (one post per symbol and time), written and read back."""
     table = KeyedTable(spark, fresh_folder(spark, "recent_posts"),
                        ("symbol", "recorded_time"), RECENT_POST)
-    table.upsert(inputs.recent_posts(spark, data_dir))
+    table.upsert(inputs.recent_posts(spark, data_dir), merge=latest_per_key)
     return table.read()
 
 
@@ -427,10 +429,10 @@ def rollup_grain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers of every valid logged dashboard request, as of its arrival."""
-    return replay(tables.api_requests(spark, data_dir),
-                  candle_ops.public(inputs.candles(spark, data_dir)),
-                  inputs.trends(spark, data_dir), inputs.recent_posts(spark, data_dir))
+    """Answers of every valid logged dashboard request, from freshly stored tables."""
+    stored = refresh_tables(spark, data_dir, fresh_folder(spark, "dashboard"))
+    return replay(tables.api_requests(spark, data_dir), candle_ops.public(stored["candles"].read()),
+                  stored["trends"].read(), stored["recent_posts"].read())
 
 
 def trailing_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:

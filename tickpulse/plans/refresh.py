@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tickpulse.operators import trends as trend_ops
+from tickpulse.operators.recent import latest_per_key
 from tickpulse.plans import inputs
 from tickpulse.sources.store import create_tables
 
@@ -17,9 +18,11 @@ def refresh_tables(spark: SparkSession, data_dir: str, root: str) -> dict:
     skips row groups.  Returns the ``KeyedTable`` handles.
     """
     stored = create_tables(spark, root)
-    recent = inputs.recent_posts(spark, data_dir)
+    posts = inputs.parsed_posts(spark, data_dir).persist()  # one scan for three tables
+    recent = latest_per_key(posts)
     stored["candles"].replace(inputs.candles(spark, data_dir))
-    stored["trends"].replace(inputs.trends(spark, data_dir))
+    stored["trends"].replace(trend_ops.trends(posts))
     stored["recent_posts"].replace(recent)
-    stored["trend_history"].replace(trend_ops.trends(recent))
+    stored["trend_history"].replace(trend_ops.trends(stored["recent_posts"].read()))
+    posts.unpersist()
     return stored

@@ -1,18 +1,18 @@
 """The trade archive: headed CSV files in UTC trade-date folders.
 
 Layout: ``root/year=Y/month=M/day=D/stamp=S/part-*.csv`` with unpadded
-numbers, where ``S`` is the epoch second at the end of the roll period
-(a UTC day by default, or an hour) in which the records reached the topic.  Every file starts with the header
-``Symbol,Price,Quantity,Trade time``.  Date and stamp are partition
-columns, so a day or a cursor filter prunes folders before any file is
-opened.
+numbers, where ``S`` is the epoch second in which the files were written, so
+stamps only grow.  Every file starts with the header
+``Symbol,Price,Quantity,Trade time``.  Date and stamp are partition columns, so
+a day or a cursor filter prunes folders before any file is opened.  Trades whose
+time has no calendar date lie in folders without one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,33 +21,29 @@ from tickpulse.schemas import ARCHIVE_CSV, ARCHIVE_PARTITIONS
 
 PARTITION_COLUMNS = ("year", "month", "day", "stamp")
 MAX_LINES_PER_FILE = 100_000
-DAY_SECONDS = 86_400
-HOUR_SECONDS = 3_600
 
+# A symbol may hold a line break.  Multi-line reads turn column pruning off, without which
+# Spark looks for the folder columns inside the files of a streaming sink.
+_READ_OPTIONS = {"header": True, "multiLine": True, "columnPruning": True, "mode": "FAILFAST"}
 _READ_SCHEMA = T.StructType(ARCHIVE_CSV.fields + ARCHIVE_PARTITIONS.fields)
 
 
-def roll_stamp(arrival, period: int = DAY_SECONDS):
-    """Epoch second ending the roll period that holds ``arrival``."""
-    return (F.floor(F.unix_seconds(arrival) / period) + 1) * period
+def archive_rows(trades: DataFrame, stamp: Column | None = None) -> DataFrame:
+    """Archive columns of decoded trades.
 
-
-def archive_rows(trades: DataFrame, period: int = DAY_SECONDS) -> DataFrame:
-    """Archive columns of decoded trades carrying their record ``timestamp``.
-
-    Files roll every ``period`` seconds of arrival time.
+    ``stamp`` is the epoch second that names the files, the time of writing
+    unless given.
     """
     trade_time = epoch_ms_to_time(F.col("trade_time_ms"))
-    return (trades.where(trade_time.isNotNull())
-            .select(F.col("symbol").alias("Symbol"),
-                    F.col("price").alias("Price"),
-                    F.col("quantity").alias("Quantity"),
-                    F.col("trade_time_ms").alias("Trade time"),
-                    F.year(trade_time).alias("year"),
-                    F.month(trade_time).alias("month"),
-                    F.dayofmonth(trade_time).alias("day"),
-                    roll_stamp(F.col("timestamp"), period).cast("long")
-                    .alias("stamp")))
+    stamp = F.unix_seconds(F.current_timestamp()) if stamp is None else stamp
+    return trades.select(F.col("symbol").alias("Symbol"),
+                         F.col("price").alias("Price"),
+                         F.col("quantity").alias("Quantity"),
+                         F.col("trade_time_ms").alias("Trade time"),
+                         F.year(trade_time).alias("year"),
+                         F.month(trade_time).alias("month"),
+                         F.dayofmonth(trade_time).alias("day"),
+                         stamp.cast("long").alias("stamp"))
 
 
 def write_archive(rows: DataFrame, root: str,
@@ -72,8 +68,7 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     read rather than being skipped.
     """
     raw = (spark.read.schema(_READ_SCHEMA)
-           .option("header", True)
-           .option("mode", "FAILFAST")
+           .options(**_READ_OPTIONS)
            .csv(root))
     return raw.select(F.col("Symbol").alias("symbol"),
                       F.col("Price").alias("price"),
@@ -86,7 +81,7 @@ def stream_archive(spark: SparkSession, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive files as a stream: each file is read once, in any folder."""
     reader = (spark.readStream.schema(_READ_SCHEMA)
-              .option("header", True).option("mode", "FAILFAST"))
+              .options(**_READ_OPTIONS))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(root)

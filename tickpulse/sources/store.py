@@ -9,6 +9,8 @@ per table is assumed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,16 @@ _LOG = T.StructType([
 ])
 
 
+def read_if_there(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame | None:
+    """The Parquet rows under ``paths``, or None if they do not exist yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class KeyedTable:
     """A table with a primary key, replaced one snapshot at a time.
 
@@ -47,9 +59,8 @@ class KeyedTable:
 
     def current(self):
         """Latest logged ``(version, path, covered)``, or None if empty."""
-        try:
-            log = self.spark.read.schema(_LOG).parquet(self._log_path)
-        except AnalysisException:
+        log = read_if_there(self.spark, _LOG, self._log_path)
+        if log is None:
             return None
         row = log.orderBy(F.desc("version")).limit(1).first()
         return None if row is None else (row["version"], row["path"], row["covered"])
@@ -65,7 +76,8 @@ class KeyedTable:
         """Write ``rows`` as the whole new table; returns its version."""
         head = self.current()
         version = 1 if head is None else head[0] + 1
-        path = f"{self.root}/snapshot-{version:010d}"
+        # A write that died before its log row left a folder that nobody reads.
+        path = f"{self.root}/snapshot-{version:010d}-{uuid.uuid4().hex}"
         order = [F.col(c) for c in self.sort_by]
         if self.newest_first:
             order.append(F.desc(self.newest_first))
@@ -78,12 +90,15 @@ class KeyedTable:
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return version
 
-    def upsert(self, rows: DataFrame) -> int:
+    def upsert(self, rows: DataFrame, merge=None) -> int:
         """Replace rows sharing a key with ``rows``, add the others.
 
-        Stored rows without a new counterpart stay.  Repeating the same
-        upsert gives the same table.
+        Stored rows without a new counterpart stay.  With ``merge``, stored and
+        new rows are folded by it instead.  Repeating the same upsert gives the
+        same table if ``merge`` does not add up.
         """
+        if merge is not None:
+            return self.replace(merge(self.read().unionByName(rows.select(*self.schema.fieldNames()))))
         kept = self.read().join(rows.select(*self.key), self.key, "left_anti")
         return self.replace(kept.unionByName(rows.select(*self.schema.fieldNames())))
 

@@ -31,14 +31,14 @@ class Topic:
 
 def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
                 max_per_trigger: int | None = None,
-                subscribed_at=None) -> DataFrame:
+                positions: dict[int, int] | None = None) -> DataFrame:
     """The topic as a stream of records.
 
     ``starting`` is ``earliest`` or ``latest``.  Kafka resolves ``latest``
     itself on the first start; a topic folder has no broker to ask, so the
-    caller passes the instant of subscription (``subscribed_at``, kept with
-    the checkpoint so that restarts agree) and records appended before it
-    are skipped.
+    caller passes the highest offset of each partition at subscription
+    (``last_offsets``, kept with the checkpoint so that restarts agree) and
+    records up to it are skipped, whatever their time.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -56,16 +56,24 @@ def read_stream(spark: SparkSession, topic: Topic, starting: str = "earliest",
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     records = reader.parquet(topic.location)
     if starting == "latest":
-        if subscribed_at is None:
-            raise ValueError("a topic folder read from 'latest' needs "
-                             "subscribed_at")
-        records = records.where(F.col("timestamp") >= F.lit(subscribed_at))
+        if positions is None:
+            raise ValueError("a topic folder read from 'latest' needs positions")
+        known = F.lit(False)
+        for partition, offset in positions.items():
+            known |= (F.col("partition") == partition) & (F.col("offset") <= offset)
+        records = records.where(~known)
     return records
 
 
-def write_records(records: DataFrame, topic: Topic, checkpoint: str):
+def last_offsets(spark: SparkSession, topic: Topic) -> dict[int, int]:
+    """The highest offset of each partition of a topic folder."""
+    records = spark.read.schema(TOPIC_RECORD).parquet(topic.location)
+    return dict(records.groupBy("partition").agg(F.max("offset")).collect())
+
+
+def write_records(records: DataFrame, topic: Topic, checkpoint: str, available_now: bool = True):
     """Publish ``records`` (``key``, ``value`` and optional extra columns)
-    to ``topic`` as a stream, processing what is available, then stop.
+    to ``topic`` as a stream; with ``available_now``, stop once caught up.
 
     Records are written without a key when ``key`` is null.  Extra columns
     are kept in a topic folder and dropped for Kafka.
@@ -78,8 +86,8 @@ def write_records(records: DataFrame, topic: Topic, checkpoint: str):
         writer = (records.withColumn("topic", F.lit(topic.name))
                   .writeStream.format("parquet")
                   .option("path", topic.location))
-    return (writer.option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_back(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -9,7 +9,10 @@ candles (with their merge order keys) are written under the batch id;
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.operators.candles import candles, merge_candles
@@ -52,10 +55,17 @@ def backfill_candles(spark: SparkSession, archive_root: str, table,
     Only folders dated ``start`` or later (and, with a ``cursor``, only
     files stamped after it) are opened; a malformed line fails the run
     instead of skipping its day.  ``table`` is a ``KeyedTable`` of
-    stored-form candles.  Returns the table's new contents and the next
-    cursor (the largest stamp read).
+    stored-form candles.  The next cursor, the largest stamp read, is stored
+    with the snapshot and used where none is given, so a repeated run adds
+    nothing twice.  Returns the table's contents and that cursor.
     """
+    head = table.current()
+    if cursor is None and head is not None:
+        cursor = head[2]
     lines = lines_after(lines_since(scan_archive(spark, archive_root), start), cursor)
+    # Files of the running second may still be joined by others with the same stamp.
+    lines = lines.where(F.col("stamp") < F.lit(int(time.time())))
     new_cursor = next_cursor(lines, cursor)
-    table.replace(merge_candles(table.read(), candles(lines, grains)))
+    if new_cursor != cursor:
+        table.replace(merge_candles(table.read(), candles(lines, grains)), covered=new_cursor)
     return table.read(), new_cursor

@@ -33,5 +33,6 @@ def published_records(feed: DataFrame, watch: DataFrame) -> DataFrame:
 
 
 def start_feed_ingest(feed: DataFrame, watch: DataFrame, topic: Topic,
-                      checkpoint: str) -> StreamingQuery:
-    return write_records(published_records(feed, watch), topic, checkpoint)
+                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the job; with ``available_now`` false it keeps running."""
+    return write_records(published_records(feed, watch), topic, checkpoint, available_now)
