@@ -142,6 +142,30 @@ def price_vs_mentions(candles: DataFrame, trends: DataFrame, symbol: str,
             .orderBy("recorded_time"))
 
 
+def mention_price_correlation(candles: DataFrame, trends: DataFrame) -> DataFrame:
+    """Per symbol and grain: how mentions go with volume and sentiment with price moves.
+
+    Pearson correlations over the candles, rounded to 6 decimals; buckets
+    without a post count as zero.  Null where one of the two values never
+    changes, so also for a single candle.
+    """
+    said = trends.select(*ROLLUP_KEY, "count", "sentiment")
+    rows = candles.join(said, list(ROLLUP_KEY), "left").select(
+        "symbol", "frequency", F.coalesce("count", F.lit(0)).alias("mentions"), "volume",
+        F.coalesce("sentiment", F.lit(0)).alias("sentiment"), (F.col("close") - F.col("open")).alias("move"))
+
+    def correlation(a: str, b: str) -> Column:
+        changes = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+        # ``corr`` itself fails on a value that never changes.
+        both = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when(changes, F.round(both, 6))
+
+    return rows.groupBy("symbol", "frequency").agg(
+        F.count(F.lit(1)).alias("candles"),
+        correlation("mentions", "volume").alias("volume_correlation"),
+        correlation("sentiment", "move").alias("price_correlation"))
+
+
 def daily_colors(trends: DataFrame) -> DataFrame:
     day = trends.where(F.col("frequency") == "day")
     return day.select("symbol", "recorded_time", "sentiment",

@@ -28,7 +28,7 @@ from tickpulse.session import fresh_folder, use_utc
 from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable, create_tables
 from tickpulse.sources.topic import Topic, last_offsets, read_back, read_stream
-from tickpulse.sources.watchlist import head, normalized_lines
+from tickpulse.sources.watchlist import coverage, head, normalized_lines
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
 from tickpulse.streaming.trade_archive import start_trade_archive
@@ -394,6 +394,17 @@ def candle_mention_join(spark: SparkSession, data_dir: str) -> DataFrame:
                                     inputs.trends(spark, data_dir))
 
 
+def mention_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly mentions go with volume, and sentiment with price moves, per symbol and grain."""
+    return dashboard.mention_price_correlation(inputs.candles(spark, data_dir), inputs.trends(spark, data_dir))
+
+
+def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which listed symbols bring no trades or posts, and which unlisted ones do."""
+    t = trades.with_trade_time(inputs.decoded_trades(spark, data_dir))
+    return coverage(inputs.symbols(spark, data_dir), t, inputs.parsed_posts(spark, data_dir))
+
+
 def _post_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.post_totals(inputs.parsed_posts(spark, data_dir))
 

@@ -310,6 +310,26 @@ SELECT recorded_time, open, high, low, close, volume, tweet_count,
        (SELECT max(high) * 2 FROM series) AS domain_max
 FROM series ORDER BY recorded_time"""
 
+MENTION_PRICE_CORRELATION = _with(DECODED_TRADES_CTE, CANDLES_CTE, PARSED_POSTS_CTE, TRENDS_CTE) + """
+SELECT symbol, frequency, count(*) AS candles,
+       CASE WHEN min(n) < max(n) AND min(volume) < max(volume)
+            THEN round(corr(n, volume), 6) END AS volume_correlation,
+       CASE WHEN min(s) < max(s) AND min(move) < max(move)
+            THEN round(corr(s, move), 6) END AS price_correlation
+FROM (SELECT c.symbol, c.frequency, volume, close - open AS move,
+             coalesce(t.count, 0) AS n, coalesce(t.sentiment, 0) AS s
+      FROM candles c LEFT JOIN trends t USING (symbol, frequency, recorded_time))
+GROUP BY symbol, frequency"""
+
+WATCHLIST_COVERAGE = f"""
+SELECT symbol, position, coalesce(trade_count, 0) AS trade_count,
+       coalesce(post_count, 0) AS post_count, last_trade, last_post
+FROM (SELECT symbol, min(position) AS position FROM ({_with(SYMBOLS_CTE)} SELECT * FROM symbols) GROUP BY symbol)
+FULL JOIN (SELECT symbol, count(*) AS trade_count, max(trade_time) AS last_trade
+           FROM ({_with(DECODED_TRADES_CTE)} SELECT * FROM timed) GROUP BY symbol) USING (symbol)
+FULL JOIN (SELECT symbol, count(*) AS post_count, max(recorded_time) AS last_post
+           FROM ({_with(PARSED_POSTS_CTE)} SELECT * FROM parsed) GROUP BY symbol) USING (symbol)"""
+
 ROLLUP_GRAIN_TOTALS = _with(DECODED_TRADES_CTE, CANDLES_CTE, PARSED_POSTS_CTE,
                             TRENDS_CTE) + """,
 v AS (SELECT symbol, frequency, sum(volume) AS total_volume FROM candles GROUP BY ALL),
@@ -459,6 +479,8 @@ def reference_sql() -> dict[str, str]:
         "candle_mention_join": CANDLE_MENTION_JOIN,
         "price_vs_mentions": PRICE_VS_MENTIONS,
         "candle_chart_series": CANDLE_CHART_SERIES,
+        "mention_price_correlation": MENTION_PRICE_CORRELATION,
+        "watchlist_coverage": WATCHLIST_COVERAGE,
         "rollup_grain_totals": ROLLUP_GRAIN_TOTALS,
         "symbol_normalize": SYMBOL_NORMALIZE,
         "symbol_list_scan": SYMBOL_LIST_SCAN,
