@@ -16,6 +16,7 @@ def with_odd_rows(spark, docs):
                                  (7_001, "", None, "web", 0), (7_002, "twice", "en", "web", 5),
                                  (7_002, "twice", "en", "web", 5)], DOCUMENTS)
     both = docs.unionByName(odd)
-    for name in ("size", "found", "key", "score", "n_words", "document", "block", "target", "label"):
+    for name in ("size", "found", "key", "score", "n_words", "document", "block", "target", "label", "other", "print",
+                 "line", "lines", "spans", "n_hit", "time"):
         both = both.selectExpr("*", f"'extra' as {name}")
     return both

@@ -181,8 +181,8 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """The documents without those near one with a smaller id; rows without an id stay."""
-    others = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("other"))
-    return docs.join(others, F.col("doc_id") == F.col("other"), "left_anti")
+    others = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
