@@ -260,3 +260,26 @@ def test_latest_position_reads_late_posts_appended_after_it(spark, scratch):
     assert copied() == [2]
     land(recs.where("offset = 3"), topic.location)
     assert copied() == [2, 3]
+
+
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", ROLLUP_KEY, TREND, partition_by=("frequency",))
+    rows = [("A", grain, dt.datetime(2024, month, 1), 1, 0) for grain in ("day", "hour") for month in (1, 2, 3)]
+    table.replace(spark.createDataFrame(rows, TREND))
+    before = table.current()[1]
+    table.upsert(spark.createDataFrame([("A", "day", dt.datetime(2024, 2, 1), 9, 0), ("B", "day", dt.datetime(2024, 2, 2), 1, 0)], TREND))
+    after = table.current()[1]
+    assert len(before) == len(after) == 6
+    assert [path.partition("/")[2] for path in set(before) - set(after)] == ["frequency=day/month=202402"]
+    assert table.read().count() == 7 and table.read().where("count = 9").count() == 1
+
+
+def test_feed_trades_count_once_in_exchange_order(spark):
+    from tickpulse.operators.feed import exchange_trades
+    # Made-up messages: trade 9 arrives twice and 10 follows it within one millisecond at a lower price.
+    message = lambda t, price: ('{"e":"trade","E":1,"s":"ab","t":%s,"p":"%s","q":"1","b":1,"a":1,"T":1710460800000,"m":true,"M":true}'
+                                % (t, price))
+    payloads = [message(9, 7), message('"10"', 5), message(9, 8), message("9.5", 1), message("true", 1), message('"x"', 1)]
+    feed = spark.createDataFrame(list(enumerate(payloads)), "msg_id long, payload string")
+    day, = public(candles(exchange_trades(feed), ("day",), then_by=("trade_id",))).collect()
+    assert (day.symbol, day.open, day.high, day.low, day.close, day.volume) == ("AB", 7.0, 7.0, 5.0, 5.0, 2.0)

@@ -41,11 +41,15 @@ def _finish(agg: DataFrame) -> DataFrame:
         F.col("_last.ms").alias("close_ms"))
 
 
-def trade_candles(trades: DataFrame, grain: str) -> DataFrame:
-    """Stored-form candles of one grain straight from decoded trades."""
+def trade_candles(trades: DataFrame, grain: str, then_by=()) -> DataFrame:
+    """Stored-form candles of one grain straight from decoded trades.
+
+    ``then_by`` names columns that order trades of one millisecond before their
+    price does, such as the exchange's trade id.
+    """
     check_grain(grain)
     ts = epoch_ms_to_time(F.col("trade_time_ms"))
-    order = F.struct(F.col("trade_time_ms").alias("ms"),
+    order = F.struct(F.col("trade_time_ms").alias("ms"), *then_by,
                      F.col("price").alias("price"))
     t = (trades.where(ts.isNotNull())
          .select("symbol", F.lit(grain).alias("frequency"),
@@ -88,7 +92,7 @@ def regrain_candles(finer: DataFrame, grains) -> DataFrame:
     return merge_candles(fanned)
 
 
-def candles(trades: DataFrame, grains=GRAINS) -> DataFrame:
+def candles(trades: DataFrame, grains=GRAINS, then_by=()) -> DataFrame:
     """Stored-form candles of decoded trades at each of ``grains``, stacked.
 
     Buckets of different grains that start together stay separate rows.
@@ -98,8 +102,8 @@ def candles(trades: DataFrame, grains=GRAINS) -> DataFrame:
     """
     grains = tuple(check_grain(g) for g in grains)
     if len(grains) == 1:
-        return trade_candles(trades, grains[0])
-    return regrain_candles(trade_candles(trades, "minute"), grains)
+        return trade_candles(trades, grains[0], then_by)
+    return regrain_candles(trade_candles(trades, "minute", then_by), grains)
 
 
 def public(stored: DataFrame) -> DataFrame:

@@ -231,6 +231,16 @@ def ohlcv_all_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_ops.public(inputs.candles(spark, data_dir))
 
 
+def feed_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole trade path: exchange messages of listed symbols to stored candles, each trade once."""
+    use_utc(spark)
+    traded = trades.on_watchlist(feed.exchange_trades(tables.feed_messages(spark, data_dir)),
+                                 inputs.symbols(spark, data_dir))
+    table = create_tables(spark, fresh_folder(spark, "feed_to_candles"))["candles"]
+    table.upsert(candle_ops.candles(traded, then_by=("trade_id",)))
+    return candle_ops.public(table.read())
+
+
 def price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart price range per candle series: twice its lowest low and highest high."""
     return candle_ops.price_domain(inputs.candles(spark, data_dir))

@@ -100,11 +100,11 @@ parsed AS (
 scored AS (SELECT *, {SCORE} AS score FROM parsed)"""
 
 
-def _candles_of(source: str, grains=GRAINS) -> str:
+def _candles_of(source: str, grains=GRAINS, order="trade_time_ms, price") -> str:
     parts = [f"""
     SELECT symbol, '{g}' AS frequency, date_trunc('{g}', trade_time) AS recorded_time,
-           first(price ORDER BY trade_time_ms, price) AS open, max(price) AS high,
-           min(price) AS low, last(price ORDER BY trade_time_ms, price) AS close,
+           first(price ORDER BY {order}) AS open, max(price) AS high,
+           min(price) AS low, last(price ORDER BY {order}) AS close,
            sum(quantity) AS volume
     FROM {source} WHERE trade_time IS NOT NULL GROUP BY ALL""" for g in grains]
     return " UNION ALL ".join(parts)
@@ -376,6 +376,19 @@ TRADE_FEED_INGEST = _with(FEED_TRADES_CTE, SYMBOLS_CTE) + """
 SELECT msg_id, encode(concat_ws(',', symbol, p, q, t)) AS value
 FROM projected WHERE symbol IN (SELECT symbol FROM symbols WHERE position <= 5)"""
 
+FEED_TO_CANDLES = _with(FEED_TRADES_CTE, SYMBOLS_CTE, """numbered AS (
+    SELECT projected.*, try_cast(json_extract_string(payload, '$.t') AS HUGEINT) AS id
+    FROM projected JOIN keyed USING (msg_id)
+    WHERE regexp_full_match(json_extract_string(payload, '$.t'), '[+-]?[0-9]+')),
+once AS (
+    SELECT symbol, id, arg_min(price, msg_id) AS price, arg_min(quantity, msg_id) AS quantity,
+           arg_min(trade_time_ms, msg_id) AS trade_time_ms
+    FROM numbered SEMI JOIN symbols USING (symbol) GROUP BY ALL),
+dated AS (
+    SELECT *, epoch_ms(trade_time_ms) AS trade_time FROM once
+    WHERE trade_time_ms >= -62135596800000 AND trade_time_ms < 253402300800000)""",
+    f"candles AS ({_candles_of('dated', order='trade_time_ms, id')})") + "SELECT * FROM candles"
+
 TRADE_TOPIC_SINK = _with(FEED_TRADES_CTE, SYMBOLS_CTE) + """
 SELECT NULL::BLOB AS key, encode(concat_ws(',', symbol, p, q, t)) AS value
 FROM projected WHERE symbol IN (SELECT symbol FROM symbols WHERE position <= 5)"""
@@ -454,6 +467,7 @@ def reference_sql() -> dict[str, str]:
         "stream_trade_archive": ARCHIVED_TRADES,
         "ohlcv_candles": OHLCV_CANDLES,
         "ohlcv_all_grains": OHLCV_ALL_GRAINS,
+        "feed_to_candles": FEED_TO_CANDLES,
         "price_domain": PRICE_DOMAIN,
         "candle_geometry": CANDLE_GEOMETRY,
         "post_envelope": POST_ENVELOPE,

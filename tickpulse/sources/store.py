@@ -1,10 +1,11 @@
-"""Keyed tables kept as immutable Parquet snapshots.
-
-Each write lands a complete new snapshot folder and then appends one row
-naming it to the table's ``_versions`` log.  Readers open the snapshot of
-the highest logged version, so they see the old table or the new one,
-never a mix, and a write never overwrites a path it reads.  One writer
-per table is assumed.
+"""Keyed tables kept as immutable Parquet folders.
+
+Rows lie in slices: one folder for each month, within each grain where the table
+has grains.  A write lands the slices it changes in new folders and then appends
+one row naming all folders of the table to its ``_versions`` log.  Readers open
+the folders of the highest logged version, so they see the old table or the new
+one, never a mix, and a write never overwrites a path it reads.  One writer per
+table is assumed.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from tickpulse.schemas import RECENT_POST, ROLLUP_KEY, STORED_CANDLE, TREND
 
 _LOG = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("path", T.StringType()),
-    # Last input batch folded into the snapshot, for compacted stream output.
+    T.StructField("slices", T.ArrayType(T.StringType())),
+    # Last input batch or file stamp folded into the table.
     T.StructField("covered", T.LongType()),
 ])
 
@@ -37,77 +38,95 @@ def read_if_there(spark: SparkSession, schema: T.StructType, *paths: str) -> Dat
 
 
 class KeyedTable:
-    """A table with a primary key, replaced one snapshot at a time.
+    """A table with a primary key, of which a write replaces only the slices it touches.
 
-    ``partition_by`` lays snapshots out by column (for example the grain),
-    and rows are sorted by symbol and newest time within each file.
+    ``partition_by`` lays slices out by column (for example the grain) before
+    the month of ``time``; all these columns belong to the key.  Rows are sorted
+    by symbol and newest time within each file.
     """
 
     def __init__(self, spark: SparkSession, root: str, key, schema: T.StructType,
-                 partition_by=(), sort_by=("symbol",), newest_first="recorded_time"):
+                 partition_by=(), time="recorded_time"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.schema = schema
         self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
-        self.newest_first = newest_first
+        self.time = time
 
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_versions"
 
     def current(self):
-        """Latest logged ``(version, path, covered)``, or None if empty."""
+        """Latest logged ``(version, slices, covered)``, or None if empty."""
         log = read_if_there(self.spark, _LOG, self._log_path)
         if log is None:
             return None
         row = log.orderBy(F.desc("version")).limit(1).first()
-        return None if row is None else (row["version"], row["path"], row["covered"])
+        return None if row is None else (row["version"], row["slices"], row["covered"])
 
-    def read(self) -> DataFrame:
-        head = self.current()
-        if head is None:
+    def _open(self, slices) -> DataFrame:
+        if not slices:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.parquet(head[1])
+        df = (self.spark.read.schema(self.schema).option("basePath", self.root)
+              .parquet(*(f"{self.root}/{name}" for name in slices)))
         return df.select(*self.schema.fieldNames())
 
-    def replace(self, rows: DataFrame, covered: int | None = None) -> int:
-        """Write ``rows`` as the whole new table; returns its version."""
+    def read(self) -> DataFrame:
         head = self.current()
-        version = 1 if head is None else head[0] + 1
+        return self._open(head and head[1])
+
+    def _land(self, rows: DataFrame) -> list[str]:
+        """Write rows to a new folder; returns the slices in it, as paths below the root."""
         # A write that died before its log row left a folder that nobody reads.
-        path = f"{self.root}/snapshot-{version:010d}-{uuid.uuid4().hex}"
-        order = [F.col(c) for c in self.sort_by]
-        if self.newest_first:
-            order.append(F.desc(self.newest_first))
-        writer = (rows.select(*self.schema.fieldNames())
-                  .sortWithinPartitions(*order).write.mode("errorifexists"))
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(path)
-        entry = self.spark.createDataFrame([(version, path, covered)], _LOG)
+        folder = f"{self.root}/write=w{uuid.uuid4().hex}"
+        columns = [*self.partition_by, "month"]
+        (rows.select(*self.schema.fieldNames(), F.date_format(self.time, "yyyyMM").alias("month"))
+         .hint("rebalance", *map(F.col, columns))  # few files for each slice, large slices in several tasks
+         .sortWithinPartitions(*columns, "symbol", F.desc(self.time))
+         .write.partitionBy(*columns).parquet(folder))
+        below = F.regexp_extract("_metadata.file_path", "(write=w.*)/", 1)
+        return [row[0] for row in self.spark.read.schema(self.schema).parquet(folder).select(below).distinct().collect()]
+
+    def _log(self, head, slices, covered) -> int:
+        version = 1 if head is None else head[0] + 1
+        entry = self.spark.createDataFrame([(version, sorted(slices), covered)], _LOG)
         entry.coalesce(1).write.mode("append").parquet(self._log_path)
         return version
 
-    def upsert(self, rows: DataFrame, merge=None) -> int:
-        """Replace rows sharing a key with ``rows``, add the others.
+    def replace(self, rows: DataFrame, covered: int | None = None) -> int:
+        """Write ``rows`` as the whole new table; returns its version."""
+        head = self.current()
+        return self._log(head, self._land(rows), covered)
+
+    def upsert(self, rows: DataFrame, merge=None, covered: int | None = None) -> int:
+        """Replace rows sharing a key with ``rows``, one for each key, and add the others.
 
         Stored rows without a new counterpart stay.  With ``merge``, stored and
         new rows are folded by it instead.  Repeating the same upsert gives the
-        same table if ``merge`` does not add up.
+        same table if ``merge`` does not add up.  Only slices that ``rows`` fall
+        into are read and written again.
         """
-        if merge is not None:
-            return self.replace(merge(self.read().unionByName(rows.select(*self.schema.fieldNames()))))
-        kept = self.read().join(rows.select(*self.key), self.key, "left_anti")
-        return self.replace(kept.unionByName(rows.select(*self.schema.fieldNames())))
+        head = self.current()
+        slice_of = lambda path: path.partition("/")[2]
+        landed = self._land(rows)
+        touched = set(map(slice_of, landed))
+        stored = head[1] if head else []
+        kept = [path for path in stored if slice_of(path) not in touched]
+        changed = [path for path in stored if slice_of(path) in touched]
+        if changed:
+            old, new = self._open(changed), self._open(landed)
+            landed = self._land(merge(old.unionByName(new)) if merge else
+                                old.join(new.select(*self.key), self.key, "left_anti").unionByName(new))
+        return self._log(head, kept + landed, covered if covered is not None or head is None else head[2])
 
 
 def create_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:
     """The keyed tables of the application under ``root``.
 
     Candles and trends are keyed by (symbol, frequency, recorded_time) and
-    laid out by grain; recent posts are keyed by (symbol, recorded_time).
+    laid out by grain and month; recent posts are keyed by (symbol, recorded_time).
     Every file is sorted by symbol and newest time first.
     """
     root = root.rstrip("/")

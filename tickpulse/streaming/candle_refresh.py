@@ -56,7 +56,7 @@ def backfill_candles(spark: SparkSession, archive_root: str, table,
     files stamped after it) are opened; a malformed line fails the run
     instead of skipping its day.  ``table`` is a ``KeyedTable`` of
     stored-form candles.  The next cursor, the largest stamp read, is stored
-    with the snapshot and used where none is given, so a repeated run adds
+    with the table and used where none is given, so a repeated run adds
     nothing twice.  Returns the table's contents and that cursor.
     """
     head = table.current()
@@ -67,5 +67,5 @@ def backfill_candles(spark: SparkSession, archive_root: str, table,
     lines = lines.where(F.col("stamp") < F.lit(int(time.time())))
     new_cursor = next_cursor(lines, cursor)
     if new_cursor != cursor:
-        table.replace(merge_candles(table.read(), candles(lines, grains)), covered=new_cursor)
+        table.upsert(candles(lines, grains), merge=merge_candles, covered=new_cursor)
     return table.read(), new_cursor
