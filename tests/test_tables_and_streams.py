@@ -283,3 +283,25 @@ def test_feed_trades_count_once_in_exchange_order(spark):
     feed = spark.createDataFrame(list(enumerate(payloads)), "msg_id long, payload string")
     day, = public(candles(exchange_trades(feed), ("day",), then_by=("trade_id",))).collect()
     assert (day.symbol, day.open, day.high, day.low, day.close, day.volume) == ("AB", 7.0, 7.0, 5.0, 5.0, 2.0)
+
+
+def test_refreshes_in_turns_equal_one_refresh(spark, scratch):
+    from tickpulse.streaming.dashboard_refresh import refresh_dashboard, stored_rows
+    # Made-up records, some of them unreadable on purpose.
+    trades = records(spark, [f"A,{i},1,{1710460800000 + 70_000 * i}" for i in range(6)] + ["A,x,1,1", None])
+    posts = records(spark, post_values(6) + ["no quotes", "{}"])
+
+    def refreshed(root, cuts):
+        for low, high in zip(cuts, cuts[1:]):
+            for name, rows in (("trades", trades), ("posts", posts)):
+                if high > low:
+                    land(rows.where(f"offset >= {low} and offset < {high}"), f"{root}/in/{name}")
+            streams = [spark.readStream.schema(TOPIC_RECORD).parquet(f"{root}/in/{name}") for name in ("trades", "posts")]
+            stored = refresh_dashboard(*streams, f"{root}/tables")
+        return [sorted(map(str, table.read().collect())) for table in stored.values()], \
+            {(r[0], r[1]): r[2] for r in stored_rows(spark, stored).collect()}
+
+    whole, turns = refreshed(f"{scratch}/whole", (0, 8)), refreshed(f"{scratch}/turns", (0, 5, 8, 8))
+    assert whole == turns
+    assert whole[1]["trade_quarantine", "all"] == whole[1]["post_quarantine", "all"] == 2
+    assert whole[1]["candles", "minute"] == 6 and whole[1]["candles", "year"] == 1 and len(whole[1]) == 15

@@ -29,6 +29,7 @@ from tickpulse.sources import archive, tables
 from tickpulse.sources.store import KeyedTable, create_tables
 from tickpulse.sources.topic import Topic, last_offsets, read_back, read_stream
 from tickpulse.sources.watchlist import coverage, head, normalized_lines
+from tickpulse.streaming.dashboard_refresh import refresh_dashboard, stored_rows
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
 from tickpulse.streaming.trade_archive import start_trade_archive
@@ -456,6 +457,13 @@ def dashboard_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
                   stored["trends"].read(), stored["recent_posts"].read())
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled job: update every stored dashboard table from both topics and report what is stored."""
+    use_utc(spark)
+    streams = [tables.stream_table(spark, data_dir, name, TOPIC_RECORD) for name in ("trade_records", "post_records")]
+    return stored_rows(spark, refresh_dashboard(*streams, fresh_folder(spark, "dashboard_refresh")))
+
+
 def trailing_window_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute trend rows of the overview window: buckets starting at or after
     30 minutes before the newest post."""

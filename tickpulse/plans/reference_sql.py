@@ -453,6 +453,22 @@ SELECT * FROM trends WHERE frequency = 'day'
   AND symbol = (SELECT symbol FROM symbols WHERE position = 1)"""
 
 
+_STORED = {
+    "candles": (OHLCV_ALL_GRAINS, "frequency", "recorded_time"),
+    "trends": (MENTION_SENTIMENT_ALL_GRAINS, "frequency", "recorded_time"),
+    "recent_posts": (RECENT_POSTS, "'all'", "recorded_time"),
+    "trade_quarantine": (TRADE_RECORD_QUARANTINE, "'all'", '"timestamp"'),
+    "post_quarantine": (POST_RECORD_QUARANTINE, "'all'", '"timestamp"'),
+}
+_LISTED = ", ".join(f"('{name}', '{grain}')" for name, (_, grained, _) in _STORED.items()
+                    for grain in (GRAINS if grained == "frequency" else ("all",)))
+DASHBOARD_REFRESH = "WITH stored AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {grain} AS frequency, {time} AS t FROM ({sql})"
+    for name, (sql, grain, time) in _STORED.items()) + f""")
+SELECT table_name, frequency, count(t) AS row_count, min(t) AS first_time, max(t) AS last_time
+FROM (VALUES {_LISTED}) listed(table_name, frequency) LEFT JOIN stored USING (table_name, frequency) GROUP BY ALL"""
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name."""
     return {
@@ -512,5 +528,6 @@ def reference_sql() -> dict[str, str]:
         "trailing_window_filter": TRAILING_WINDOW_FILTER,
         "time_range_filter": TIME_RANGE_FILTER,
         "symbol_grain_filter": SYMBOL_GRAIN_FILTER,
+        "dashboard_refresh": DASHBOARD_REFRESH,
         "rollup_table_scan": MENTION_SENTIMENT_ALL_GRAINS,
     }

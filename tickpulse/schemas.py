@@ -69,3 +69,5 @@ RECENT_POST = T.StructType([
     T.StructField("recorded_time", T.TimestampType()),
     T.StructField("content", T.StringType()),
 ])
+
+REJECTED_RECORD = T.StructType([TOPIC_RECORD[name] for name in ("partition", "offset", "value", "timestamp")])
