@@ -305,3 +305,20 @@ def test_refreshes_in_turns_equal_one_refresh(spark, scratch):
     assert whole == turns
     assert whole[1]["trade_quarantine", "all"] == whole[1]["post_quarantine", "all"] == 2
     assert whole[1]["candles", "minute"] == 6 and whole[1]["candles", "year"] == 1 and len(whole[1]) == 15
+
+
+def test_merged_archive_files_hold_the_same_lines(spark, scratch):
+    # Made-up records; the last has no calendar date.
+    recs = records(spark, [f"A,{i},1,{1710460800000 + 86_400_000 * (i % 2)}" for i in range(12)] + ["B,1,1,900000000000000000"])
+    for stamp in (10, 20, 30, 40):
+        rows = decode_trades(recs, keep=("offset",)).where(f"offset % 4 = {stamp // 10 - 1}")
+        archive.write_archive(archive.archive_rows(rows, F.lit(stamp)), f"{scratch}/a")
+    lines = lambda: archive.scan_archive(spark, f"{scratch}/a")
+    plain = lambda rows: sorted(map(str, rows.drop("stamp").collect()))
+    before, later = plain(lines()), {cut: plain(archive.lines_after(lines(), cut)) for cut in (30, 35, 40)}
+    for upto in (20, 20, 30, 40):
+        archive.merge_small_files(spark, f"{scratch}/a", upto, max_lines=5)
+        assert plain(lines()) == before
+        assert all(plain(archive.lines_after(lines(), cut)) == rows for cut, rows in later.items() if cut >= upto)
+    files = lines().select("year", "day", "stamp").distinct().collect()
+    assert len(files) == 3  # one stamp for each folder

@@ -11,6 +11,7 @@ time has no calendar date lie in folders without one.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from tickpulse.functions.timefn import epoch_ms_to_time
 from tickpulse.schemas import ARCHIVE_CSV, ARCHIVE_PARTITIONS
+from tickpulse.sources.store import read_if_there
 
 PARTITION_COLUMNS = ("year", "month", "day", "stamp")
 MAX_LINES_PER_FILE = 100_000
@@ -25,6 +27,8 @@ MAX_LINES_PER_FILE = 100_000
 # A symbol may hold a line break.  Multi-line reads turn column pruning off, without which
 # Spark looks for the folder columns inside the files of a streaming sink.
 _READ_OPTIONS = {"header": True, "multiLine": True, "columnPruning": True, "mode": "FAILFAST"}
+# Each merge of small files: the folder of the merged files and the last stamp in it.
+_MERGE = T.StructType([T.StructField("folder", T.StringType()), T.StructField("upto", T.LongType())])
 _READ_SCHEMA = T.StructType(ARCHIVE_CSV.fields + ARCHIVE_PARTITIONS.fields)
 
 
@@ -61,15 +65,27 @@ def write_archive(rows: DataFrame, root: str,
      .csv(root))
 
 
+def _merged(spark: SparkSession, root: str):
+    """The last merge as ``(folder, upto)``, or None."""
+    log = read_if_there(spark, _MERGE, f"{root}/_merged/log")
+    return None if log is None else log.orderBy(F.desc("upto")).first()
+
+
+def _read_files(spark: SparkSession, root: str, read) -> DataFrame:
+    """``read(path)`` of all files that make up the archive: the merged ones and those stamped later."""
+    merge = _merged(spark, root)
+    if merge is None:
+        return read(root)
+    return read(f"{root}/_merged/{merge['folder']}").unionByName(lines_after(read(root), merge["upto"]))
+
+
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """All archive lines with typed columns and their folder values.
 
     The schema is fixed (no inference pass); a malformed line fails the
     read rather than being skipped.
     """
-    raw = (spark.read.schema(_READ_SCHEMA)
-           .options(**_READ_OPTIONS)
-           .csv(root))
+    raw = _read_files(spark, root, spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).csv)
     return raw.select(F.col("Symbol").alias("symbol"),
                       F.col("Price").alias("price"),
                       F.col("Quantity").alias("quantity"),
@@ -77,6 +93,34 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
                       *PARTITION_COLUMNS)
 
 
+def merge_small_files(spark: SparkSession, root: str, upto: int,
+                      max_lines: int = MAX_LINES_PER_FILE) -> None:
+    """Merge the files stamped up to ``upto``, folder by folder, into few large ones.
+
+    Merged lines carry the largest stamp among them, so a cursor from ``upto`` on
+    finds the same lines as before.  They are written beside the archive, and one
+    log row puts them in place of the small files: readers see either, and a
+    merge that dies before it changes nothing.  The small files are no longer
+    opened but stay on disk.  No more files may arrive with such a stamp.
+    """
+    root, merge = root.rstrip("/"), _merged(spark, root.rstrip("/"))
+    if merge is not None and merge["upto"] >= upto:
+        return
+    old = F.col("stamp") <= upto
+    folders = [F.col(name).cast("int").alias(name) for name in PARTITION_COLUMNS[:3]]
+    # Reading files as wholes without their content only lists them.
+    listed = _read_files(spark, root, spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load)
+    last = listed.where(old).groupBy(*folders).agg(F.max("stamp").alias("last")).alias("f")
+    lines = scan_archive(spark, root).where(old).alias("l")
+    same = F.lit(True)
+    for name in PARTITION_COLUMNS[:3]:
+        same &= F.col(f"l.{name}").eqNullSafe(F.col(f"f.{name}"))
+    folder = f"files-{uuid.uuid4().hex}"
+    write_archive(archive_rows(lines.join(last, same), F.col("last")), f"{root}/_merged/{folder}", max_lines)
+    entry = spark.createDataFrame([(folder, upto)], _MERGE)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/_merged/log")
+
+
 def stream_archive(spark: SparkSession, root: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Archive files as a stream: each file is read once, in any folder."""
