@@ -93,6 +93,14 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
                       *PARTITION_COLUMNS)
 
 
+def archive_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Date and stamp of each archive file, from the file list alone."""
+    # Files read as wholes, but without their content, are only listed.
+    read = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load
+    return _read_files(spark, root, read).select(
+        *(F.col(field.name).cast(field.dataType).alias(field.name) for field in ARCHIVE_PARTITIONS))
+
+
 def merge_small_files(spark: SparkSession, root: str, upto: int,
                       max_lines: int = MAX_LINES_PER_FILE) -> None:
     """Merge the files stamped up to ``upto``, folder by folder, into few large ones.
@@ -107,10 +115,8 @@ def merge_small_files(spark: SparkSession, root: str, upto: int,
     if merge is not None and merge["upto"] >= upto:
         return
     old = F.col("stamp") <= upto
-    folders = [F.col(name).cast("int").alias(name) for name in PARTITION_COLUMNS[:3]]
-    # Reading files as wholes without their content only lists them.
-    listed = _read_files(spark, root, spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load)
-    last = listed.where(old).groupBy(*folders).agg(F.max("stamp").alias("last")).alias("f")
+    last = (archive_folders(spark, root).where(old).groupBy(*PARTITION_COLUMNS[:3])
+            .agg(F.max("stamp").alias("last")).alias("f"))
     lines = scan_archive(spark, root).where(old).alias("l")
     same = F.lit(True)
     for name in PARTITION_COLUMNS[:3]:
@@ -159,7 +165,7 @@ def lines_after(archive: DataFrame, cursor: int | None) -> DataFrame:
     return archive.where(F.col("stamp") > F.lit(int(cursor)))
 
 
-def next_cursor(lines: DataFrame, cursor: int | None = None) -> int | None:
-    """Largest file stamp among ``lines``, the cursor for the next run."""
-    top = lines.agg(F.max("stamp").alias("stamp")).first()["stamp"]
+def next_cursor(folders: DataFrame, cursor: int | None = None) -> int | None:
+    """Largest stamp among the folders read, the cursor for the next run."""
+    top = folders.agg(F.max("stamp").alias("stamp")).first()["stamp"]
     return cursor if top is None else int(top)

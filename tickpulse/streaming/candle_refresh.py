@@ -17,8 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.operators.candles import candles, merge_candles
 from tickpulse.schemas import GRAINS, STORED_CANDLE
-from tickpulse.sources.archive import (lines_after, lines_since, next_cursor,
-                                       scan_archive, stream_archive)
+from tickpulse.sources.archive import (archive_folders, lines_after, lines_since,
+                                       next_cursor, scan_archive, stream_archive)
 from tickpulse.schemas import ROLLUP_KEY
 from tickpulse.streaming.batches import BatchedTable
 
@@ -62,10 +62,13 @@ def backfill_candles(spark: SparkSession, archive_root: str, table,
     head = table.current()
     if cursor is None and head is not None:
         cursor = head[2]
-    lines = lines_after(lines_since(scan_archive(spark, archive_root), start), cursor)
-    # Files of the running second may still be joined by others with the same stamp.
-    lines = lines.where(F.col("stamp") < F.lit(int(time.time())))
-    new_cursor = next_cursor(lines, cursor)
+    now = int(time.time())
+
+    def unseen(files: DataFrame) -> DataFrame:
+        # Files of the running second may still be joined by others with the same stamp.
+        return lines_after(lines_since(files, start), cursor).where(F.col("stamp") < now)
+
+    new_cursor = next_cursor(unseen(archive_folders(spark, archive_root)), cursor)
     if new_cursor != cursor:
-        table.upsert(candles(lines, grains), merge=merge_candles, covered=new_cursor)
+        table.upsert(candles(unseen(scan_archive(spark, archive_root)), grains), merge=merge_candles, covered=new_cursor)
     return table.read(), new_cursor
