@@ -58,6 +58,23 @@ def test_no_link_is_missed_at_any_distance(spark):
         assert groups_of([(r["a"], r["b"]) for r in rows], signed) == groups_of(near, signed)
 
 
+def test_crowded_anchors_are_split_without_losing_links(spark):
+    """A large family of fingerprints around one value, far more than are compared in one go."""
+    chance = random.Random(8)
+    centre = chance.getrandbits(64)
+    values = {centre ^ sum(1 << bit for bit in chance.sample(range(64), flips)) for flips in (2, 4, 6) for _ in range(250)}
+    signed = [int(np.uint64(v).astype(np.int64)) for v in values]
+    prints = spark.createDataFrame([(v,) for v in signed], "print long")
+    near = [(a, b) for i, a in enumerate(signed) for b in signed[i + 1:] if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3]
+    found = simhash.near_links(prints, crowd=40).collect()
+    assert groups_of([(r["a"], r["b"]) for r in found], signed) == groups_of(near, signed)
+
+    visits = prints.select("print").mapInArrow(simhash._spread(3), "part int, anchor long, home boolean, print long")
+    largest = lambda rows, *keys: rows.groupBy(*keys).count().agg({"count": "max"}).first()[0]
+    assert largest(visits, "part", "anchor") > 160
+    assert largest(simhash.in_pairs(visits, 40), "part", "anchor", "pair") < 80
+
+
 def test_components_of_chains_and_stars(spark):
     chance = random.Random(6)
     links = [(i, i + 1) for i in range(0, 70)] + [(100, i) for i in range(101, 160)] + [(200, 200), (300, 299)]

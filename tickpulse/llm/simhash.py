@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from tickpulse.llm.components import component_roots
 from tickpulse.llm.texts import per_text, table
+from tickpulse.session import fresh_folder
 
 SHINGLE = 3
 DISTANCE = 3
 SEED = 42
 #: Shingles counted at a time, which bounds the memory of very long texts.
 PIECE = 50_000
+#: Fingerprints compared with each other in one go; an anchor with more is compared in pairs of blocks.
+CROWD = 20_000
 
 
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
@@ -127,22 +130,23 @@ def _tree(groups: np.ndarray, home: np.ndarray, prints: np.ndarray, distance: in
 
 
 def _compare(distance: int):
-    """A function that links near fingerprints at each anchor; rows arrive sorted by anchor."""
-    def links(part, anchor, home, prints):
-        groups = np.cumsum(np.r_[False, (part[1:] != part[:-1]) | (anchor[1:] != anchor[:-1])])
+    """A function that links near fingerprints at each anchor; rows arrive sorted by part, anchor and pair."""
+    def links(*columns):
+        *keys, home, prints = columns
+        groups = np.cumsum(np.r_[False, np.any([key[1:] != key[:-1] for key in keys], axis=0)])
         root = _tree(groups, home, prints, distance)
         joined = root != np.arange(len(root))
         return pa.RecordBatch.from_arrays([pa.array(prints[joined]), pa.array(prints[root[joined]])], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []  # rows of the last anchor, which may go on in the next batch
+        held: list[list[np.ndarray]] = []  # rows of the last group, which may go on in the next batch
         for batch in batches:
             rows = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
             if not len(rows[0]):
                 continue
-            last = (rows[0] == rows[0][-1]) & (rows[1] == rows[1][-1])
-            start = int(last.argmax())
-            goes_on = held and (held[0][0][0], held[0][1][0]) == (rows[0][-1], rows[1][-1])
+            keys = rows[:3]
+            start = int(np.all([key == key[-1] for key in keys], axis=0).argmax())
+            goes_on = held and all(old[0] == key[-1] for old, key in zip(held[0], keys))
             if not goes_on:
                 yield links(*map(np.concatenate, zip(*held, [column[:start] for column in rows])))
                 held = []
@@ -153,13 +157,33 @@ def _compare(distance: int):
     return compare
 
 
-def near_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+def in_pairs(visits: DataFrame, crowd: int) -> DataFrame:
+    """``visits`` with a ``pair`` number, so that no part, anchor and pair has many more than ``crowd`` rows.
+
+    A crowded anchor's fingerprints fall into blocks of half that size.  Each
+    block meets each other block in a pair of its own, so any two fingerprints
+    still meet and the work of one anchor spreads over many tasks.
+    """
+    folder = fresh_folder(visits.sparkSession, "crowded-anchors")
+    (visits.groupBy("part", "anchor").count().where(F.col("count") > crowd)
+     .select("part", "anchor", F.ceil(2 * F.col("count") / crowd).cast("int").alias("blocks")).write.parquet(folder))
+    crowded = visits.sparkSession.read.parquet(folder)  # a written table has a known size, which decides the join
+    block = F.pmod(F.xxhash64("print"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.least(block, other) * F.col("blocks").cast("long") + F.greatest(block, other))
+    return (visits.join(crowded, ["part", "anchor"], "left")
+            .select("part", "anchor", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"),
+                    "home", "print"))
+
+
+def near_links(prints: DataFrame, distance: int = DISTANCE, crowd: int = CROWD) -> DataFrame:
     """``a, b``: links that join all distinct fingerprints (column ``print``) within ``distance`` bits.
 
-    Within an anchor only a tree of links is returned, never all pairs.
+    Within an anchor only trees of links are returned, never all pairs.
     """
-    return (prints.select("print").mapInArrow(_spread(distance), "part int, anchor long, home boolean, print long")
-            .repartition("part", "anchor").sortWithinPartitions("part", "anchor")
+    visits = prints.select("print").mapInArrow(_spread(distance), "part int, anchor long, home boolean, print long")
+    group = ["part", "anchor", "pair"]
+    return (in_pairs(visits, crowd).repartition(*group).sortWithinPartitions(*group)
             .mapInArrow(_compare(distance), "a long, b long"))
 
 
