@@ -7,8 +7,8 @@ from tickpulse.llm import passages
 from tickpulse.llm.texts import table
 
 
-def expected(texts, length):
-    """Spans to remove and bytes left, by counting every string of ``length`` bytes."""
+def repeated_bytes(texts, length):
+    """Places of the bytes to remove from each text, by counting every string of ``length`` bytes."""
     raw = {doc: (text or "").encode() for doc, text in texts.items()}
     seen = Counter(hash(text[i:i + length]) for text in raw.values() for i in range(len(text) - length + 1))
     result = {}
@@ -17,9 +17,17 @@ def expected(texts, length):
         for i in range(len(text) - length + 1):
             if seen[hash(text[i:i + length])] > 1:
                 gone[i:i + length] = b"\1" * length
-        spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
-        kept = bytes(b for b, g in zip(text, gone) if not g)
-        result[doc] = (len(text), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        result[doc] = {i for i, g in enumerate(gone) if g}
+    return result
+
+
+def expected(texts, length):
+    """Sizes, removed bytes, removed spans and a digest of what is left of each text."""
+    result = {}
+    for doc, gone in repeated_bytes(texts, length).items():
+        text = (texts[doc] or "").encode()
+        kept = bytes(b for i, b in enumerate(text) if i not in gone)
+        result[doc] = (len(text), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest())
     return result
 
 
@@ -30,7 +38,8 @@ def test_removed_bytes_match_a_full_count(spark, data_root):
     assert got == expected(texts, 400)
 
 
-def test_edits_overlaps_and_runs_of_one_letter(spark, monkeypatch, tmp_path):
+def edited_copies():
+    """Made-up texts: parts of one base text with an edit each, and some odd ones."""
     chance = random.Random(9)
     word = lambda: "".join(chance.choice("abcdé ") for _ in range(chance.randrange(1, 9)))
     base = " ".join(word() for _ in range(800))
@@ -40,6 +49,11 @@ def test_edits_overlaps_and_runs_of_one_letter(spark, monkeypatch, tmp_path):
         part = base[start:start + chance.randrange(300, 900)]
         at = chance.randrange(len(part))
         texts.append(word() + part[:at] + chance.choice(["", "#", "é"]) + part[at:] + word())
+    return texts
+
+
+def test_edits_overlaps_and_runs_of_one_letter(spark, monkeypatch, tmp_path):
+    texts = edited_copies()
     docs = documents(spark, texts)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     for piece in (1 << 19, 150):
@@ -48,6 +62,21 @@ def test_edits_overlaps_and_runs_of_one_letter(spark, monkeypatch, tmp_path):
         assert got == expected(dict(enumerate(texts)), 400)
 
 
+def test_crowded_anchors_give_the_same_spans(spark):
+    texts = dict(enumerate(edited_copies()))
+    docs = documents(spark, list(texts.values()))
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch_rows)
+    spark.conf.set(batch_rows, "2")
+    try:
+        found = {crowd: passages.repeated_spans(docs, crowd=crowd).collect() for crowd in (1, 6)}
+    finally:
+        spark.conf.set(batch_rows, usual)
+    for rows in found.values():
+        removed = {row["doc_id"]: {at for s in row["spans"] for at in range(s["start"], s["end"])} for row in rows}
+        assert removed == {doc: at for doc, at in repeated_bytes(texts, 400).items() if at}
+
+
 def test_odd_rows(spark):
     docs = with_odd_rows(spark, documents(spark, ["one passage " * 50] * 2))
     left = {r["doc_id"]: r["left"]["kept"] for r in passages.without_repeats(docs).collect()}

@@ -7,6 +7,9 @@ text, and sorted column by column from the right: each round inserts one
 symbol of every text, which updates the order of all rows (a Burrows-Wheeler
 step) and the common prefix of neighbours.  A string is repeated where a
 neighbour shares its 400 bytes.  Columns lie in a file that each round reads on.
+
+An anchor inside a passage that a large part of the corpus holds would have too
+many texts for one task.  Their strings are counted by hash instead, each alone.
 """
 
 from __future__ import annotations
@@ -28,18 +31,21 @@ GRAM = 32
 #: Bytes hashed at a time, which bounds the memory of very long texts; places within fit in 20 bits.
 PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
+#: Texts laid out at a time; the strings of an anchor with more are counted by hash.
+CROWD = 100_000
 
 _RUNS = "array<struct<gram:long, content:long, before:int, windows:int, starts:array<int>>>"
 
 
-def _gram_hashes(symbols: np.ndarray) -> np.ndarray:
-    """Hash of the ``GRAM`` bytes from each place on, by joining ever longer neighbours."""
+def _string_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from each place on, by joining ever longer neighbours."""
     hashes, width = symbols.astype(np.uint64) + np.uint64(1), 1
-    while width < GRAM:
-        hashes = hashes[:-width] * np.uint64(0x9E3779B97F4A7C15) + hashes[width:]
+    while width < length:
+        step = min(width, length - width)  # the last two may overlap
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15) + hashes[step:]
         hashes ^= hashes >> np.uint64(29)
         hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        width *= 2
+        width += step
     return hashes
 
 
@@ -64,7 +70,7 @@ def anchored_runs(text: bytes, length: int = LENGTH) -> list[tuple]:
     runs: dict[int, tuple] = {}
     for at in range(0, len(text) - length + 1, PIECE):
         part = text[at:at + PIECE + length - 1]
-        hashes = _gram_hashes(np.frombuffer(part, np.uint8))
+        hashes = _string_hashes(np.frombuffer(part, np.uint8), GRAM)
         keys = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64)  # the leftmost of equal grams
         anchors = (_least_from(keys, length - GRAM + 1) & _PLACE).astype(np.int64)
         starts = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
@@ -131,34 +137,60 @@ def repeated_strings(columns: Iterator[tuple[int, np.ndarray]], groups: np.ndarr
     return changes
 
 
-def _compare(length: int):
+def _compare(length: int, crowd: int):
     """A function that finds the repeated strings of texts sorted by gram, for Spark's ``mapInArrow``."""
     left = length - GRAM
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, held = ColumnFile(left, left + length), []
-        for batch in batches:
-            texts = batch.column(3).to_pylist()
-            gram, content, before = (batch.column(i).to_numpy() for i in range(3))
-            file.add(texts, before)
-            held.append((gram, content, before, np.fromiter(map(len, texts), np.int64, len(texts))))
-        if not held:
-            return
-        gram, content, before, sizes = map(np.concatenate, zip(*held))
+    def repeats(texts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        file, sizes = ColumnFile(left, left + length), []
+        for batch in texts:
+            pieces = batch.column(3).to_pylist()
+            file.add(pieces, batch.column(2).to_numpy())
+            sizes.append(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        gram, content, before = (np.concatenate([batch.column(i).to_numpy() for batch in texts]) for i in range(3))
         groups = np.cumsum(np.r_[False, gram[1:] != gram[:-1]])
-        changes = repeated_strings(file.columns(), groups, before, sizes, length)
+        changes = repeated_strings(file.columns(), groups, before, np.concatenate(sizes), length)
         rows = np.concatenate([rows for rows, _ in changes])
         places = np.repeat([place for _, place in changes], [len(rows) for rows, _ in changes])
         by_row = np.argsort(rows, kind="stable").reshape(-1, 2)  # each start of repeats, from the right, with its end
         row, last, first = rows[by_row[:, 0]], places[by_row[:, 0]], places[by_row[:, 1]] + 1
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(gram[row]), pa.array(content[row]), pa.array((first + before[row]).astype(np.int32)),
              pa.array((last + before[row]).astype(np.int32))], ["gram", "content", "first", "last"])
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in filter(len, batches):
+            grams = batch.column(0).to_numpy()
+            start = int((grams == grams[-1]).argmax())  # the last gram may go on in the next batch
+            goes_on = start == 0 and held and held[-1].column(0)[-1].as_py() == grams[0]
+            if sum(map(len, held)) + start >= crowd and not goes_on:
+                yield repeats([*held, batch.slice(0, start)])
+                held, batch = [], batch.slice(start)
+            held.append(batch)
+        if held:
+            yield repeats(held)
+
     return compare
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def counted_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """``gram, content, first, last``: the strings that more than one of ``pieces`` holds, as runs.
+
+    Strings that many pieces share are summed before they are shuffled.
+    """
+    def hashes(piece: bytes) -> list[int]:
+        return _string_hashes(np.frombuffer(piece, np.uint8), length).view(np.int64).tolist()
+
+    strings = pieces.select("gram", "content", F.posexplode(per_text(hashes, "array<long>")(F.col("piece"))).alias("at", "string"))
+    repeated = strings.groupBy("string").count().where("count > 1").select("string")
+    places = (strings.join(repeated, "string").groupBy("gram", "content")
+              .agg(F.sort_array(F.collect_list("at")).alias("at")))  # no more than a run has strings
+    edge = lambda step: F.array_except("at", F.transform("at", lambda at: at + step))
+    return places.select("gram", "content", F.inline(F.arrays_zip(edge(1).alias("first"), edge(-1).alias("last"))))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """``doc_id, spans``: the bytes of each document covered by strings found elsewhere too.
 
     ``docs`` has ``doc_id``, never null, and ``text``.  Equal runs of strings are
@@ -167,19 +199,25 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     runs = docs.select("doc_id", F.inline(per_text(lambda text: anchored_runs(text, length), _RUNS)(F.col("text"))))
     times = F.sum(F.size("starts"))
-    grams = (runs.groupBy("gram").agg(times.alias("times"), (F.min("content") < F.max("content")).alias("differ"))
-             .where("times > 1").select("gram", "differ"))
+    grams = (runs.groupBy("gram").agg(times.alias("times"), (F.min("content") < F.max("content")).alias("differ"),
+                                      (F.count("*") > crowd).alias("crowded"))
+             .where("times > 1").select("gram", "differ", "crowded"))
     shared = runs.join(grams, "gram").checkpoint()
-    distinct = shared.groupBy("gram", "content", "differ").agg(times.alias("times"), F.min(F.struct(
+    distinct = shared.groupBy("gram", "content", "differ", "crowded").agg(times.alias("times"), F.min(F.struct(
         "doc_id", F.col("starts")[0].alias("start"), "before", "windows")).alias("sample"))
     whole = distinct.where("times > 1").select(
         "gram", "content", F.lit(0).alias("first"), (F.col("sample.windows") - 1).alias("last"))
     piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + length - 1)
-    pieces = (distinct.where("differ").select("gram", "content", "sample.*").join(docs, "doc_id")
-              .select("gram", "content", "before", piece.alias("piece"))
-              .where(F.xxhash64("piece") == F.col("content")))  # an id may be there twice, with other text
-    parts = (pieces.repartition("gram").sortWithinPartitions("gram")
-             .mapInArrow(_compare(length), "gram long, content long, first int, last int"))
+
+    def pieces(which: str) -> DataFrame:
+        return (distinct.where("differ").where(which).select("gram", "content", "sample.*").join(docs, "doc_id")
+                .select("gram", "content", "before", piece.alias("piece"))
+                .where(F.xxhash64("piece") == F.col("content")))  # an id may be there twice, with other text
+
+    parts = (pieces("not crowded").repartition("gram").sortWithinPartitions("gram")
+             .mapInArrow(_compare(length, crowd), "gram long, content long, first int, last int"))
+    if not shared.where("differ and crowded").isEmpty():
+        parts = parts.unionAll(counted_strings(pieces("crowded"), length))
     start = F.explode("starts")
     return (shared.join(whole.unionAll(parts), ["gram", "content"])
             .select("doc_id", "first", "last", start.alias("start"))
