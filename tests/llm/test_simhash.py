@@ -95,5 +95,18 @@ def test_one_of_each_group_stays(spark):
     docs = with_odd_rows(spark, documents(spark, ["some words that are said twice"] * 3 + [None, "", "else entirely"]))
     left = simhash.one_of_each(docs)
     assert left.columns == docs.columns
-    assert sorted(r["doc_id"] for r in left.collect() if r["doc_id"] is not None) == [0, 3, 5, 7_002, 7_002]
+    assert sorted(r["doc_id"] for r in left.collect() if r["doc_id"] is not None) == [0, 3, 5, 7_002]
+    assert left.where("doc_id is null").count() == 0
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_copies_without_an_own_id(spark):
+    # Made-up texts; the last two share an id but not a text.
+    rows = [(None, "copies that nobody numbered")] * 4 + [(None, "Copies that nobody NUMBERED")]
+    rows += [(None, "one of these has a number"), (9, "one of these has a number"), (9, "one of these has a number")]
+    rows += [(4, "first text under this number"), (4, "quite another story")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    left = [(r["doc_id"], r["text"].lower()) for r in simhash.one_of_each(docs).collect()]
+    assert sorted(left, key=str) == sorted({
+        (None, "copies that nobody numbered"), (9, "one of these has a number"),
+        (4, "first text under this number"), (4, "quite another story")}, key=str)

@@ -204,9 +204,22 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
 
 
 def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """The documents without those near one with a smaller id; rows without an id stay."""
-    others = near_duplicates(docs, shingle, distance).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
+    """One document of each group of near duplicates: that with the smallest id, null ids last.
+
+    Rows are told apart by id and text, so that copies without an id or with the
+    same one have an order too.  Rows equal in both are one document.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    marked = (near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, distance)
+              .groupBy("doc_id", "component_id").count().where("doc_id <> component_id or count > 1")
+              .select(F.col("doc_id").alias("key"), F.expr("doc_id = component_id").alias("repeated")))
+    folder = fresh_folder(docs.sparkSession, "near-duplicates")
+    marked.write.partitionBy("repeated").parquet(folder)
+    marked = docs.sparkSession.read.schema(marked.schema).parquet(folder)
+    # Only repeated rows are grouped, so that most whole texts are never sorted for it.
+    rows = docs.select(key.alias("key"), F.struct("*").alias("document"))
+    repeated = rows.join(marked.where("repeated"), "key", "left_semi").groupBy("key").agg(F.first("document").alias("document"))
+    return rows.join(marked, "key", "left_anti").unionAll(repeated).select("document.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
