@@ -83,6 +83,20 @@ def test_benchmark_windows_match_a_plain_search(spark, tmp_path):
     assert plain(whole) == plain(parts)
 
 
+def test_passages_are_cut_from_texts(spark):
+    passage = " ".join(f"w{i}" for i in range(15))
+    benchmark = spark.createDataFrame([(1, passage), (2, "short item")], "item_id long, text string")
+    filler = "äh, Other words! " * 200
+    texts = [f"{filler}<{passage.upper()}>\n{filler}", f"{filler}short item.", "A short, item é", None, filler]
+    docs = with_odd_rows(spark, documents(spark, texts))
+    left = decontamination.without_passages(docs, benchmark)
+    assert left.columns == docs.columns and left.count() == docs.count()
+    got = {r["doc_id"]: (r["text"], r["n_chars"]) for r in left.collect()}
+    # A long passage always goes, a short one only where passages cover much of the text.
+    wanted = [f"{filler}<>\n{filler}", texts[1], "A  é", None, filler]
+    assert [got[i] for i in range(5)] == [(text, len(text or "")) for text in wanted]
+
+
 def test_mix_meets_its_targets(spark, data_root):
     rows = source_mix.source_mix(spark, f"{data_root}/sf0.1").collect()
     again = source_mix.source_mix(spark, f"{data_root}/sf0.1").collect()

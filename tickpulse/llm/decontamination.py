@@ -8,11 +8,13 @@ that some item contains.
 from __future__ import annotations
 
 import math
+import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.texts import folded_words, per_text, table
+from tickpulse.llm.texts import fold, folded_words, per_text, table
 
 WINDOW = 13
 COVERAGE = 0.05
@@ -182,6 +184,38 @@ def decontaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVE
     return benchmark_hits(packed, benchmark).where(~contaminated(coverage)).select("document.*")
 
 
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without the words of their spans; what stands around the spans stays."""
+    rows = []
+    for text, cuts in zip(texts.cast(pa.binary()), spans):
+        text, kept, at = text.as_py(), [], 0
+        places = [word.span() for word in re.finditer(rb"[^ ]+", fold(text))]
+        for cut in cuts.as_py():
+            kept.append(text[at:places[cut["start"]][0]])
+            at = places[cut["end"] - 1][1]
+        rows.append(b"".join([*kept, text[at:]]).decode(errors="replace"))
+    return pa.array(rows, pa.string())
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
+    """All documents, with benchmark passages cut from their texts and ``n_chars``, where there is one, brought up to date.
+
+    A passage of at least ``words`` words always goes; shorter ones go where
+    passages cover the text to ``coverage`` or more.
+    """
+    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    long_ones = F.filter("found.spans", lambda span: span["end"] - span["start"] >= words)
+    cuts = F.when(contaminated(coverage), F.col("found.spans")).otherwise(long_ones)
+    found = benchmark_hits(packed, benchmark).select("document", "text", cuts.alias("cuts"))
+    text = F.when(F.size("cuts") > 0, F.arrow_udf(_cut, "string")(F.coalesce("text", F.lit("")), "cuts")).otherwise(F.col("text"))
+    left = found.select("document", (F.size("cuts") > 0).alias("changed"), text.alias("left"))
+    new = {"text": F.col("left"),
+           "n_chars": F.when(F.col("changed"), F.length("left")).otherwise(F.col("document.n_chars"))
+           if "n_chars" in docs.columns else None}
+    return left.select(*(new[name].cast(docs.schema[name].dataType).alias(name) if name in new
+                         else F.col(f"document.`{name}`") for name in docs.columns))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far benchmark items cover each document, and which items they are."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
