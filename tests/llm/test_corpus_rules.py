@@ -1,6 +1,8 @@
+import gc
 import hashlib
 import random
 import re
+import weakref
 
 from tests.llm.frames import documents, with_odd_rows
 from tickpulse.llm import decontamination, license_scan, quality_rules, source_mix
@@ -83,6 +85,22 @@ def test_benchmark_windows_match_a_plain_search(spark, tmp_path):
     assert plain(whole) == plain(parts)
 
 
+def test_one_part_of_the_benchmark_is_held_at_a_time(spark, monkeypatch):
+    alive, before, build = weakref.WeakSet(), [], decontamination.SuffixAutomaton.__init__
+
+    def counted(self, *args):
+        gc.collect()
+        before.append(len(alive))
+        alive.add(self)
+        build(self, *args)
+
+    monkeypatch.setattr(decontamination.SuffixAutomaton, "__init__", counted)
+    benchmark = spark.createDataFrame([(i, f"item {i} has words") for i in range(20)], "item_id long, text string")
+    found = decontamination.benchmark_hits(documents(spark, ["see item 7 has words"]), benchmark, automaton_words=20)
+    assert found.first()["found"]["items"] == ["7"]
+    assert len(before) == 4 and not any(before)
+
+
 def test_passages_are_cut_from_texts(spark):
     passage = " ".join(f"w{i}" for i in range(15))
     benchmark = spark.createDataFrame([(1, passage), (2, "short item")], "item_id long, text string")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.llm.texts import fold, folded_words, per_text, table
+from tickpulse.session import fresh_folder
 
 WINDOW = 13
 COVERAGE = 0.05
@@ -121,27 +122,28 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                    automaton_words: int = AUTOMATON_WORDS) -> DataFrame:
     """Rows of ``docs`` with ``found``: the word count, hit word spans and ids of the items found.
 
-    Test items are read in blocks of about ``automaton_words`` words, one
-    automaton at a time, so any number of items fits.  Null texts have no words;
-    an item without an id still hits but is not listed.
+    Test items are read in blocks of about ``automaton_words`` words.  Each
+    block's hits are written before the next block is read, so one automaton is
+    held at a time and any number of items fits.  Null texts have no words; an
+    item without an id still hits but is not listed.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("id"), "text")
     n_words = items.agg(F.sum(F.size(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0]
     blocks = math.ceil((n_words or 1) / automaton_words)
-    found = []
-    for block in range(blocks):
+
+    def hits(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toLocalIterator()
         automaton = SuffixAutomaton([(row["id"], folded_words((row["text"] or "").encode())) for row in rows], window)
-        found.append(_finder(automaton)(F.col("text")))
+        return _finder(automaton)(F.col("text")).alias("found")
+
     if blocks == 1:
-        return docs.withColumn("found", found[0])
+        return docs.withColumn("found", hits(0))
     # Equal rows have equal hits, so the blocks' results meet by the row's id and text.
     key = F.struct("doc_id", F.xxhash64("text"), F.length("text"))
-    parts = [docs.select(key.alias("key"), column.alias("found")).distinct() for column in found]
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionAll(part)
-    merged = every.groupBy("key").agg(F.struct(
+    folder = fresh_folder(docs.sparkSession, "benchmark-hits")
+    for block in range(blocks):
+        docs.select(key.alias("key"), hits(block)).distinct().write.mode("append").parquet(folder)
+    merged = docs.sparkSession.read.parquet(folder).groupBy("key").agg(F.struct(
         F.max("found.n_words").alias("n_words"),
         _merged(F.flatten(F.collect_list("found.spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("found.items"))).alias("items")).alias("found")).alias("m")
