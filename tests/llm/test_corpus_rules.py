@@ -131,6 +131,19 @@ def test_mix_meets_its_targets(spark, data_root):
     assert abs(sum(target for _, target in by_source) - 1.5 * total) < 1
 
 
+def test_mix_is_in_order_of_virtual_time(spark):
+    joins_small_partitions = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joins_small_partitions, "false")
+    docs = documents(spark, ["some words " * (1 + i % 7) for i in range(300)], sources=["a", "b", "b"] * 100)
+    sized = docs.select("doc_id", "source", word_count().alias("size"))
+    times = {r["doc_id"]: r["times"] for r in source_mix.fair_mix(sized).collect()}
+    wanted = [i for _, i in sorted((time, i) for i, taken in times.items() for time in taken)]
+    try:
+        assert [r["doc_id"] for r in source_mix.mixed_documents(docs).collect()] == wanted
+    finally:
+        spark.conf.unset(joins_small_partitions)
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 500), ("d", 0)], "source string, size long")
     got = {r["source"]: r["target"] for r in source_mix.source_targets(sizes).collect()}

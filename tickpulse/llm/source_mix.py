@@ -129,15 +129,14 @@ def fair_mix(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: float
 
 
 def mixed_documents(docs: DataFrame, **shares) -> DataFrame:
-    """The documents of the mix, one row per copy taken.
+    """The documents of the mix, one row per copy taken, in order of virtual time.
 
-    Each output partition holds a random share of every source, sorted by
-    virtual time, so every file is itself a mix at the target weights and whole
-    texts are shuffled once.
+    Every stretch of the order, and so every file, is itself a mix at the target
+    weights.
     """
     rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("document"))
     return (fair_mix(rows, **shares).select("document", F.explode("times").alias("time"))
-            .sortWithinPartitions("time").select("document.*"))
+            .orderBy("time").select("document.*"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
