@@ -36,6 +36,13 @@ def test_language_on_held_out_documents(spark, data_root):
     assert share_right(found, spark, data, ("lang_pred", "lang"), "documents") > 0.98
 
 
+def test_language_samples_come_from_anywhere_in_a_text(spark):
+    opening = "same opening " * 10
+    docs = documents(spark, [opening + f"own{chr(97 + i)} " * 300 for i in range(20)])
+    sample = language.language_samples(docs, characters=len(opening))["en"].split()
+    assert sample.count(b"opening") < 50 and len({word for word in sample if word.startswith(b"own")}) > 15
+
+
 def test_marginals_match_all_labelings():
     field = toxicity.ToxicityField(["bad", "worse"])
     field.weights, field.moves = np.array([-2.0, 1.5, 3.0]), np.array([[0.3, -1.0], [-0.5, 0.8]])

@@ -8,13 +8,13 @@ explains it best.  A narrow margin means no language stands out.
 from __future__ import annotations
 
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickpulse.llm.texts import folded_words, held_fold, per_text, table
 
-#: Sample text per language: so many documents at most, so many characters of each.
+#: Sample text per language: so many documents at most, so many characters from anywhere in each.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 600
 #: Texts are compressed in blocks of so many bytes, so that the dictionary counts throughout a long text.
@@ -34,7 +34,7 @@ def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     """
     first = Window.partitionBy("lang").orderBy("order", "text")
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "lang", F.substring("text", 1, characters).alias("text"), F.xxhash64("text").alias("order"))
+        "lang", excerpt(characters).alias("text"), F.xxhash64("text").alias("order"))
     rows = (known.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= documents)
             .groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text")).collect())
     common = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
@@ -42,6 +42,13 @@ def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
             for row in sorted(rows, key=lambda row: (-common[row["lang"]], row["lang"]))}
 
 
+def excerpt(characters: int) -> Column:
+    """So many characters from a place anywhere in ``text``, chosen by the text's hash."""
+    places = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64(F.lit("place"), "text"), places) + 1
+    return F.col("text").substr(start.cast("int"), F.lit(characters))
+
+
 def letters(text: bytes) -> bytes:
     """Lower-case words with single spaces, so that case and symbols say nothing about the language."""
     return b" ".join(folded_words(text.decode(errors="replace").lower().encode()))
