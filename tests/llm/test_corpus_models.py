@@ -43,6 +43,12 @@ def test_language_samples_come_from_anywhere_in_a_text(spark):
     assert sample.count(b"opening") < 50 and len({word for word in sample if word.startswith(b"own")}) > 15
 
 
+def test_language_samples_count_copies_once(spark):
+    docs = documents(spark, ["copied"] * 50 + [f"text{i}" for i in range(9)])
+    assert sorted(language.language_samples(docs, documents=10)["en"].split()) == sorted(
+        [b"copied", *(b"text%d" % i for i in range(9))])
+
+
 def test_marginals_match_all_labelings():
     field = toxicity.ToxicityField(["bad", "worse"])
     field.weights, field.moves = np.array([-2.0, 1.5, 3.0]), np.array([[0.3, -1.0], [-0.5, 0.8]])

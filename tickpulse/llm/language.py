@@ -27,15 +27,18 @@ UNKNOWN = "und"
 
 def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                      characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
-    """Sample text for each language, from documents picked by a hash of their text.
+    """Sample text for each language, from different texts picked by their hash.
 
-    Ranking keeps only each language's first ``documents`` rows before any
-    shuffle, however many documents a language has.
+    Copies of a text count once.  Only hashes are ranked; the texts picked are
+    then read again.
     """
-    first = Window.partitionBy("lang").orderBy("order", "text")
+    first = Window.partitionBy("lang").orderBy("order")
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "lang", excerpt(characters).alias("text"), F.xxhash64("text").alias("order"))
-    rows = (known.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= documents)
+        "lang", "text", F.xxhash64("text").alias("order"))
+    picked = (known.select("lang", "order").distinct()
+              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= documents).drop("rank"))
+    rows = (known.join(F.broadcast(picked), ["lang", "order"])
+            .groupBy("lang", "order").agg(F.min(excerpt(characters)).alias("text"))
             .groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text")).collect())
     common = {row["lang"]: row["count"] for row in docs.groupBy("lang").count().collect()}
     return {row["lang"]: letters(row["text"].encode())
