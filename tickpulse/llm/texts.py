@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import DataType
 _WORD_BYTES = frozenset(b"0123456789abcdefghijklmnopqrstuvwxyz") | frozenset(range(0x80, 0x100))
 _FOLD = bytes(b if b in _WORD_BYTES else 0x20 for b in bytes(range(256)).lower())
 
+_SPACE = re.compile(rb"\s")
+
 
 def fold(text: bytes) -> bytes:
     """A-Z lower-cased; every other ASCII character that is no digit is a space. Places stay the same."""
@@ -24,6 +27,19 @@ def folded_words(text: bytes) -> list[bytes]:
     return fold(text).split()
 
 
+def pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """The text in pieces of about ``size`` bytes, cut at white space, so that no word is broken.
+
+    The words of a very long text need never be held all at once.
+    """
+    start = 0
+    while start < len(text):
+        cut = _SPACE.search(text, start + size)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 def per_text(compute: Callable[[bytes], object], returns: str):
     """A column function applying ``compute`` to each whole text; a null text counts as empty.
 
