@@ -20,14 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.texts import pieces, table
+from tickpulse.llm.texts import pieces, run_hashes, table
 
 SHINGLE = 5
 #: One shingle hash in so many is kept.
 SCALE = 8
 #: Hashes have 48 bits, which are eight characters of a printed fingerprint.
 BITS = 48
-_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+_UNUSED = np.uint64(64 - BITS)
 
 
 def _retained(hashes: np.ndarray) -> np.ndarray:
@@ -36,15 +36,6 @@ def _retained(hashes: np.ndarray) -> np.ndarray:
     return distinct[:max(1, np.searchsorted(distinct, np.uint64((1 << BITS) // SCALE)))]
 
 
-def _shingle_hashes(words: np.ndarray, shingle: int) -> np.ndarray:
-    """Hashes of all runs of ``shingle`` word hashes."""
-    runs = np.zeros(max(0, len(words) - shingle + 1), np.uint64)
-    for place in range(shingle):
-        runs = runs * _STEP + words[place:place + len(runs)]
-    runs = (runs ^ (runs >> np.uint64(32))) * _MIX
-    return (runs ^ (runs >> np.uint64(32))) >> np.uint64(64 - BITS)
-
-
 def fingerprint(text: bytes, shingle: int = SHINGLE) -> np.ndarray:
     """The retained shingle hashes of a text, A-Z lower-cased.
 
@@ -56,10 +47,10 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> np.ndarray:
         words = np.array([xxhash.xxh64_intdigest(word) for word in piece.lower().split()], np.uint64)
         words = np.concatenate([last, words])
         if len(words) >= shingle:
-            kept.append(_retained(_shingle_hashes(words, shingle)))
+            kept.append(_retained(run_hashes(words, shingle) >> _UNUSED))
         last = words[-(shingle - 1):]
     if not kept and len(last):
-        kept = [_shingle_hashes(last, len(last))]
+        kept = [run_hashes(last, len(last)) >> _UNUSED]
     return merged(*kept)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,18 @@ def pieces(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
+_STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
+def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` words, from their hashes."""
+    runs = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for place in range(length):
+        runs = runs * _STEP + words[place:place + len(runs)]
+    runs = (runs ^ (runs >> np.uint64(32))) * _MIX
+    return runs ^ (runs >> np.uint64(32))
+
+
 def per_text(compute: Callable[[bytes], object], returns: str):
     """A column function applying ``compute`` to each whole text; a null text counts as empty.
 
