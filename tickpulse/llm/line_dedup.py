@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpulse.llm.texts import per_text, table
+from tickpulse.llm.texts import table
 
 LEAST_CHARACTERS = 20
 LEAST_DOCUMENTS = 3
@@ -94,11 +94,39 @@ def line_hash(line: bytes, least_characters: int) -> int | None:
     return int.from_bytes(xxhash.xxh64_digest(key), "big", signed=True)
 
 
-def line_hashes(docs: DataFrame, least_characters: int) -> DataFrame:
-    """``line, doc_id`` for each distinct long line of each document."""
-    hashes = per_text(lambda text: list({line_hash(line, least_characters) for line in text.split(b"\n")} - {None}),
-                      "array<long>")
-    return docs.where(F.col("doc_id").isNotNull()).select(F.explode(hashes(F.col("text"))).alias("line"), "doc_id")
+#: What a row of the shards' input is: a shared line with its keeper, a line to look up, a drop already found.
+SHARED, LOOK_UP, FOUND = 0, 1, 2
+
+
+def line_hashes(docs: DataFrame, least_characters: int, common: LineIndex | None = None) -> DataFrame:
+    """``line, doc_id, kind`` for each distinct long line of each document.
+
+    Lines of the ``common`` index are looked up at once: what their document
+    loses is ``FOUND``, what it keeps is left out.
+    """
+    def sort_out(lines: list[int], owners: list[int]) -> pa.RecordBatch:
+        line, doc = np.array(lines, np.int64), np.array(owners, np.int64)
+        kind = np.full(len(line), LOOK_UP, np.int32)
+        if common is not None:
+            known = common.known(line)
+            left = ~known | common.dropped(line, doc)
+            kind[known] = FOUND
+            line, doc, kind = line[left], doc[left], kind[left]
+        return pa.RecordBatch.from_arrays([pa.array(line), pa.array(doc), pa.array(kind)], ["line", "doc_id", "kind"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, owners = [], []
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+                own = {line_hash(line, least_characters) for line in (text.as_py() or b"").split(b"\n")} - {None}
+                lines += own
+                owners += [doc_id] * len(own)
+                if len(lines) > 100_000:
+                    yield sort_out(lines, owners)
+                    lines, owners = [], []
+            yield sort_out(lines, owners)
+
+    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(run, "line long, doc_id long, kind int")
 
 
 def shared_lines(lines: DataFrame, least_documents: int) -> DataFrame:
@@ -112,10 +140,6 @@ def _index(rows: list[pa.RecordBatch]) -> LineIndex:
     return LineIndex(*columns)
 
 
-#: What a row of the shards' input is: a shared line with its keeper, a line to look up, a drop already found.
-SHARED, LOOK_UP, FOUND = 0, 1, 2
-
-
 def _probe_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Build a shard's index from the shared lines, which come first, then stream the others past it."""
     shared, index = [], None
@@ -138,20 +162,12 @@ def dropped_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTERS,
     Lines so common that they would crowd one shard are looked up while the
     documents are read and then spread by document.
     """
-    lines = line_hashes(docs, least_characters)
-    shared = shared_lines(lines, least_documents).checkpoint()
+    shared = shared_lines(line_hashes(docs, least_characters), least_documents).checkpoint()
     total = shared.agg(F.sum("documents")).first()[0] or 0
     common = _index(shared.where(F.col("documents") * COMMON_LINES > total).select("line", "keeper")
                     .toArrow().to_batches())
-
-    def look_up_common(line: pa.Array, doc: pa.Array) -> pa.Array:
-        line, doc = line.to_numpy(), doc.to_numpy()
-        known = common.known(line)
-        return pa.array(np.where(known, np.where(common.dropped(line, doc), FOUND, SHARED), LOOK_UP), pa.int32())
-
-    kind = F.arrow_udf(look_up_common, "int")(F.col("line"), F.col("doc_id"))
-    probes = lines.withColumn("kind", kind).where(F.col("kind") != SHARED)
-    rows = shared.select("line", F.col("keeper").alias("doc_id"), F.lit(SHARED).alias("kind")).unionAll(probes)
+    rows = (shared.select("line", F.col("keeper").alias("doc_id"), F.lit(SHARED).alias("kind"))
+            .unionAll(line_hashes(docs, least_characters, common)))
     shard = F.when(F.col("kind") == FOUND, F.col("doc_id")).otherwise(F.col("line"))
     return (rows.repartition(shard).sortWithinPartitions("kind")
             .mapInArrow(_probe_shard, "line long, doc_id long"))
@@ -165,7 +181,7 @@ def without_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTE
     documents or more stays only in the one with the largest id.  A null or
     empty text is one empty line.  Documents without an id keep all lines and
     count nowhere; rows with the same id are documents of their own that share
-    its lot.
+    its lot.  A very long text is held whole by one task.
     """
     drops = (dropped_lines(docs, least_characters, least_documents)
              .groupBy("doc_id").agg(F.collect_set("line").alias("drops")).alias("d"))
@@ -173,16 +189,23 @@ def without_shared_lines(docs: DataFrame, least_characters: int = LEAST_CHARACTE
     def keep(texts: pa.Array, drops: pa.Array) -> pa.Array:
         rows = []
         for text, drop in zip(texts.cast(pa.binary()), drops):
-            text, drop = text.as_py() or b"", set(drop.as_py() or ())
-            lines = text.split(b"\n")
-            left = [line for line in lines if line_hash(line, least_characters) not in drop] if drop else lines
-            rows.append((len(lines), len(lines) - len(left), b"\n".join(left).decode(errors="replace")))
-        return pa.array(rows, pa.struct([("n_lines", pa.int64()), ("n_dropped", pa.int64()), ("text", pa.string())]))
-
-    packed = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), "text").alias("p")
-    left = F.arrow_udf(keep, "struct<n_lines:long, n_dropped:long, text:string>")
-    return (packed.join(drops, F.col("p.id") == F.col("d.doc_id"), "left")
-            .select("document", left(F.col("p.text"), F.col("d.drops")).alias("lines")))
+            if drop.is_valid:
+                lines, drop = (text.as_py() or b"").split(b"\n"), set(drop.as_py())
+                left = [line for line in lines if line_hash(line, least_characters) not in drop]
+                rows.append((len(lines) - len(left), b"\n".join(left)))
+            else:
+                rows.append(None)
+        return pa.array(rows, pa.struct([("n_dropped", pa.int64()), ("text", pa.binary())]))
+
+    # Only documents that lose lines go through Python.
+    text, drops_lines = F.coalesce("document.text", F.lit("")), F.col("d.drops").isNotNull()
+    cut = F.arrow_udf(keep, "struct<n_dropped:long, text:binary>")(F.when(drops_lines, text), F.col("d.drops"))
+    n_lines = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+    return (docs.select(F.struct("*").alias("document")).join(drops, F.expr("document.doc_id = d.doc_id"), "left")
+            .select("document", cut.alias("cut"))
+            .select("document", F.struct(n_lines.cast("long").alias("n_lines"),
+                                         F.coalesce("cut.n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
+                                         F.coalesce(F.col("cut.text").cast("string"), text).alias("text")).alias("lines")))
 
 
 def deduplicated(docs: DataFrame, **limits) -> DataFrame:

@@ -28,8 +28,8 @@ LONGEST = 3
 COVERED = 50
 REPORTED = 2_000
 #: Words held by a task before it passes their counts on.
-HELD = 2_000_000
-TILE = 1_024
+HELD = 500_000
+TILE = 512
 #: Bits that tell which phrases are frequent.  Should they fill up, more is counted in vain, never less.
 FILTER_BITS = 26
 
