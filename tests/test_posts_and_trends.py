@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tests.rows import records
-from tickpulse.operators.posts import envelope, late_records, parse_posts
+from tickpulse.operators.posts import envelope, late_records, newest_posts_from, parse_posts
 from tickpulse.operators.recent import latest_per_key, newest_posts
 from tickpulse.operators.trends import merge_trends, touched_by, trends
 from tickpulse.schemas import GRAINS
@@ -91,3 +91,18 @@ def test_touched_by_selects_buckets_of_given_posts(spark):
 def test_parse_on_records(spark):
     recs = records(spark, ['"sym","content"'])
     assert parse_posts(envelope(recs)).first().symbol == "SYM"
+
+
+def test_newest_posts_are_found_without_older_ones(spark, scratch):
+    start = dt.datetime(2023, 1, 1)
+    values = [f'"s{i}","post {i}"' for i in range(300)] + ["unreadable"] * 5  # the newest five do not parse
+    recs = records(spark, values, times=[start + dt.timedelta(days=i) for i in range(305)])
+    for wanted in (1, 10, 100):
+        found = newest_posts_from(recs, wanted)
+        kept = sorted(row.offset for row in found.collect())
+        assert kept == list(range(kept[0], 300)) and wanted <= len(kept) <= 2 * wanted + 5
+    assert newest_posts_from(recs, 1_000).count() == 300
+    assert newest_posts_from(recs.limit(0), 1).count() == 0
+    recs.write.parquet(f"{scratch}/records")
+    plan = newest_posts_from(spark.read.parquet(f"{scratch}/records"), 10)._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(timestamp,2023-10" in plan  # older records stay unread

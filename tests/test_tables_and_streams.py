@@ -1,5 +1,4 @@
 import datetime as dt
-import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,12 +8,13 @@ from tickpulse.operators.candles import candles, public
 from tickpulse.operators.posts import envelope, parse_posts
 from tickpulse.operators.recent import latest_per_key
 from tickpulse.operators.trades import decode_trades
-from tickpulse.operators.trends import trends
-from tickpulse.schemas import ROLLUP_KEY, TOPIC_RECORD, TREND
-from tickpulse.sources import archive
+from tickpulse.operators.trends import merge_trends, trends
+from tickpulse.schemas import ROLLUP_KEY, STORED_CANDLE, TOPIC_RECORD, TREND
+from tickpulse.sources import archive, store
 from tickpulse.sources.store import KeyedTable
-from tickpulse.streaming.candle_refresh import read_candles, start_candle_refresh
-from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
+from tickpulse.streaming import batches
+from tickpulse.streaming.candle_refresh import backfill_candles, read_candles, start_candle_refresh
+from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job, trend_output
 from tickpulse.streaming.trade_archive import start_trade_archive
 
 
@@ -104,28 +104,35 @@ def test_day_scan_prunes_folders(spark, scratch, capsys):
     assert [r.price for r in day.collect()] == [1.0]
 
 
-def test_compaction_keeps_results(spark, scratch):
-    from tickpulse.streaming.post_job import compact_post_outputs
+def test_runs_merged_by_the_job_keep_results(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
     times = [dt.datetime(2024, 2, 1) + dt.timedelta(minutes=11 * i) for i in range(60)]
-    recs = records(spark, post_values(60), times=times)
-    topic = f"{scratch}/topic"
-    for lo in (0, 20):
-        land(recs.where((F.col("offset") >= lo) & (F.col("offset") < lo + 20)), topic)
-    stream = (spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1)
-              .parquet(topic))
-    root = f"{scratch}/job"
-    query = start_post_job(stream, root)
-    query.awaitTermination()
-    committed = query.lastProgress["batchId"]
-    first = parse_posts(envelope(recs.where(F.col("offset") < 40)))
-    compact_post_outputs(spark, root, committed)
-    assert sorted(read_trends(spark, root).collect()) == sorted(trends(first).collect())
-    land(recs.where(F.col("offset") >= 40), topic)
-    start_post_job(stream, root).awaitTermination()
+    recs = records(spark, post_values(58) + ["no quotes", "{}"], times=times)  # the last two are unreadable on purpose
+    topic, root = f"{scratch}/topic", f"{scratch}/job"
+    stream = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet
+    rejected = batches.rejected_output(spark, f"{root}/rejected")
+    for lo in range(0, 60, 10):
+        land(recs.where((F.col("offset") >= lo) & (F.col("offset") < lo + 10)).coalesce(1), topic)
+        if lo in (30, 50):  # the job starts twice
+            start_post_job(stream(topic), root, rejected=rejected).awaitTermination()
     every = parse_posts(envelope(recs))
     assert sorted(read_trends(spark, root).collect()) == sorted(trends(every).collect())
     want = latest_per_key(every.select("symbol", "recorded_time", "content"))
     assert sorted(read_recent_posts(spark, root).collect()) == sorted(want.collect())
+    assert sorted(row.offset for row in rejected.read().collect()) == [58, 59]
+    for table in (trend_output(spark, root), rejected):
+        assert [upto for _, upto, _ in table.runs()][-1] == 5 and max(level for level, _, _ in table.runs()) == 2
+
+
+def test_many_batches_leave_few_runs(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 3)
+    table = batches.BatchedTable(spark, f"{scratch}/t", TREND, ROLLUP_KEY, merge_trends)
+    rows = spark.createDataFrame([("A", "day", dt.datetime(2024, 1, 1), 1, 1)], TREND)
+    for batch in range(31):
+        table.write(rows, batch)
+        levels = [level for level, _, _ in table.runs()]
+        assert all(levels.count(level) <= 3 for level in levels) and max(levels) <= 3
+    assert [row["count"] for row in table.read().collect()] == [31]
 
 
 def test_feed_ingest_counts_dropped_messages(spark, scratch):
@@ -152,19 +159,15 @@ def test_feed_ingest_counts_dropped_messages(spark, scratch):
     assert metrics and metrics[0]["dropped_incomplete"] == 1
 
 
-def test_rerun_batch_replaces_its_earlier_attempt(spark, scratch):
-    from tickpulse.operators.trends import merge_trends
-    from tickpulse.streaming.batches import BatchedTable
-    t = dt.datetime(2024, 1, 1)
-    table = BatchedTable(spark, f"{scratch}/out", TREND, ROLLUP_KEY, merge_trends)
-    rows = spark.createDataFrame([("A", "day", t, 2, 1)], TREND)
-    table.write(rows, 0)
-    table.write(rows, 1)
-    table.write(rows, 1)
-    assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 4)]
-    table.compact(1)
-    table.write(rows, 1)
-    assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 4)]
+def test_rerun_batch_replaces_its_earlier_attempt(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    rows = spark.createDataFrame([("A", "day", dt.datetime(2024, 1, 1), 2, 1)], TREND)
+    for number, batch in enumerate((0, 1, 1, 2, 2, 3, 4, 4)):
+        # Each attempt but some comes from a new process, which knows only what is stored.
+        if number % 3 == 0:
+            table = batches.BatchedTable(spark, f"{scratch}/out", TREND, ROLLUP_KEY, merge_trends)
+        table.write(rows, batch)
+        assert [(r.symbol, r["count"]) for r in table.read().collect()] == [("A", 2 * batch + 2)]
 
 
 def test_dashboard_reads_stored_tables(spark, data_root, scratch, capsys):
@@ -208,27 +211,38 @@ def test_archive_keeps_undatable_trades_and_line_breaks(spark, scratch):
         assert [r.year for r in lines.where("symbol = 'C'").collect()] == [None]
 
 
-def test_backfills_of_one_day_count_every_trade_once(spark, scratch):
-    from tickpulse.schemas import STORED_CANDLE
-    from tickpulse.streaming.candle_refresh import backfill_candles
+def test_backfills_count_every_trade_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store, "INPUT_LISTS", 2)
     table = KeyedTable(spark, f"{scratch}/t", ROLLUP_KEY, STORED_CANDLE, partition_by=("frequency",))
-    total = 0
-    for quantity in (1, 5):
-        recs = records(spark, [f"A,1,{quantity},1710460800000"])
-        archive.write_archive(archive.archive_rows(decode_trades(recs, keep=())), f"{scratch}/a")
-        total += quantity
-        time.sleep(1.1)
-        for _ in range(2):  # the second run finds nothing new
-            result, cursor = backfill_candles(spark, f"{scratch}/a", table, dt.date(2024, 1, 1))
-            assert {r.volume for r in result.collect()} == {total} and cursor == table.current()[2]
+    january, june, july = (ms(f"2024-{month}-01T00:00:00") for month in ("01", "06", "07"))
+
+    def add(stamp, time, quantity):
+        rows = archive.archive_rows(decode_trades(records(spark, [f"A,1,{quantity},{time}"]), keep=()), F.lit(stamp))
+        archive.write_archive(rows, f"{scratch}/a")
+
+    def volume(start, cursor=None):
+        result, after = backfill_candles(spark, f"{scratch}/a", table, start, cursor)
+        return {r.frequency: r.volume for r in result.where("recorded_time < '2024-01-02'").collect()}.get("year"), after
+
+    add(2000, june, 5)
+    add(2000, january, 1)
+    assert volume(dt.date(2024, 6, 1)) == (5, 2000)
+    assert volume(dt.date(2024, 1, 1)) == (6, 2000)  # an earlier start adds what was left out
+    add(1990, june, 10)  # stamped before files that are already in
+    assert volume(dt.date(2024, 1, 1)) == (16, 1990)
+    archive.merge_small_files(spark, f"{scratch}/a", 2000)
+    add(2000, july, 100)  # the same second as an earlier file
+    assert volume(dt.date(2024, 1, 1), cursor=2000) == (16, 2000)
+    for _ in range(2):  # the second run finds nothing new
+        assert volume(dt.date(2024, 1, 1))[0] == 116
+    assert table.inputs().distinct().count() == table.inputs().count() == 4
 
 
 def test_a_write_that_died_before_its_log_row_can_be_repeated(spark, scratch, monkeypatch):
     table = KeyedTable(spark, f"{scratch}/t", ROLLUP_KEY, TREND)
     rows = spark.createDataFrame([("A", "day", dt.datetime(2024, 1, 1), 1, 1)], TREND)
     with monkeypatch.context() as broken:
-        broken.setattr(KeyedTable, "_log_path", property(lambda self: "nowhere://log"))
-        broken.setattr(KeyedTable, "current", lambda self: None)
+        broken.setattr(store.NewestEntry, "add", lambda *_: 1 / 0)
         with pytest.raises(Exception):
             table.replace(rows)
     table.replace(rows)

@@ -84,7 +84,7 @@ def top_symbols(totals: DataFrame, n: int = 10) -> DataFrame:
 def rank_symbols(totals: DataFrame) -> DataFrame:
     """Every symbol with its 1-based rank by mentions, then symbol."""
     ranked = global_rank(totals, "rank", *_ranked_order())
-    return ranked.select("symbol", "tweet_count", "total_sentiment", "rank")
+    return ranked.select("symbol", "tweet_count", "total_sentiment", F.col("rank").cast("int"))
 
 
 def with_color(totals: DataFrame) -> DataFrame:

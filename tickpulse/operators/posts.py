@@ -35,6 +35,24 @@ def parse_posts(enveloped: DataFrame) -> DataFrame:
                     "recorded_time", F.col("_content").alias("content")))
 
 
+def newest_posts_from(records: DataFrame, wanted: int, first_reach: int = 3_600) -> DataFrame:
+    """Parsed posts of a window that ends with the newest record and holds ``wanted`` different posts, if there are.
+
+    The window reaches back ``first_reach`` seconds and doubles until it holds
+    enough, so that older records are never read in full, let alone parsed.
+    """
+    time = F.unix_micros("timestamp")
+    oldest, newest = records.agg(F.min(time), F.max(time)).first()
+    reach = first_reach * 1_000_000
+    while True:
+        start = None if newest is None else newest - reach
+        recent = parse_posts(envelope(records.where(F.col("timestamp") >= F.timestamp_micros(F.lit(start).cast("long")))))
+        if start is None or start <= oldest or \
+                recent.select("symbol", "recorded_time").distinct().limit(wanted).count() == wanted:
+            return recent
+        reach *= 2
+
+
 def quarantine_posts(records: DataFrame) -> DataFrame:
     """Records that ``parse_posts`` drops, with their raw bytes."""
     enveloped = records.select(

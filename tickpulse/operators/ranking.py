@@ -30,4 +30,4 @@ def running_total(df: DataFrame, name: str, value: Column, *order: Column) -> Da
 
 def global_rank(df: DataFrame, rank_col: str, *order: Column) -> DataFrame:
     """Add 1-based consecutive ranks by a total ``order``, without one task."""
-    return running_total(df, rank_col, F.lit(1), *order).withColumn(rank_col, F.col(rank_col).cast("int"))
+    return running_total(df, rank_col, F.lit(1), *order)

@@ -114,9 +114,11 @@ def _ranked_symbols(pieces: DataFrame, trends: DataFrame) -> DataFrame:
 
 
 def _newest_posts(overviews: DataFrame, recent: DataFrame) -> DataFrame:
-    """The newest posts up to each overview's time, newest first."""
-    posts = global_rank(recent.select("symbol", "recorded_time", "content"), "number",
-                        F.asc("recorded_time"), F.desc("symbol"), F.desc("content"))
+    """The newest posts up to each overview's time, newest first.
+
+    Only the keys of posts are numbered; texts are read for the posts chosen.
+    """
+    posts = global_rank(recent.select("symbol", "recorded_time"), "number", F.asc("recorded_time"), F.desc("symbol"))
     # How many posts stand before each request: both in one order, posts first at equal times.
     times = recent.select("recorded_time", F.lit(None).cast("string").alias("question"),
                           F.lit(0).cast("long").alias("tweet_limit"), F.lit(1).alias("post"))
@@ -127,7 +129,7 @@ def _newest_posts(overviews: DataFrame, recent: DataFrame) -> DataFrame:
     wanted = placed.where(taken > 0).select(
         "question", F.posexplode(F.sequence(F.col("before"), F.col("before") - taken + 1, F.lit(-1))))
     return (wanted.select("question", (F.col("pos") + 1).alias("position"), F.col("col").alias("number"))
-            .join(posts, "number").withColumn("endpoint", F.lit("overview")))
+            .join(posts, "number").join(recent, ["symbol", "recorded_time"]).withColumn("endpoint", F.lit("overview")))
 
 
 def replay(log: DataFrame, candles: DataFrame, trends: DataFrame,

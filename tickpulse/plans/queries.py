@@ -329,7 +329,8 @@ def _minutes_between(spark: SparkSession, data_dir: str, start, end=None) -> Dat
 
 def _trailing_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute trends from half an hour before the newest post on."""
-    as_of = inputs.parsed_posts(spark, data_dir).agg(F.max("recorded_time")).first()[0]
+    use_utc(spark)
+    as_of = posts.newest_posts_from(tables.post_records(spark, data_dir), 1).agg(F.max("recorded_time")).first()[0]
     as_of = as_of or dt.datetime(1970, 1, 1)
     return dashboard.trailing_window(
         _minutes_between(spark, data_dir, as_of - dashboard.DEFAULT_LOOKBACK), as_of)
@@ -342,17 +343,10 @@ def overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten newest stored posts.
-
-    The ten newest keys are found without any text; only posts from the oldest
-    of them on are then read in full.
-    """
-    posts_ = inputs.parsed_posts(spark, data_dir)
-    newest = (posts_.select("symbol", "recorded_time").distinct()
-              .orderBy(F.desc("recorded_time")).limit(TOP_LIMIT))
-    since = newest.agg(F.min("recorded_time")).first()[0]
-    recent = latest_per_key(posts_.where(F.col("recorded_time") >= F.lit(since)))
-    return newest_posts(recent, TOP_LIMIT)
+    """The ten newest stored posts; only records about as new as they are read."""
+    use_utc(spark)
+    recent = posts.newest_posts_from(tables.post_records(spark, data_dir), TOP_LIMIT)
+    return newest_posts(latest_per_key(recent), TOP_LIMIT)
 
 
 def trending_symbols(spark: SparkSession, data_dir: str) -> DataFrame:

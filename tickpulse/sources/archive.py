@@ -30,6 +30,8 @@ _READ_OPTIONS = {"header": True, "multiLine": True, "columnPruning": True, "mode
 # Each merge of small files: the folder of the merged files and the last stamp in it.
 _MERGE = T.StructType([T.StructField("folder", T.StringType()), T.StructField("upto", T.LongType())])
 _READ_SCHEMA = T.StructType(ARCHIVE_CSV.fields + ARCHIVE_PARTITIONS.fields)
+_FOLDER_VALUES = [f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}"
+                  for field in ARCHIVE_PARTITIONS]
 
 
 def archive_rows(trades: DataFrame, stamp: Column | None = None) -> DataFrame:
@@ -79,6 +81,14 @@ def _read_files(spark: SparkSession, root: str, read) -> DataFrame:
     return read(f"{root}/_merged/{merge['folder']}").unionByName(lines_after(read(root), merge["upto"]))
 
 
+def _typed(raw: DataFrame) -> DataFrame:
+    return raw.select(F.col("Symbol").alias("symbol"),
+                      F.col("Price").alias("price"),
+                      F.col("Quantity").alias("quantity"),
+                      F.col("Trade time").alias("trade_time_ms"),
+                      *PARTITION_COLUMNS)
+
+
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """All archive lines with typed columns and their folder values.
 
@@ -86,19 +96,34 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     read rather than being skipped.
     """
     raw = _read_files(spark, root, spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).csv)
-    return raw.select(F.col("Symbol").alias("symbol"),
-                      F.col("Price").alias("price"),
-                      F.col("Quantity").alias("quantity"),
-                      F.col("Trade time").alias("trade_time_ms"),
-                      *PARTITION_COLUMNS)
+    return _typed(raw)
 
 
 def archive_folders(spark: SparkSession, root: str) -> DataFrame:
     """Date and stamp of each archive file, from the file list alone."""
+    return _read_files(spark, root, lambda path: _list_files(spark, path)).selectExpr(*_FOLDER_VALUES)
+
+
+def _list_files(spark: SparkSession, root: str) -> DataFrame:
     # Files read as wholes, but without their content, are only listed.
-    read = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load
-    return _read_files(spark, root, read).select(
-        *(F.col(field.name).cast(field.dataType).alias(field.name) for field in ARCHIVE_PARTITIONS))
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(root)
+
+
+def written_files(spark: SparkSession, root: str) -> DataFrame:
+    """``file`` (its path below ``root``), date and stamp of each file as first written.
+
+    Merging small files changes nothing here, so a file's name tells for good
+    whether its trades have been seen.
+    """
+    below = F.regexp_extract("path", "(year=[^/]*/month=[^/]*/day=[^/]*/stamp=[^/]*/[^/]*)$", 1)
+    return _list_files(spark, root).withColumn("file", below).selectExpr("file", *_FOLDER_VALUES)
+
+
+def scan_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
+    """The lines of some of the ``written_files``, and of no others."""
+    root = root.rstrip("/")
+    return _typed(spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).option("basePath", root)
+                  .csv([f"{root}/{name}" for name in files]))
 
 
 def merge_small_files(spark: SparkSession, root: str, upto: int,
@@ -135,11 +160,7 @@ def stream_archive(spark: SparkSession, root: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(root)
-    return raw.select(F.col("Symbol").alias("symbol"),
-                      F.col("Price").alias("price"),
-                      F.col("Quantity").alias("quantity"),
-                      F.col("Trade time").alias("trade_time_ms"),
-                      *PARTITION_COLUMNS)
+    return _typed(raw)
 
 
 def folder_date():

@@ -1,11 +1,10 @@
 """Keyed tables kept as immutable Parquet folders.
 
 Rows lie in slices: one folder for each month, within each grain where the table
-has grains.  A write lands the slices it changes in new folders and then appends
-one row naming all folders of the table to its ``_versions`` log.  Readers open
-the folders of the highest logged version, so they see the old table or the new
-one, never a mix, and a write never overwrites a path it reads.  One writer per
-table is assumed.
+has grains.  A write lands the slices it changes in new folders and then logs one
+entry naming all folders of the table.  Readers open the folders of the newest
+entry, so they see the old table or the new one, never a mix, and a write never
+overwrites a path it reads.  One writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -20,11 +19,13 @@ from pyspark.errors import AnalysisException
 from tickpulse.schemas import RECENT_POST, ROLLUP_KEY, STORED_CANDLE, TREND
 
 _LOG = T.StructType([
-    T.StructField("version", T.LongType()),
     T.StructField("slices", T.ArrayType(T.StringType())),
-    # Last input batch or file stamp folded into the table.
-    T.StructField("covered", T.LongType()),
+    # Folders that list the input files folded into the table.
+    T.StructField("inputs", T.ArrayType(T.StringType())),
 ])
+_INPUT = T.StructType([T.StructField("file", T.StringType())])
+#: Input lists are joined into one when there are so many.
+INPUT_LISTS = 16
 
 
 def read_if_there(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame | None:
@@ -37,6 +38,36 @@ def read_if_there(spark: SparkSession, schema: T.StructType, *paths: str) -> Dat
         return None
 
 
+class NewestEntry:
+    """A log of which only the newest entry counts.
+
+    Every entry is a small file under its number, so finding the newest one lists
+    names and opens one file, however long the log has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def read(self):
+        """``(number, entry)`` of the newest entry, or None."""
+        files = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .option("pathGlobFilter", "*.parquet"))
+        try:
+            newest = files.load(self.path).agg(F.max("path")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        if newest is None:
+            return None
+        return int(newest.split("/")[-2].partition("=")[2]), self.spark.read.schema(self.schema).parquet(newest).first()
+
+    def add(self, number: int, *entry) -> None:
+        # Appending also works where an earlier try left an empty folder.
+        (self.spark.createDataFrame([entry], self.schema).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/entry={number:012d}"))
+
+
 class KeyedTable:
     """A table with a primary key, of which a write replaces only the slices it touches.
 
@@ -53,18 +84,21 @@ class KeyedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.time = time
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_versions"
+        self.log = NewestEntry(spark, f"{self.root}/_versions", _LOG)
 
     def current(self):
-        """Latest logged ``(version, slices, covered)``, or None if empty."""
-        log = read_if_there(self.spark, _LOG, self._log_path)
-        if log is None:
-            return None
-        row = log.orderBy(F.desc("version")).limit(1).first()
-        return None if row is None else (row["version"], row["slices"], row["covered"])
+        """Latest logged ``(version, slices, inputs)``, or None if empty."""
+        newest = self.log.read()
+        return None if newest is None else (newest[0], newest[1]["slices"], newest[1]["inputs"])
+
+    def inputs(self) -> DataFrame:
+        """``file``: the input files that upserts have folded into the table."""
+        head = self.current()
+        return self._listed_inputs(head[2] if head else [])
+
+    def _listed_inputs(self, lists) -> DataFrame:
+        return (self.spark.read.schema(_INPUT).parquet(*(f"{self.root}/_inputs/{name}" for name in lists)) if lists
+                else self.spark.createDataFrame([], _INPUT))
 
     def _open(self, slices) -> DataFrame:
         if not slices:
@@ -89,24 +123,32 @@ class KeyedTable:
         below = F.regexp_extract("_metadata.file_path", "(write=w.*)/", 1)
         return [row[0] for row in self.spark.read.schema(self.schema).parquet(folder).select(below).distinct().collect()]
 
-    def _log(self, head, slices, covered) -> int:
+    def _log(self, head, slices, inputs=()) -> int:
         version = 1 if head is None else head[0] + 1
-        entry = self.spark.createDataFrame([(version, sorted(slices), covered)], _LOG)
-        entry.coalesce(1).write.mode("append").parquet(self._log_path)
+        self.log.add(version, sorted(slices), list(inputs))
         return version
 
-    def replace(self, rows: DataFrame, covered: int | None = None) -> int:
+    def replace(self, rows: DataFrame) -> int:
         """Write ``rows`` as the whole new table; returns its version."""
         head = self.current()
-        return self._log(head, self._land(rows), covered)
+        return self._log(head, self._land(rows))
+
+    def _with_inputs(self, lists: list[str], files: DataFrame) -> list[str]:
+        """The input lists after ``files`` were folded in too."""
+        if len(lists) >= INPUT_LISTS:
+            lists, files = [], self._listed_inputs(lists).unionByName(files)
+        name = uuid.uuid4().hex
+        files.select("file").write.parquet(f"{self.root}/_inputs/{name}")
+        return [*lists, name]
 
-    def upsert(self, rows: DataFrame, merge=None, covered: int | None = None) -> int:
+    def upsert(self, rows: DataFrame, merge=None, files: DataFrame | None = None) -> int:
         """Replace rows sharing a key with ``rows``, one for each key, and add the others.
 
         Stored rows without a new counterpart stay.  With ``merge``, stored and
         new rows are folded by it instead.  Repeating the same upsert gives the
         same table if ``merge`` does not add up.  Only slices that ``rows`` fall
-        into are read and written again.
+        into are read and written again.  ``files`` (column ``file``) are the input
+        files that ``rows`` come from; the table lists them from the same moment on.
         """
         head = self.current()
         slice_of = lambda path: path.partition("/")[2]
@@ -119,7 +161,8 @@ class KeyedTable:
             old, new = self._open(changed), self._open(landed)
             landed = self._land(merge(old.unionByName(new)) if merge else
                                 old.join(new.select(*self.key), self.key, "left_anti").unionByName(new))
-        return self._log(head, kept + landed, covered if covered is not None or head is None else head[2])
+        inputs = list(head[2] or []) if head else []
+        return self._log(head, kept + landed, inputs if files is None else self._with_inputs(inputs, files))
 
 
 def create_tables(spark: SparkSession, root: str) -> dict[str, KeyedTable]:

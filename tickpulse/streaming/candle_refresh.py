@@ -9,17 +9,15 @@ candles (with their merge order keys) are written under the batch id;
 
 from __future__ import annotations
 
-import time
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickpulse.operators.candles import candles, merge_candles
-from tickpulse.schemas import GRAINS, STORED_CANDLE
-from tickpulse.sources.archive import (archive_folders, lines_after, lines_since,
-                                       next_cursor, scan_archive, stream_archive)
-from tickpulse.schemas import ROLLUP_KEY
+from tickpulse.schemas import GRAINS, ROLLUP_KEY, STORED_CANDLE
+from tickpulse.sources.archive import lines_after, lines_since, scan_files, stream_archive, written_files
+from tickpulse.sources.store import KeyedTable
 from tickpulse.streaming.batches import BatchedTable
 
 
@@ -44,31 +42,27 @@ def candle_output(spark: SparkSession, table_root: str) -> BatchedTable:
 
 
 def read_candles(spark: SparkSession, table_root: str) -> DataFrame:
-    """Stored-form candles: compacted snapshot merged with newer batches."""
+    """Stored-form candles: all runs of the table merged."""
     return candle_output(spark, table_root).read()
 
 
-def backfill_candles(spark: SparkSession, archive_root: str, table,
-                     start, cursor: int | None = None, grains=GRAINS):
-    """Fold candles of the day folders from ``start`` on into ``table``.
+def backfill_candles(spark: SparkSession, archive_root: str, table: KeyedTable,
+                     start: dt.date, cursor: int | None = None, grains=GRAINS):
+    """Fold candles of the day folders from ``start`` on into ``table``, a table of stored-form candles.
 
-    Only folders dated ``start`` or later (and, with a ``cursor``, only
-    files stamped after it) are opened; a malformed line fails the run
-    instead of skipping its day.  ``table`` is a ``KeyedTable`` of
-    stored-form candles.  The next cursor, the largest stamp read, is stored
-    with the table and used where none is given, so a repeated run adds
-    nothing twice.  Returns the table's contents and that cursor.
+    The table remembers the names of the files folded into it.  Each run opens
+    only files that are not among them, so repeated runs, earlier start dates and
+    files that appear late add every trade exactly once.  With a ``cursor``, only
+    files stamped after it count.  A malformed line fails the run instead of
+    skipping its day.  Returns the table's contents and the next cursor, the
+    largest stamp read.
     """
-    head = table.current()
-    if cursor is None and head is not None:
-        cursor = head[2]
-    now = int(time.time())
-
-    def unseen(files: DataFrame) -> DataFrame:
-        # Files of the running second may still be joined by others with the same stamp.
-        return lines_after(lines_since(files, start), cursor).where(F.col("stamp") < now)
-
-    new_cursor = next_cursor(unseen(archive_folders(spark, archive_root)), cursor)
-    if new_cursor != cursor:
-        table.upsert(candles(unseen(scan_archive(spark, archive_root)), grains), merge=merge_candles, covered=new_cursor)
-    return table.read(), new_cursor
+    files = lines_after(lines_since(written_files(spark, archive_root), start), cursor)
+    # One name for each new file; reading the archive keeps the whole file list in the same place.
+    unseen = files.join(table.inputs(), "file", "left_anti").select("file", "stamp").collect()
+    if not unseen:
+        return table.read(), cursor
+    names = [row["file"] for row in unseen]
+    table.upsert(candles(scan_files(spark, archive_root, names), grains), merge=merge_candles,
+                 files=spark.createDataFrame([(name,) for name in names], "file string"))
+    return table.read(), max(row["stamp"] for row in unseen)
