@@ -195,3 +195,19 @@ def test_odd_rows_pass_through(spark):
     assert quality_rules.quality_verdicts(nothing).count() == 0
     assert nothing.select(license_scan.license_blocks(nothing)).count() == 0
     assert nothing.select(word_count()).count() == 0
+
+
+def test_limits_do_not_jump_with_the_size_of_a_group(spark):
+    sizes = (1, 98, 99, 100, 101, 3_000)
+    rows = [(size,) for size in sizes for _ in range(size)]
+    values = {rule: "0.2 + rand(5) * 0.01" for rule in quality_rules.RULES}
+    other = {rule: "rand(7) * 0.5" for rule in quality_rules.RULES}
+    groups = spark.createDataFrame(rows, "size long")
+    common = spark.range(2_000).selectExpr("'en' as lang", "'other' as source", *(f"{v} as {k}" for k, v in other.items()))
+    measured = groups.selectExpr("'en' as lang", "cast(size as string) as source", *(f"{v} as {k}" for k, v in values.items()))
+    found = {row.source: row for row in quality_rules.adaptive_bounds(measured.unionAll(common)).collect()}
+    for rule in quality_rules.RULES:
+        bounds = [found[str(size)][f"{rule}_bound"] for size in sizes]
+        near = bounds[1:5]
+        assert max(near) - min(near) < 0.05 * max(near)
+        assert found["other"][f"{rule}_bound"] > bounds[-1]

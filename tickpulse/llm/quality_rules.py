@@ -49,11 +49,12 @@ def text_stats(text: bytes):
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def adaptive_bounds(measured: DataFrame, spread: float = 6.0, least_rows: int = 100) -> DataFrame:
+def adaptive_bounds(measured: DataFrame, spread: float = 6.0, weight: int = 100) -> DataFrame:
     """Upper bounds per ``lang`` and ``source``: the median plus ``spread`` quartile distances.
 
-    A group of fewer than ``least_rows`` documents uses the merged sketch of its
-    language, or of all documents if that is small too.
+    Small groups say little, so the bound of a group counts as much as its
+    documents, and that of its language as much as ``weight`` of them.  The language
+    leans on all documents in the same way.  No group size makes a bound jump.
     """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(F.col(rule)).alias(rule) for rule in RULES))
@@ -62,11 +63,15 @@ def adaptive_bounds(measured: DataFrame, spread: float = 6.0, least_rows: int =
     whole = sketches.agg(*merged).first()  # one sketch of bounded size for each rule
 
     def bound(rule: str, floor: float):
-        sketch = (F.when(F.col("own.n") >= least_rows, F.col(f"own.{rule}"))
-                  .when(F.col("lang.n") >= least_rows, F.col(f"lang.{rule}"))
-                  .otherwise(F.lit(whole[rule]).cast("binary")))
-        low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
-        return (middle + F.greatest(spread * (high - low), F.lit(floor))).alias(f"{rule}_bound")
+        def of(sketch):
+            low, middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.5, 0.75))
+            return middle + F.greatest(spread * (high - low), F.lit(floor))
+
+        mixed = of(F.lit(whole[rule]).cast("binary"))
+        for group in ("lang", "own"):
+            size = F.col(f"{group}.n")
+            mixed = (size * of(F.col(f"{group}.{rule}")) + weight * mixed) / (size + weight)
+        return mixed.alias(f"{rule}_bound")
 
     return (own.join(lang, F.col("own.lang").eqNullSafe(F.col("lang.lang")))
             .select("own.lang", "own.source", *(bound(rule, floor) for rule, (_, floor) in RULES.items())))
