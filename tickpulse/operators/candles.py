@@ -32,20 +32,21 @@ def _ohlcv(grouped_first, grouped_last, high, low, volume):
     ]
 
 
-def _finish(agg: DataFrame) -> DataFrame:
+def _finish(agg: DataFrame, then_by=()) -> DataFrame:
     return agg.select(
         *ROLLUP_KEY,
         F.col("_first.price").alias("open"), "high", "low",
         F.col("_last.price").alias("close"), "volume",
-        F.col("_first.ms").alias("open_ms"),
-        F.col("_last.ms").alias("close_ms"))
+        *(F.col(f"{end}.{name}").alias(f"{side}_{name}")
+          for name in ("ms", *then_by) for end, side in (("_first", "open"), ("_last", "close"))))
 
 
 def trade_candles(trades: DataFrame, grain: str, then_by=()) -> DataFrame:
     """Stored-form candles of one grain straight from decoded trades.
 
     ``then_by`` names columns that order trades of one millisecond before their
-    price does, such as the exchange's trade id.
+    price does, such as the exchange's trade id.  The candle then keeps them too,
+    as ``open_...`` and ``close_...``, for its merge.
     """
     check_grain(grain)
     ts = epoch_ms_to_time(F.col("trade_time_ms"))
@@ -57,10 +58,10 @@ def trade_candles(trades: DataFrame, grain: str, then_by=()) -> DataFrame:
                  order.alias("_order"), "price", "quantity"))
     agg = t.groupBy(*ROLLUP_KEY).agg(
         *_ohlcv("_order", "_order", "price", "price", "quantity"))
-    return _finish(agg)
+    return _finish(agg, then_by)
 
 
-def merge_candles(*stored: DataFrame) -> DataFrame:
+def merge_candles(*stored: DataFrame, then_by=()) -> DataFrame:
     """Fold stored-form candles sharing a key into one candle per key.
 
     Any split of the trades into batches, merged in any order, gives the
@@ -69,14 +70,14 @@ def merge_candles(*stored: DataFrame) -> DataFrame:
     union = stored[0]
     for other in stored[1:]:
         union = union.unionByName(other)
-    first = F.struct(F.col("open_ms").alias("ms"), F.col("open").alias("price"))
-    last = F.struct(F.col("close_ms").alias("ms"), F.col("close").alias("price"))
+    first, last = (F.struct(*(F.col(f"{side}_{name}").alias(name) for name in ("ms", *then_by)),
+                            F.col(side).alias("price")) for side in ("open", "close"))
     agg = union.groupBy(*ROLLUP_KEY).agg(
         *_ohlcv(first, last, "high", "low", "volume"))
-    return _finish(agg)
+    return _finish(agg, then_by)
 
 
-def regrain_candles(finer: DataFrame, grains) -> DataFrame:
+def regrain_candles(finer: DataFrame, grains, then_by=()) -> DataFrame:
     """Coarser-grain candles folded from finer stored-form candles.
 
     Each finer candle is restamped with the bucket of every target grain
@@ -88,8 +89,8 @@ def regrain_candles(finer: DataFrame, grains) -> DataFrame:
         for g in grains])
     fanned = finer.select(
         "symbol", F.inline(buckets),
-        "open", "high", "low", "close", "volume", "open_ms", "close_ms")
-    return merge_candles(fanned)
+        *(name for name in finer.columns if name not in ROLLUP_KEY))
+    return merge_candles(fanned, then_by=then_by)
 
 
 def candles(trades: DataFrame, grains=GRAINS, then_by=()) -> DataFrame:
@@ -103,7 +104,7 @@ def candles(trades: DataFrame, grains=GRAINS, then_by=()) -> DataFrame:
     grains = tuple(check_grain(g) for g in grains)
     if len(grains) == 1:
         return trade_candles(trades, grains[0], then_by)
-    return regrain_candles(trade_candles(trades, "minute", then_by), grains)
+    return regrain_candles(trade_candles(trades, "minute", then_by), grains, then_by)
 
 
 def public(stored: DataFrame) -> DataFrame:

@@ -38,6 +38,12 @@ def merge_trends(*parts: DataFrame) -> DataFrame:
         F.sum("sentiment").cast("long").alias("sentiment"))
 
 
+def regrain_trends(minutes: DataFrame, grains=GRAINS) -> DataFrame:
+    """Trends at each of ``grains``, added up from minute trends."""
+    return merge_trends(minutes.select(
+        "symbol", F.inline(grain_buckets(F.col("recorded_time"), grains)), "count", "sentiment"))
+
+
 def touched_by(trend_table: DataFrame, posts: DataFrame, grains=GRAINS) -> DataFrame:
     """Trend rows of every bucket holding at least one of ``posts``."""
     keys = (posts.select("symbol", F.inline(grain_buckets(F.col("recorded_time"),

@@ -56,6 +56,13 @@ STORED_CANDLE = T.StructType([
     T.StructField("close_ms", T.LongType()),
 ])
 
+# Candles of exchange trades also keep the ids that order trades of one millisecond.
+EXCHANGE_CANDLE = T.StructType([
+    *STORED_CANDLE,
+    T.StructField("open_trade_id", T.DecimalType(38, 0)),
+    T.StructField("close_trade_id", T.DecimalType(38, 0)),
+])
+
 TREND = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("frequency", T.StringType()),

@@ -62,6 +62,10 @@ class NewestEntry:
             return None
         return int(newest.split("/")[-2].partition("=")[2]), self.spark.read.schema(self.schema).parquet(newest).first()
 
+    def at(self, number: int):
+        """The entry with this number."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/entry={number:012d}").first()
+
     def add(self, number: int, *entry) -> None:
         # Appending also works where an earlier try left an empty folder.
         (self.spark.createDataFrame([entry], self.schema).coalesce(1)
@@ -111,6 +115,18 @@ class KeyedTable:
         head = self.current()
         return self._open(head and head[1])
 
+    def changes_since(self, version: int) -> tuple[int, DataFrame, DataFrame]:
+        """The newest version, the rows of slices it no longer has and the rows of slices new in it.
+
+        A rewritten slice counts as both, so rows that did not change appear on both
+        sides.  ``version`` 0 is the empty table.
+        """
+        head = self.current()
+        if head is None:
+            return 0, self._open([]), self._open([])
+        before, now = set(self.log.at(version)["slices"] if version else []), set(head[1])
+        return head[0], self._open(sorted(before - now)), self._open(sorted(now - before))
+
     def _land(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder; returns the slices in it, as paths below the root."""
         # A write that died before its log row left a folder that nobody reads.
