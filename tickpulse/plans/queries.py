@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickpulse.functions.sentiment import lexicon_score
 from tickpulse.functions.timefn import archive_folder, check_range, grain_buckets
 from tickpulse.operators import candles as candle_ops
-from tickpulse.operators import dashboard, feed, posts, requests, trades
+from tickpulse.operators import dashboard, feed, market_reports, posts, requests, trades
 from tickpulse.operators import trends as trend_ops
 from tickpulse.operators.replay import replay
 from tickpulse.operators.audit import grain_totals
@@ -30,9 +30,11 @@ from tickpulse.sources.store import KeyedTable, create_tables
 from tickpulse.sources.topic import Topic, last_offsets, read_back, read_stream
 from tickpulse.sources.watchlist import coverage, head, normalized_lines
 from tickpulse.streaming.dashboard_refresh import refresh_dashboard, stored_rows
+from tickpulse.streaming.feed_candles import feed_candle_output, start_feed_candles
 from tickpulse.streaming.feed_ingest import start_feed_ingest
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job
 from tickpulse.streaming.trade_archive import start_trade_archive
+from tickpulse.streaming.trend_history import start_history_job
 
 # Default arguments of the dashboard views.
 WATCH_SET_SIZE = 5
@@ -242,6 +244,15 @@ def feed_to_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candle_ops.public(table.read())
 
 
+def stream_feed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade path as a stream that remembers the trades it has counted, up to the stored candles."""
+    use_utc(spark)
+    root = fresh_folder(spark, "stream_feed_candles")
+    messages = tables.stream_table(spark, data_dir, "feed_messages", FEED_MESSAGE)
+    start_feed_candles(messages, inputs.symbols(spark, data_dir), root).awaitTermination()
+    return candle_ops.public(feed_candle_output(spark, root).read())
+
+
 def price_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart price range per candle series: twice its lowest low and highest high."""
     return candle_ops.price_domain(inputs.candles(spark, data_dir))
@@ -313,6 +324,37 @@ def trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_ops.trends(inputs.recent_posts(spark, data_dir))
 
 
+def stream_trend_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend history kept in step with the recent-post table while the post topic streams in."""
+    use_utc(spark)
+    root = fresh_folder(spark, "stream_trend_history")
+    start_history_job(tables.stream_table(spark, data_dir, "post_records", TOPIC_RECORD), root).awaitTermination()
+    return create_tables(spark, root)["trend_history"].read()
+
+
+# ---- reports -----------------------------------------------------------------
+
+def daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the ten symbols whose price moved most since their previous close."""
+    return market_reports.daily_movers(inputs.candles(spark, data_dir, ("day",)), inputs.trends(spark, data_dir, ("day",)))
+
+
+def mention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a symbol was mentioned far more than usual, with sentiment and price change."""
+    return market_reports.mention_surges(inputs.trends(spark, data_dir, ("day",)), inputs.candles(spark, data_dir, ("day",)))
+
+
+def post_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether prices rise or fall in the hour, day and week after positive, negative and neutral posts."""
+    return market_reports.post_price_reaction(
+        inputs.recent_posts(spark, data_dir), trades.with_trade_time(inputs.decoded_trades(spark, data_dir, keep=())))
+
+
+def symbol_talking_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that most set a symbol's posts apart from posts about other symbols."""
+    return market_reports.symbol_talking_points(inputs.recent_posts(spark, data_dir))
+
+
 # ---- dashboard -------------------------------------------------------------
 
 def _minutes_between(spark: SparkSession, data_dir: str, start, end=None) -> DataFrame:

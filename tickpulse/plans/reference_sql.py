@@ -469,6 +469,65 @@ SELECT table_name, frequency, count(t) AS row_count, min(t) AS first_time, max(t
 FROM (VALUES {_LISTED}) listed(table_name, frequency) LEFT JOIN stored USING (table_name, frequency) GROUP BY ALL"""
 
 
+_DAYS = _with(DECODED_TRADES_CTE, PARSED_POSTS_CTE, f"day_candles AS ({_candles_of('timed', ('day',))})",
+              f"day_trends AS ({_trends_of('scored', ('day',))})").rstrip() + ",\n"
+
+DAILY_MOVERS = _DAYS + """moved AS (
+    SELECT symbol, recorded_time, close, lag(close) OVER (PARTITION BY symbol ORDER BY recorded_time) AS previous_close
+    FROM day_candles WHERE close > 0),
+ranked AS (
+    SELECT *, close / previous_close - 1 AS price_change, row_number() OVER (
+        PARTITION BY recorded_time ORDER BY abs(close / previous_close - 1) DESC, symbol)::INTEGER AS rank
+    FROM moved WHERE previous_close IS NOT NULL)
+SELECT r.*, coalesce(t.count, 0) AS tweet_count, coalesce(t.sentiment, 0) AS sentiment
+FROM ranked r LEFT JOIN day_trends t USING (symbol, recorded_time) WHERE rank <= 10"""
+
+# Every symbol gets a row for every calendar day, so that silent days count as they stand.
+MENTION_SURGES = _DAYS + """span AS (SELECT min(recorded_time) AS first, max(recorded_time) AS last FROM day_trends),
+calendar AS (SELECT unnest(generate_series(first - INTERVAL 28 DAY, last, INTERVAL 1 DAY)) AS recorded_time FROM span),
+filled AS (
+    SELECT s.symbol, c.recorded_time, coalesce(t.count, 0)::HUGEINT AS n, t.sentiment
+    FROM (SELECT DISTINCT symbol FROM day_trends) s CROSS JOIN calendar c
+    LEFT JOIN day_trends t USING (symbol, recorded_time)),
+summed AS (
+    SELECT *, sum(n) OVER past AS s, sum(n * n) OVER past AS q FROM filled
+    WINDOW past AS (PARTITION BY symbol ORDER BY recorded_time ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT symbol, recorded_time, n::BIGINT AS tweet_count, s::DOUBLE / 28 AS usual, sentiment,
+       CASE WHEN open > 0 THEN close / open - 1 END AS price_change
+FROM summed LEFT JOIN day_candles USING (symbol, recorded_time)
+WHERE recorded_time >= (SELECT first FROM span) + INTERVAL 28 DAY
+  AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)"""
+
+POST_PRICE_REACTION = _with(DECODED_TRADES_CTE, PARSED_POSTS_CTE, RECENT_CTE, f"""ticks AS (
+    SELECT symbol, trade_time AS traded, max(price) AS price FROM timed
+    WHERE trade_time IS NOT NULL AND price > 0 GROUP BY ALL),
+ends AS (
+    SELECT symbol, recorded_time, {SCORE} AS score, horizon, recorded_time + span AS finish
+    FROM recent CROSS JOIN (VALUES ('hour', INTERVAL 1 HOUR), ('day', INTERVAL 24 HOUR),
+                                   ('week', INTERVAL 168 HOUR)) h(horizon, span)),
+counted AS (
+    SELECT ends.*, a.price AS before, b.price AS after FROM ends
+    ASOF JOIN ticks a ON ends.symbol = a.symbol AND ends.recorded_time >= a.traded
+    ASOF JOIN ticks b ON ends.symbol = b.symbol AND ends.finish >= b.traded
+    WHERE finish <= (SELECT max(traded) FROM ticks WHERE ticks.symbol = ends.symbol))""") + """
+SELECT symbol, horizon, score, count(*) AS posts, count(*) FILTER (after > before) AS rises,
+       count(*) FILTER (after < before) AS falls, avg(after / before - 1) AS mean_change
+FROM counted GROUP BY ALL"""
+
+SYMBOL_TALKING_POINTS = _with(PARSED_POSTS_CTE, RECENT_CTE, """said AS (
+    SELECT symbol, unnest(list_distinct(regexp_extract_all(lower(content), '[\\p{L}\\p{M}\\p{N}]+'))) AS word FROM recent),
+sizes AS (SELECT symbol, count(*) AS size, (SELECT count(*) FROM recent) - count(*) AS others FROM recent GROUP BY ALL),
+totals AS (SELECT word, count(*) AS everywhere FROM said GROUP BY ALL),
+shares AS (
+    SELECT symbol, word, count(*) AS posts, count(*) / any_value(size) AS share,
+           CASE WHEN any_value(others) > 0 THEN (any_value(everywhere) - count(*)) / any_value(others) ELSE 0 END AS other_share
+    FROM said JOIN sizes USING (symbol) JOIN totals USING (word) GROUP BY symbol, word),
+ranked AS (
+    SELECT *, round(share - other_share, 9) AS lead,
+           row_number() OVER (PARTITION BY symbol ORDER BY round(share - other_share, 9) DESC, word)::INTEGER AS rank
+    FROM shares WHERE round(share - other_share, 9) > 0)""") + "SELECT * FROM ranked WHERE rank <= 10"
+
+
 def reference_sql() -> dict[str, str]:
     """SQL per job name."""
     return {
@@ -529,5 +588,11 @@ def reference_sql() -> dict[str, str]:
         "time_range_filter": TIME_RANGE_FILTER,
         "symbol_grain_filter": SYMBOL_GRAIN_FILTER,
         "dashboard_refresh": DASHBOARD_REFRESH,
+        "stream_feed_candles": FEED_TO_CANDLES,
+        "stream_trend_history": TREND_HISTORY,
+        "daily_movers": DAILY_MOVERS,
+        "mention_surges": MENTION_SURGES,
+        "post_price_reaction": POST_PRICE_REACTION,
+        "symbol_talking_points": SYMBOL_TALKING_POINTS,
         "rollup_table_scan": MENTION_SENTIMENT_ALL_GRAINS,
     }
