@@ -49,6 +49,23 @@ def test_language_samples_count_copies_once(spark):
         [b"copied", *(b"text%d" % i for i in range(9))])
 
 
+def test_texts_of_all_lengths_are_measured_alike():
+    # Made-up samples.
+    classifier = language.CompressionClassifier({"en": b"the cat sat on the mat " * 9, "de": b"die katze sass auf der matte " * 9})
+    text = b"the old cat and the grey mouse sat on a mat near the door " * 6
+    sizes = [classifier.sizes(text[:length])["en"] for length in range(50, 340)]
+    assert max(abs(after - before) for before, after in zip(sizes, sizes[1:])) <= 6
+
+
+def test_every_toxic_word_is_known(spark):
+    # Made-up words in ever new orders, so that each has many neighbours.
+    rng = np.random.default_rng(3)
+    rows = [(" ".join(f"{kind}{i}" for i in rng.permutation(1_200)), label)
+            for label, kind in enumerate(("plain", "toxic")) for _ in range(20)]
+    assert sorted(toxicity.toxic_words(spark.createDataFrame(rows, "text string, label int"))) == sorted(
+        f"toxic{i}" for i in range(1_200))
+
+
 def test_marginals_match_all_labelings():
     field = toxicity.ToxicityField(["bad", "worse"])
     field.weights, field.moves = np.array([-2.0, 1.5, 3.0]), np.array([[0.3, -1.0], [-0.5, 0.8]])

@@ -17,10 +17,9 @@ from tickpulse.llm.texts import folded_words, held_fold, per_text, table
 #: Sample text per language: so many documents at most, so many characters from anywhere in each.
 SAMPLE_DOCUMENTS = 200
 SAMPLE_CHARACTERS = 600
+GROUPS = 64
 #: Texts are compressed in blocks of so many bytes, so that the dictionary counts throughout a long text.
 BLOCK = 4_096
-#: Shorter texts are also compressed from each later word on, as one size in bytes tells too little.
-SHORT = 200
 MARGIN = 0.02
 UNKNOWN = "und"
 
@@ -29,14 +28,16 @@ def language_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                      characters: int = SAMPLE_CHARACTERS) -> dict[str, bytes]:
     """Sample text for each language, from different texts picked by their hash.
 
-    Copies of a text count once.  Only hashes are ranked; the texts picked are
-    then read again.
+    Copies of a text count once.  Only hashes are ranked, in groups before they are
+    ranked together, so that no task sees all those of a large language; the texts
+    picked are then read again.
     """
-    first = Window.partitionBy("lang").orderBy("order")
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
         "lang", "text", F.xxhash64("text").alias("order"))
-    picked = (known.select("lang", "order").distinct()
-              .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= documents).drop("rank"))
+    picked = known.select("lang", "order").distinct()
+    for group in (["lang", F.pmod("order", F.lit(GROUPS))], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("order"))
+        picked = picked.withColumn("rank", rank).where(F.col("rank") <= documents).drop("rank")
     rows = (known.join(F.broadcast(picked), ["lang", "order"])
             .groupBy("lang", "order").agg(F.min(excerpt(characters)).alias("text"))
             .groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text")).collect())
@@ -74,11 +75,7 @@ class CompressionClassifier:
                 sample.precompute_compress(level=self.level)
                 self.compressors[lang] = zstandard.ZstdCompressor(
                     level=self.level, dict_data=sample, write_content_size=False)
-        if len(text) > SHORT:
-            parts = [text[at:at + BLOCK] for at in range(0, len(text), BLOCK)]
-        else:
-            words = text.split()
-            parts = [b" ".join(words[at:]) for at in range(len(words))]
+        parts = [text[at:at + BLOCK] for at in range(0, len(text), BLOCK)]
         return {lang: sum(len(one.compress(part)) for part in parts) for lang, one in self.compressors.items()}
 
     def classify(self, text: bytes) -> tuple[str, float]:

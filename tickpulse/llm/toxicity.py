@@ -23,8 +23,6 @@ from tickpulse.llm.texts import fold, folded_words, held_fold, per_text, table
 
 #: Labelled documents to learn from, at most, for each label.
 SAMPLE_PER_CLASS = 2_000
-#: Words the field knows by name, at most; all others are one word to it.
-LEXICON = 1_000
 #: How many times more frequent a word must be in toxic documents; languages and topics alone shift less.
 LIFT = 10
 #: Words before and after a known word in a training sequence.
@@ -39,8 +37,11 @@ def neighbourhoods(text: bytes) -> list[tuple[str, int]]:
                  for i in range(1, len(words) - 1)})
 
 
-def toxic_words(sample: DataFrame, most: int = LEXICON) -> list[str]:
-    """Words of ``sample`` (``text, label``) tied to label 1 beyond chance among as many words."""
+def toxic_words(sample: DataFrame) -> list[str]:
+    """All words of ``sample`` (``text, label``) tied to label 1 beyond chance among as many words.
+
+    The field knows these by name; all others are one word to it.
+    """
     near = per_text(neighbourhoods, "array<struct<word:string, beside:long>>")(F.col("text"))
     counts = (sample.select("label", F.explode(near).alias("n")).select("label", "n.*").distinct()
               .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("plain"))
@@ -54,7 +55,7 @@ def toxic_words(sample: DataFrame, most: int = LEXICON) -> list[str]:
     ratio = 2 * (excess(F.col("toxic"), share) + excess(F.col("plain"), 1 - share))
     frequent = F.col("toxic") * total[1] > LIFT * F.col("plain") * total[0]
     tied = counts.where(frequent & (ratio > 2 * math.log(total[2])))
-    return [row["word"] for row in tied.orderBy(ratio.desc(), "word").limit(most).collect()]
+    return [row["word"] for row in tied.orderBy(ratio.desc(), "word").collect()]
 
 
 class ToxicityField:
