@@ -11,7 +11,9 @@ time has no calendar date lie in folders without one.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import types as T
 
 from tickpulse.functions.timefn import epoch_ms_to_time
 from tickpulse.schemas import ARCHIVE_CSV, ARCHIVE_PARTITIONS
-from tickpulse.sources.store import read_if_there
+from tickpulse.sources.store import NewestEntry
 
 PARTITION_COLUMNS = ("year", "month", "day", "stamp")
 MAX_LINES_PER_FILE = 100_000
@@ -27,8 +29,9 @@ MAX_LINES_PER_FILE = 100_000
 # A symbol may hold a line break.  Multi-line reads turn column pruning off, without which
 # Spark looks for the folder columns inside the files of a streaming sink.
 _READ_OPTIONS = {"header": True, "multiLine": True, "columnPruning": True, "mode": "FAILFAST"}
-# Each merge of small files: the folder of the merged files and the last stamp in it.
-_MERGE = T.StructType([T.StructField("folder", T.StringType()), T.StructField("upto", T.LongType())])
+_FOLDERS = T.ArrayType(T.StructType([T.StructField("day", T.IntegerType()), T.StructField("stamp", T.LongType()),
+                                     T.StructField("folder", T.StringType())]))
+_SUBSTITUTES = T.StructType([T.StructField("lines", _FOLDERS), T.StructField("written", _FOLDERS)])
 _READ_SCHEMA = T.StructType(ARCHIVE_CSV.fields + ARCHIVE_PARTITIONS.fields)
 _FOLDER_VALUES = [f"cast({field.name} as {field.dataType.simpleString()}) as {field.name}"
                   for field in ARCHIVE_PARTITIONS]
@@ -67,18 +70,66 @@ def write_archive(rows: DataFrame, root: str,
      .csv(root))
 
 
-def _merged(spark: SparkSession, root: str):
-    """The last merge as ``(folder, upto)``, or None."""
-    log = read_if_there(spark, _MERGE, f"{root}/_merged/log")
-    return None if log is None else log.orderBy(F.desc("upto")).first()
+def folder_number() -> Column:
+    """A number for each day folder, 0 for the folder without a date."""
+    return F.coalesce(F.col("year") * 10_000 + F.col("month") * 100 + F.col("day"), F.lit(0))
 
 
-def _read_files(spark: SparkSession, root: str, read) -> DataFrame:
-    """``read(path)`` of all files that make up the archive: the merged ones and those stamped later."""
-    merge = _merged(spark, root)
-    if merge is None:
-        return read(root)
-    return read(f"{root}/_merged/{merge['folder']}").unionByName(lines_after(read(root), merge["upto"]))
+def _of_day(values: dict[int, int]) -> Column:
+    """The value of the row's day, null for other days."""
+    table = F.map_from_arrays(F.array(*map(F.lit, values)), F.array(*(F.lit(v).cast("long") for v in values.values())))
+    return F.try_element_at(table, folder_number())
+
+
+class _Substitutes:
+    """Folders that stand in place of the files first written for some days.
+
+    Each covers the files of its day up to a stamp; later files still count.
+    ``lines`` holds what readers open.  ``written`` leaves merges out, which only
+    rearrange lines, and keeps what replaced wrong lines.  One log entry names all
+    of them, so readers see the old or the new files of a day, never both.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.log = NewestEntry(spark, f"{self.root}/_merged/log", _SUBSTITUTES)
+        newest = self.log.read()
+        self.version = newest[0] if newest else 0
+        self.lines, self.written = ({row["day"]: row for row in (newest[1][name] if newest else [])}
+                                    for name in ("lines", "written"))
+
+    def files(self, read, folders) -> DataFrame:
+        """``read(spark, base, paths)`` of the files in force, given ``lines`` or ``written``."""
+        first = read(self.spark, self.root, [self.root])
+        if not folders:
+            return first
+        upto = _of_day({day: row["stamp"] for day, row in folders.items()})
+        rest = first.where(F.col("stamp") > F.coalesce(upto, F.lit(-1)))
+        paths = [f"{self.root}/{row['folder']}" for row in folders.values() if row["folder"]]
+        return rest.unionByName(read(self.spark, f"{self.root}/_merged", paths)) if paths else rest
+
+    def land(self, trades: DataFrame, stamps: dict[int, int], max_lines: int) -> dict[int, tuple]:
+        """Write all lines of the days in ``stamps`` to new folders that nobody reads yet."""
+        folder = f"{self.root}/_merged/set={uuid.uuid4().hex}"
+        rows = archive_rows(trades, F.lit(0)).withColumn("stamp", _of_day(stamps)).where("stamp is not null")
+        write_archive(rows, folder, max_lines)
+        found = {}
+        for file in self.spark.read.schema(_READ_SCHEMA).csv(folder).inputFiles():
+            below = re.search("_merged/set=.*(?=/)", file)[0]
+            date = [int(number) for number in re.findall(r"(?:year|month|day)=(\d+)", below)]
+            found[date[0] * 10_000 + date[1] * 100 + date[2] if len(date) == 3 else 0] = below
+        return {day: {"day": day, "stamp": stamp, "folder": found.get(day)} for day, stamp in stamps.items()}
+
+    def publish(self, folders: dict, rewritten: bool) -> None:
+        """Put landed folders in force; ``rewritten`` if their lines differ from those before."""
+        written = {**self.written, **folders} if rewritten else self.written
+        entry = [[tuple(row[name] for name in ("day", "stamp", "folder")) for row in kind.values()]
+                 for kind in ({**self.lines, **folders}, written)]
+        self.log.add(self.version + 1, *entry)
+
+
+def _read_lines(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    return _typed(spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).option("basePath", base).csv(paths))
 
 
 def _typed(raw: DataFrame) -> DataFrame:
@@ -89,67 +140,93 @@ def _typed(raw: DataFrame) -> DataFrame:
                       *PARTITION_COLUMNS)
 
 
+def _list_files(spark: SparkSession, base: str, paths: list[str]) -> DataFrame:
+    """``file`` (its path below the archive), date and stamp of each file."""
+    # Files read as wholes, but without their content, are only listed.
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("basePath", base).load(paths)
+    below = F.regexp_extract("path", "((_merged/set=[^/]*/)?year=[^/]*/month=[^/]*/day=[^/]*/stamp=[^/]*/[^/]*)$", 1)
+    return listed.withColumn("file", below).selectExpr("file", *_FOLDER_VALUES)
+
+
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """All archive lines with typed columns and their folder values.
 
     The schema is fixed (no inference pass); a malformed line fails the
     read rather than being skipped.
     """
-    raw = _read_files(spark, root, spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).csv)
-    return _typed(raw)
+    now = _Substitutes(spark, root)
+    return now.files(_read_lines, now.lines)
 
 
 def archive_folders(spark: SparkSession, root: str) -> DataFrame:
     """Date and stamp of each archive file, from the file list alone."""
-    return _read_files(spark, root, lambda path: _list_files(spark, path)).selectExpr(*_FOLDER_VALUES)
-
-
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    # Files read as wholes, but without their content, are only listed.
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(root)
+    now = _Substitutes(spark, root)
+    return now.files(_list_files, now.lines).drop("file")
 
 
 def written_files(spark: SparkSession, root: str) -> DataFrame:
-    """``file`` (its path below ``root``), date and stamp of each file as first written.
+    """``file`` (its path below ``root``), date and stamp of each file as first written or mended.
 
     Merging small files changes nothing here, so a file's name tells for good
     whether its trades have been seen.
     """
-    below = F.regexp_extract("path", "(year=[^/]*/month=[^/]*/day=[^/]*/stamp=[^/]*/[^/]*)$", 1)
-    return _list_files(spark, root).withColumn("file", below).selectExpr("file", *_FOLDER_VALUES)
+    now = _Substitutes(spark, root)
+    return now.files(_list_files, now.written)
 
 
 def scan_files(spark: SparkSession, root: str, files: list[str]) -> DataFrame:
     """The lines of some of the ``written_files``, and of no others."""
     root = root.rstrip("/")
-    return _typed(spark.read.schema(_READ_SCHEMA).options(**_READ_OPTIONS).option("basePath", root)
-                  .csv([f"{root}/{name}" for name in files]))
+    mended = [f"{root}/{name}" for name in files if name.startswith("_merged/")]
+    first = [f"{root}/{name}" for name in files if not name.startswith("_merged/")]
+    parts = [_read_lines(spark, base, paths) for base, paths in ((root, first), (f"{root}/_merged", mended)) if paths]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def merge_small_files(spark: SparkSession, root: str, upto: int,
                       max_lines: int = MAX_LINES_PER_FILE) -> None:
     """Merge the files stamped up to ``upto``, folder by folder, into few large ones.
 
-    Merged lines carry the largest stamp among them, so a cursor from ``upto`` on
-    finds the same lines as before.  They are written beside the archive, and one
-    log row puts them in place of the small files: readers see either, and a
-    merge that dies before it changes nothing.  The small files are no longer
-    opened but stay on disk.  No more files may arrive with such a stamp.
+    Only days with files that no merge has taken in yet are written again.  Merged
+    lines carry the largest stamp among them, so a cursor from ``upto`` on finds the
+    same lines as before.  They are written beside the archive, and one log row puts
+    them in place of the small files: readers see either, and a merge that dies
+    before it changes nothing.  The small files are no longer opened but stay on
+    disk.  No more files may arrive with such a stamp.
+    """
+    now, old = _Substitutes(spark, root), F.col("stamp") <= upto
+    listed = now.files(_list_files, now.lines).where(old & ~F.col("file").startswith("_merged/"))
+    stamps = dict(listed.groupBy(folder_number()).agg(F.max("stamp")).collect())
+    if stamps:
+        lines = now.files(_read_lines, now.lines).where(old & _of_day(stamps).isNotNull())
+        now.publish(now.land(lines, stamps, max_lines), rewritten=False)
+
+
+class DayMend:
+    """Days of an archive written anew, to be put in place of their present files.
+
+    ``trades`` are all trades of the archive's days as they should be; those of
+    other ``days`` are left out.  Nothing changes for readers until ``publish``.
     """
-    root, merge = root.rstrip("/"), _merged(spark, root.rstrip("/"))
-    if merge is not None and merge["upto"] >= upto:
-        return
-    old = F.col("stamp") <= upto
-    last = (archive_folders(spark, root).where(old).groupBy(*PARTITION_COLUMNS[:3])
-            .agg(F.max("stamp").alias("last")).alias("f"))
-    lines = scan_archive(spark, root).where(old).alias("l")
-    same = F.lit(True)
-    for name in PARTITION_COLUMNS[:3]:
-        same &= F.col(f"l.{name}").eqNullSafe(F.col(f"f.{name}"))
-    folder = f"files-{uuid.uuid4().hex}"
-    write_archive(archive_rows(lines.join(last, same), F.col("last")), f"{root}/_merged/{folder}", max_lines)
-    entry = spark.createDataFrame([(folder, upto)], _MERGE)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/_merged/log")
+
+    def __init__(self, spark: SparkSession, root: str, trades: DataFrame, days: list[int],
+                 max_lines: int = MAX_LINES_PER_FILE):
+        self.now = _Substitutes(spark, root)
+        listed = archive_folders(spark, root)
+        last = dict(listed.groupBy(folder_number()).agg(F.max("stamp")).collect())
+        # A day that was lost whole gets the newest stamp, so that no later file is covered by it.
+        stamps = {day: last.get(day, max(last.values(), default=0)) for day in days}
+        self.folders = self.now.land(trades, stamps, max_lines)
+
+    def files(self) -> DataFrame:
+        """``file``: names of the new files, as ``written_files`` will give them."""
+        paths = [f"{self.now.root}/{row['folder']}" for row in self.folders.values() if row["folder"]]
+        spark = self.now.spark
+        return (_list_files(spark, f"{self.now.root}/_merged", paths).select("file") if paths
+                else spark.createDataFrame([], "file string"))
+
+    def publish(self) -> None:
+        self.now.publish(self.folders, rewritten=True)
 
 
 def stream_archive(spark: SparkSession, root: str,
@@ -163,6 +240,13 @@ def stream_archive(spark: SparkSession, root: str,
     return _typed(raw)
 
 
+def with_folder_number(trades: DataFrame) -> DataFrame:
+    """Decoded trades with ``day``, the ``folder_number`` of the folder that each belongs to."""
+    at = epoch_ms_to_time(F.col("trade_time_ms"))
+    number = F.year(at) * 10_000 + F.month(at) * 100 + F.dayofmonth(at)
+    return trades.withColumn("day", F.coalesce(number, F.lit(0)))
+
+
 def folder_date():
     return F.make_date("year", "month", "day")
 

@@ -157,7 +157,7 @@ class KeyedTable:
         files.select("file").write.parquet(f"{self.root}/_inputs/{name}")
         return [*lists, name]
 
-    def upsert(self, rows: DataFrame, merge=None, files: DataFrame | None = None) -> int:
+    def upsert(self, rows: DataFrame, merge=None, files: DataFrame | None = None, remove: str | None = None) -> int:
         """Replace rows sharing a key with ``rows``, one for each key, and add the others.
 
         Stored rows without a new counterpart stay.  With ``merge``, stored and
@@ -165,6 +165,8 @@ class KeyedTable:
         same table if ``merge`` does not add up.  Only slices that ``rows`` fall
         into are read and written again.  ``files`` (column ``file``) are the input
         files that ``rows`` come from; the table lists them from the same moment on.
+        Of ``rows`` that meet the condition ``remove``, only the key counts: its
+        stored row goes.
         """
         head = self.current()
         slice_of = lambda path: path.partition("/")[2]
@@ -173,10 +175,11 @@ class KeyedTable:
         stored = head[1] if head else []
         kept = [path for path in stored if slice_of(path) not in touched]
         changed = [path for path in stored if slice_of(path) in touched]
-        if changed:
+        if changed or remove:
             old, new = self._open(changed), self._open(landed)
-            landed = self._land(merge(old.unionByName(new)) if merge else
-                                old.join(new.select(*self.key), self.key, "left_anti").unionByName(new))
+            both = (merge(old.unionByName(new)) if merge else
+                    old.join(new.select(*self.key), self.key, "left_anti").unionByName(new))
+            landed = self._land(both.where(~F.coalesce(F.expr(remove), F.lit(False))) if remove else both)
         inputs = list(head[2] or []) if head else []
         return self._log(head, kept + landed, inputs if files is None else self._with_inputs(inputs, files))
 
