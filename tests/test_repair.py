@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tickpulse.plans.repair import repair_archive
 from tickpulse.schemas import ROLLUP_KEY, STORED_CANDLE
 from tickpulse.sources import archive
 from tickpulse.sources.store import KeyedTable
+from tickpulse.stored import main
 from tickpulse.streaming.candle_refresh import backfill_candles
 
 from tests.rows import ms, records
@@ -83,3 +85,15 @@ def test_backfills_and_merges_after_a_repair(spark, damaged, scratch):
     fresh = KeyedTable(spark, f"{scratch}/fresh", ROLLUP_KEY, STORED_CANDLE, partition_by=("frequency",))
     backfill_candles(spark, root, fresh, dt.date(2024, 1, 1))
     is_right(spark, both, root, fresh)
+
+
+def test_repair_from_the_command_line(spark, scratch, capsys):
+    # Made-up trades, of which the archive lost the second.
+    topic = records(spark, [f"A,1,1,{START}", f"A,2,1,{START + 1}"])
+    topic.write.parquet(f"{scratch}/trade_records.parquet")
+    archive.write_archive(archive.archive_rows(decode_trades(topic.where("offset = 0"))), f"{scratch}/archive")
+    main(["backfill", f"{scratch}/archive", f"{scratch}/candles", "--start", "2024-01-01"])
+    capsys.readouterr()
+    main(["repair", scratch, f"{scratch}/archive", f"{scratch}/candles"])
+    mended = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert len(mended) == 6 and {(r["missing_lines"], r["extra_lines"], r["close"]) for r in mended} == {(1, 0, 2.0)}

@@ -3,6 +3,7 @@
     python -m tickpulse.stored refresh DATA_DIR ROOT
     python -m tickpulse.stored refresh BROKERS ROOT --kafka
     python -m tickpulse.stored backfill ARCHIVE TABLE --start 2024-06-01
+    python -m tickpulse.stored repair DATA_DIR ARCHIVE TABLE
     python -m tickpulse.stored overview ROOT
     python -m tickpulse.stored posts ROOT --limit 20
     python -m tickpulse.stored trending ROOT --start 2024-12-01T00:00:00.0Z --end 2025-01-01T00:00:00.0Z
@@ -26,6 +27,8 @@ from tickpulse.functions.timefn import parse_iso_argument
 from tickpulse.operators import dashboard
 from tickpulse.operators.candles import public
 from tickpulse.operators.recent import newest_posts
+from tickpulse.operators.trades import decode_trades
+from tickpulse.plans.repair import repair_archive
 from tickpulse.schemas import GRAINS, ROLLUP_KEY, STORED_CANDLE, TOPIC_RECORD
 from tickpulse.session import use_utc
 from tickpulse.sources import tables
@@ -53,6 +56,11 @@ def backfill(spark: SparkSession, args) -> DataFrame:
     return spark.createDataFrame([(cursor,)], "next_cursor long")
 
 
+def repair(spark: SparkSession, args) -> DataFrame:
+    trades = decode_trades(tables.trade_records(spark, args.source))
+    return repair_archive(spark, trades, args.archive, candle_table(spark, args.table))
+
+
 def overview(spark: SparkSession, args) -> DataFrame:
     trends = dashboard_tables(spark, args.root)["trends"].read()
     newest = trends.where("frequency = 'minute'").agg(F.max("recorded_time")).scalar()
@@ -96,6 +104,7 @@ def arguments() -> argparse.ArgumentParser:
     filled = command(backfill, "fold archived trades into a candle table", "archive", "table")
     filled.add_argument("--start", type=dt.date.fromisoformat, required=True, help="first trade date")
     filled.add_argument("--cursor", type=int, help="only files stamped after this second")
+    command(repair, "mend an archive, and the table of all its candles, by the topic", "source", "archive", "table")
     seen = command(overview, "most mentioned symbols of the last half hour", "root")
     seen.add_argument("--at", help="the end of that half hour; usually the newest minute")
     seen.add_argument("--limit", type=int, default=10)
