@@ -3,9 +3,10 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickpulse.llm.phrases import collocations, tile_counts
+from tickpulse.llm.phrases import _added_up, _counter, collocations, tile_counts
 from tests.llm.frames import documents, with_odd_rows
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -19,6 +20,14 @@ def test_dense_and_sparse_tiles_give_the_same_counts():
     assert (codes == want[0]).all() and (counts == want[1]).all()
 
 
+def test_rare_phrases_travel_packed_and_add_up():
+    texts = pa.record_batch([["en"] * 2, [" ".join(map(str, range(5_000))), "1 2 1 2"]], ["lang", "text"])
+    passed_on = pa.Table.from_batches(_counter(2, np.full(1 << 20, 2 ** 64 - 1, np.uint64), 4_000, 4)(iter([texts])))
+    assert passed_on.num_rows <= 12
+    found = [_added_up(2, least)((pa.scalar("en"),), passed_on)["a"].to_pylist() for least in (1, 2)]
+    assert sum(found[0]) == 4_999 + 3 and found[1] == [3]
+
+
 def expected(rows, least, longest, reported):
     """The rule, word for word, over all phrases held in memory."""
     found, totals = Counter(), Counter()

@@ -6,6 +6,10 @@ them is a cell in a table whose busy corner is small: tiles of it with many pair
 are counted in dense arrays, the others by sorting their cells.  The pairs are
 then numbered by frequency in turn and paired with the word after them.  Tasks
 pass on counts, never occurrences.
+
+Most phrases of two words or more are rare, so they travel as the 64-bit hashes
+of their words, many in one row, and are added up in arrays.  Only the frequent
+ones get their words back.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ REPORTED = 2_000
 #: Words held by a task before it passes their counts on.
 HELD = 500_000
 TILE = 512
+#: Words of the corpus for each share of its phrases that one task adds up at once.
+SHARE = 4_000_000
 #: Bits that tell which phrases are frequent.  Should they fill up, more is counted in vain, never less.
 FILTER_BITS = 26
 
@@ -92,15 +97,55 @@ def _cells(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(word) for word in words], np.uint64)
-
-
-def _counter(length: int, frequent: np.ndarray | None, held_words: int):
+    """The same hashes as Spark's ``xxhash64``, unsigned."""
+    return np.array([xxhash.xxh64_intdigest(word, 42) for word in words], np.uint64)
+
+
+def _packed(phrases: np.ndarray, shares: int) -> Iterator[tuple[int, bytes]]:
+    """The columns of ``phrases`` (hashes of the words, then the count) dealt into shares by their words."""
+    share = phrases[:-1].sum(axis=0, dtype=np.uint64) % np.uint64(shares)
+    order = np.argsort(share, kind="stable")
+    phrases, ends = phrases[:, order], np.cumsum(np.bincount(share.astype(np.int64), minlength=shares))
+    for number, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+        if start < end:
+            yield number, phrases[:, start:end].tobytes()
+
+
+def _added_up(length: int, least: int):
+    """A function that adds up one share of packed phrases, for ``applyInArrow``, and returns those found ``least`` times."""
+    def add(key: tuple, packed: pa.Table) -> pa.Table:
+        phrases = np.concatenate([np.frombuffer(part.as_buffer(), np.uint64).reshape(length + 1, -1)
+                                  for part in packed["phrases"]], axis=1)
+        phrases = phrases[:, np.lexsort(phrases[:length])]
+        new = np.any(phrases[:length, 1:] != phrases[:length, :-1], axis=0)
+        starts = np.concatenate([[0], np.flatnonzero(new) + 1])
+        counts = np.add.reduceat(phrases[length], starts)
+        often = counts >= least
+        columns = [*phrases[:length, starts[often]], counts[often]]
+        return pa.table([pa.array([key[0].as_py()] * len(columns[0]), pa.string()), *(column.view(np.int64) for column in columns)],
+                        ["lang", *(f"w{place}" for place in range(length)), "a"])
+
+    return add
+
+
+def _with_words(phrases: DataFrame, words: DataFrame, length: int) -> DataFrame:
+    """``lang, phrase, a`` of phrases given by hashes.  Common words stand in very many, so they are looked up in several places."""
+    hashes = [f"w{place}" for place in range(length)]
+    phrases = phrases.withColumn("copy", F.pmod(F.xxhash64(*hashes), F.lit(16)))
+    words = words.select("lang", F.xxhash64("phrase").alias("hash"), "phrase", F.explode(F.expr("sequence(0L, 15L)")).alias("copy"))
+    for name in hashes:
+        phrases = phrases.join(words.select("lang", "copy", F.col("hash").alias(name), F.col("phrase").alias(f"{name}_word")),
+                               ["lang", "copy", name])
+    return phrases.select("lang", F.concat_ws(" ", *(f"{name}_word" for name in hashes)).alias("phrase"), "a")
+
+
+def _counter(length: int, frequent: np.ndarray | None, held_words: int, shares: int = 0):
     """A function that counts the phrases of texts by language, for Spark's ``mapInArrow``.
 
     Words arrive as one stream for each language.  When many are held, all
     phrases that have begun and ended are counted, and the last words, which may
-    begin others, start the next stream.
+    begin others, start the next stream.  Counts of single words are rows; those of
+    longer phrases are packed into ``shares``.
     """
     def count(stream: np.ndarray, words: list[bytes], hashes: np.ndarray):
         whole = len(stream) - length + 1
@@ -118,9 +163,15 @@ def _counter(length: int, frequent: np.ndarray | None, held_words: int):
             stream = np.concatenate(parts)
             if len(stream) >= length:
                 columns, counts = count(stream, words, hashes)
+                if length > 1:
+                    packed = list(_packed(np.stack([*(hashes[column] for column in columns), counts.astype(np.uint64)]), shares))
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(packed), pa.string()),
+                                                      pa.array([share for share, _ in packed], pa.int64()),
+                                                      pa.array([part for _, part in packed], pa.binary())], ["lang", "share", "phrases"])
+                    continue
                 for at in range(0, len(counts), 100_000):
                     part = slice(at, at + 100_000)
-                    phrase = pc.binary_join_element_wise(*(names.take(pa.array(column[part])) for column in columns), b" ")
+                    phrase = names.take(pa.array(columns[0][part]))
                     yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase), pa.string()), phrase,
                                                       pa.array(counts[part])], ["lang", "phrase", "count"])
 
@@ -167,16 +218,17 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
                      held_words: int = HELD) -> tuple[DataFrame, DataFrame]:
     """``lang, phrase, words, a`` for all phrases found ``least`` times, and ``lang, n`` with all words of a language."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    found, frequent, totals = [], None, None
-    for length in range(1, longest + 1):
-        counts = (texts.mapInArrow(_counter(length, frequent, held_words), "lang string, phrase binary, count long")
-                  .groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("a")))
-        if length == 1:
-            counts = counts.checkpoint()
-            totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
-        found.append(counts.where(F.col("a") >= least).select("lang", "phrase", F.lit(length).alias("words"), "a").checkpoint())
-        if length < longest:
-            frequent = frequent_filter(found[-1], length)
+    counts = (texts.mapInArrow(_counter(1, None, held_words), "lang string, phrase binary, count long")
+              .groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("count").alias("a")).checkpoint())
+    totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
+    shares = 64 + (totals.agg(F.sum("n")).first()[0] or 0) // SHARE
+    found = [counts.where(F.col("a") >= least).select("lang", "phrase", F.lit(1).alias("words"), "a").checkpoint()]
+    for length in range(2, longest + 1):
+        packed = texts.mapInArrow(_counter(length, frequent_filter(found[-1], length - 1), held_words, shares),
+                                  "lang string, share long, phrases binary")
+        columns = "".join(f"w{place} long, " for place in range(length))
+        often = packed.groupBy("lang", "share").applyInArrow(_added_up(length, least), f"lang string, {columns}a long")
+        found.append(_with_words(often, found[0], length).select("lang", "phrase", F.lit(length).alias("words"), "a").checkpoint())
     phrases = found[0]
     for more in found[1:]:
         phrases = phrases.unionAll(more)
