@@ -12,7 +12,7 @@ from tickpulse.operators.trends import merge_trends, trends
 from tickpulse.schemas import ROLLUP_KEY, STORED_CANDLE, TOPIC_RECORD, TREND
 from tickpulse.sources import archive, store
 from tickpulse.sources.store import KeyedTable
-from tickpulse.streaming import batches
+from tickpulse.streaming import batches, post_job
 from tickpulse.streaming.candle_refresh import backfill_candles, read_candles, start_candle_refresh
 from tickpulse.streaming.post_job import read_recent_posts, read_trends, start_post_job, trend_output
 from tickpulse.streaming.trade_archive import start_trade_archive
@@ -336,3 +336,25 @@ def test_merged_archive_files_hold_the_same_lines(spark, scratch):
         assert all(plain(archive.lines_after(lines(), cut)) == rows for cut, rows in later.items() if cut >= upto)
     files = lines().select("year", "day", "stamp").distinct().collect()
     assert len(files) == 3  # one stamp for each folder
+
+
+def test_post_job_builds_its_parser_once_for_all_batches(spark, scratch, monkeypatch):
+    for _ in range(3):
+        land(records(spark, post_values(5)), f"{scratch}/topic")
+    calls = []
+    monkeypatch.setattr(post_job, "parse_posts", lambda posts: calls.append(1) or parse_posts(posts))
+    stream = spark.readStream.schema(TOPIC_RECORD).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/topic")
+    start_post_job(stream, f"{scratch}/job", keep_posts=False).awaitTermination()
+    assert len(calls) == 1
+    assert read_trends(spark, f"{scratch}/job").where("frequency = 'year'").agg(F.sum("count")).first()[0] == 15
+
+
+def test_newest_entry_keeps_nested_and_missing_values(spark, scratch):
+    schema = "names array<string>, runs array<struct<level: int, upto: bigint, folder: string>>, none array<string>"
+    log = store.NewestEntry(spark, f"{scratch}/log", spark.createDataFrame([], schema).schema)
+    log.add(1, [], [], [])
+    log.add(2, ['a "quoted" name', "\u00fc\n"], [(1, 2 ** 60, "x"), (0, 3, None)], None)
+    number, entry = log.read()
+    assert number == 2 and entry["none"] is None
+    assert entry["names"] == ['a "quoted" name', "\u00fc\n"]
+    assert [tuple(run) for run in entry["runs"]] == [(1, 2 ** 60, "x"), (0, 3, None)]
