@@ -358,3 +358,21 @@ def test_newest_entry_keeps_nested_and_missing_values(spark, scratch):
     assert number == 2 and entry["none"] is None
     assert entry["names"] == ['a "quoted" name', "\u00fc\n"]
     assert [tuple(run) for run in entry["runs"]] == [(1, 2 ** 60, "x"), (0, 3, None)]
+
+
+def test_archive_is_listed_by_one_job(spark, scratch):
+    days = ("2024-01-01", "2024-01-02", "2024-02-01", "2024-02-02")
+    lines = [f"A,1.0,1.0,{ms(day)}" for day in days for _ in range(3)]
+    trades = decode_trades(records(spark, lines))
+    archive.write_archive(archive.archive_rows(trades, F.col("offset") % 3), f"{scratch}/a")
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    usual = spark.conf.get(threshold)
+    spark.conf.set(threshold, "2")  # so that three stamps are many
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        lines = archive.scan_archive(spark, f"{scratch}/a")
+    finally:
+        spark.conf.set(threshold, usual)
+        spark.sparkContext.setJobGroup("", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("listing")) == 1
+    assert lines.select("day", "stamp").distinct().count() == 6 and lines.count() == 12

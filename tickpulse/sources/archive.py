@@ -15,13 +15,14 @@ import re
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickpulse.functions.timefn import epoch_ms_to_time
 from tickpulse.schemas import ARCHIVE_CSV, ARCHIVE_PARTITIONS
-from tickpulse.sources.store import NewestEntry
+from tickpulse.sources.store import NewestEntry, read_if_there
 
 PARTITION_COLUMNS = ("year", "month", "day", "stamp")
 MAX_LINES_PER_FILE = 100_000
@@ -81,6 +82,22 @@ def _of_day(values: dict[int, int]) -> Column:
     return F.try_element_at(table, folder_number())
 
 
+def _first_files(spark: SparkSession, root: str, read) -> DataFrame:
+    """``read(spark, root, paths)`` of the files first written, those of every day folder.
+
+    Spark lists day folders that it is given in one job, but starts a job for each day
+    with many stamps if it has to find them below the root.  Where a stream writes
+    the archive, the stream's own log names its files, and Spark looks for that in the root.
+    """
+    if read_if_there(spark, ARCHIVE_CSV, f"{root}/_spark_metadata") is None:
+        try:
+            return read(spark, root, [f"{root}/year=*/month=*/day=*"])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return read(spark, root, [root])
+
+
 class _Substitutes:
     """Folders that stand in place of the files first written for some days.
 
@@ -100,7 +117,7 @@ class _Substitutes:
 
     def files(self, read, folders) -> DataFrame:
         """``read(spark, base, paths)`` of the files in force, given ``lines`` or ``written``."""
-        first = read(self.spark, self.root, [self.root])
+        first = _first_files(self.spark, self.root, read)
         if not folders:
             return first
         upto = _of_day({day: row["stamp"] for day, row in folders.items()})
