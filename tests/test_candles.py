@@ -4,7 +4,7 @@ import random
 from pyspark.sql import functions as F
 
 from tests.rows import ms
-from tickpulse.operators.candles import candles, merge_candles, price_domain, public
+from tickpulse.operators.candles import candles, merge_candles, price_domain, public, regrain_candles
 from tickpulse.schemas import GRAINS
 
 TRADES = "trade_id long, symbol string, price double, quantity double, trade_time_ms long"
@@ -84,3 +84,10 @@ def test_volume_equal_at_every_grain(spark):
 def test_price_domain(spark):
     dom = price_domain(candles(fixture_trades(spark), ("minute",))).first()
     assert (dom.domain_min, dom.domain_max) == (18.0, 40.0)
+
+
+def test_restamped_candles_are_folded_in_a_hash_map(spark, capsys):
+    minutes = candles(fixture_trades(spark), ("minute",))
+    regrain_candles(minutes.checkpoint(), ("minute", "hour", "year")).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
