@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,9 @@ def test_restamped_candles_are_folded_in_a_hash_map(spark, capsys):
     regrain_candles(minutes.checkpoint(), ("minute", "hour", "year")).explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_trades_are_dealt_out_by_symbol_and_day(spark, capsys):
+    candles(fixture_trades(spark), ("minute", "hour", "day")).explain()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
+    assert [re.sub(r"#\d+", "", keys) for keys in dealt] == ["symbol, frequency, recorded_time", "symbol, _day"]
