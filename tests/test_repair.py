@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tickpulse.operators.candles import candles, public
 from tickpulse.operators.trades import TRADE_FIELDS, decode_trades
-from tickpulse.plans.repair import repair_archive
+from tickpulse.plans.repair import corrected_candles, repair_archive
 from tickpulse.schemas import ROLLUP_KEY, STORED_CANDLE
 from tickpulse.sources import archive
 from tickpulse.sources.store import KeyedTable
@@ -97,3 +97,14 @@ def test_repair_from_the_command_line(spark, scratch, capsys):
     main(["repair", scratch, f"{scratch}/archive", f"{scratch}/candles"])
     mended = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert len(mended) == 6 and {(r["missing_lines"], r["extra_lines"], r["close"]) for r in mended} == {(1, 0, 2.0)}
+
+
+def test_only_trades_of_wrong_days_are_folded_again(spark, scratch):
+    """Made-up trades of three weeks; the stored candles of one day are wrong."""
+    trades = decode_trades(records(spark, [f"{'AB'[i % 2]},{i + 1},1,{START + DAY * i // 2}" for i in range(40)]))
+    day = f"trade_time_ms >= {START + 2 * DAY} and trade_time_ms < {START + 3 * DAY}"
+    stored = candles(trades.where(f"not ({day})")).unionByName(candles(trades.where(day).withColumn("price", F.lit(99.0)), ("day",)))
+    got = corrected_candles(trades.where(day), stored, [20240603])
+    whole = candles(trades).where("frequency in ('week', 'month', 'year')")
+    assert rows(got.where("frequency in ('week', 'month', 'year')").select(*whole.columns)) == rows(whole)
+    assert rows(got.where("frequency = 'hour'")) == rows(candles(trades.where(day)).where("frequency = 'hour'"))

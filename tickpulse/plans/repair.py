@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpulse.functions.timefn import bucket_start, epoch_ms_to_time
-from tickpulse.operators.candles import candles, public
+from tickpulse.operators.candles import candles, public, regrain_candles
 from tickpulse.operators.trades import TRADE_FIELDS
 from tickpulse.schemas import GRAINS, ROLLUP_KEY
 from tickpulse.sources.archive import DayMend, folder_number, scan_archive, with_folder_number
 from tickpulse.sources.store import KeyedTable
 
 
+# Grains whose buckets hold several days.
+SEVERAL_DAYS = ("week", "month", "year")
+
+
 def unsound_days(trades: DataFrame, archived: DataFrame) -> list[int]:
     """Numbers of the days whose archived lines are not exactly ``trades``.
 
@@ -35,6 +39,25 @@ def wrong_lines(trades: DataFrame, archived: DataFrame) -> DataFrame:
             .select(*TRADE_FIELDS, F.greatest("n", F.lit(0)).alias("missing"), F.greatest(-F.col("n"), F.lit(0)).alias("extra")))
 
 
+def _with_first_day(stored: DataFrame) -> DataFrame:
+    """Stored-form candles with ``day``, the number of the day of their first trade."""
+    return with_folder_number(stored.withColumn("trade_time_ms", F.col("open_ms")))
+
+
+def corrected_candles(right: DataFrame, stored: DataFrame, days: list[int]) -> DataFrame:
+    """Candles at all grains, of which those with trades of ``days`` are made anew.
+
+    ``right`` are the trades of ``days`` as they should be.  Weeks, months and years
+    consist of whole days, so they are folded from day candles: the new ones, and for
+    all other days the ``stored`` ones.
+    """
+    fine = candles(right, ("minute", "hour", "day"))
+    of_day = F.col("frequency") == "day"
+    sound = _with_first_day(stored.where(of_day)).where(~F.col("day").isin(days))
+    daily = fine.where(of_day).unionByName(sound.select(*fine.columns))
+    return fine.unionByName(regrain_candles(daily, SEVERAL_DAYS))
+
+
 def repair_archive(spark: SparkSession, trades: DataFrame, root: str, table: KeyedTable) -> DataFrame:
     """Give the archive under ``root`` exactly ``trades``, and ``table`` their candles.
 
@@ -62,10 +85,12 @@ def repair_archive(spark: SparkSession, trades: DataFrame, root: str, table: Key
     touched = (wrong.where(at.isNotNull()).select("symbol", F.inline(buckets), "missing", "extra").groupBy(*ROLLUP_KEY)
                .agg(F.sum("missing").alias("missing_lines"), F.sum("extra").alias("extra_lines")))
     if days:
-        affected = trades.join(wrong.select("symbol").distinct(), "symbol", "left_semi")
+        of_wrong = lambda rows: rows.join(wrong.select("symbol").distinct(), "symbol", "left_semi")
+        corrected = corrected_candles(of_wrong(right), of_wrong(table.read()), days)
         # Buckets without any trade left get null values, which remove their candle.
         mend = DayMend(spark, root, right, days)
-        table.upsert(touched.select(*ROLLUP_KEY).join(candles(affected), list(ROLLUP_KEY), "left"),
+        table.upsert(touched.select(*ROLLUP_KEY).join(corrected, list(ROLLUP_KEY), "left"),
                      files=mend.files(), remove="volume is null")
         mend.publish()
-    return touched.join(public(table.read()), list(ROLLUP_KEY), "left")
+    near = _with_first_day(table.read()).where(F.col("day").isin(days) | F.col("frequency").isin(*SEVERAL_DAYS))
+    return touched.join(public(near), list(ROLLUP_KEY), "left")
