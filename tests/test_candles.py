@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.rows import ms
-from tickpulse.operators.candles import candles, merge_candles, price_domain, public, regrain_candles
+from tickpulse.operators.candles import LEAST_TASKS, candles, merge_candles, price_domain, public, regrain_candles
 from tickpulse.schemas import GRAINS
 
 TRADES = "trade_id long, symbol string, price double, quantity double, trade_time_ms long"
@@ -98,3 +98,10 @@ def test_trades_are_dealt_out_by_symbol_and_day(spark, capsys):
     candles(fixture_trades(spark), ("minute", "hour", "day")).explain()
     dealt = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", capsys.readouterr().out)
     assert [re.sub(r"#\d+", "", keys) for keys in dealt] == ["symbol, frequency, recorded_time", "symbol, _day"]
+
+
+def test_candles_are_built_in_many_tasks_also_where_the_session_is_set_to_few(spark, capsys):
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < LEAST_TASKS
+    candles(fixture_trades(spark)).explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", capsys.readouterr().out)
+    assert tasks == [str(LEAST_TASKS)] * 2
